@@ -1,16 +1,16 @@
 """Reading the live feed and the sinks shared by the streaming jobs.
 
-Two sink patterns are used:
-
-* ``UpdateLog``: a ``foreachBatch`` sink that writes each micro-batch's
-  updated rows to its own ``batch_id`` partition.  A replayed batch replaces
-  its own partition, so a restart from the checkpoint never double counts;
-  the current value of a key is its row from the latest batch.
-* ``FirstDeliverySink``: emits each key once.  Inside a batch the smallest
-  ``stream_offset`` wins; keys already emitted by earlier batches within the
-  redelivery horizon are dropped by an anti-join against the sink itself.
-  The state consulted is bounded by the horizon, the result does not depend
-  on how the feed is cut into batches, and replays are idempotent.
+The sinks are ``foreachBatch`` writers that put each micro-batch's output
+in its own ``batch_id`` partition: a batch replayed after a restart from the
+checkpoint replaces its own partition, so nothing is lost or counted twice.
+
+* ``FirstDeliverySink`` emits each key once.  Inside a batch the smallest
+  ``stream_offset`` wins; keys emitted by earlier batches within the
+  redelivery horizon are dropped by an anti-join against the emitted keys.
+  The state consulted is bounded by the horizon and the result does not
+  depend on how the feed is cut into batches.
+* ``WindowedSink`` adds per-batch partial window results of the first
+  deliveries; the result sums them.
 """
 
 from __future__ import annotations
@@ -68,43 +68,52 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-class UpdateLog:
-    """``foreachBatch`` sink keeping every batch's updates under its own ``batch_id``."""
+class FirstDeliveries:
+    """Exact first delivery of each (room_id, message_id), batch after batch.
 
-    def __init__(self, path: str):
-        self.path = path
+    Inside a batch the smallest ``stream_offset`` wins.  Keys emitted by
+    earlier batches are read back from ``keys_path`` (only those that
+    arrived within ``horizon_seconds`` before the batch, which bounds the
+    state consulted) and dropped.  Earlier attempts of the same batch are
+    ignored, so a replayed batch selects the same rows again.
+    """
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, self.path, batch_id)
+    def __init__(self, keys_path: str, horizon_seconds: int = 24 * 3600):
+        self.keys_path = keys_path
+        self.horizon_seconds = horizon_seconds
+
+    def select(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        w = Window.partitionBy(*KEY).orderBy("stream_offset")
+        first = batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+        if path_exists(spark, self.keys_path):
+            low = batch.agg(F.min("arrived_at")).first()[0]
+            seen = spark.read.parquet(self.keys_path).filter(F.col("batch_id") < batch_id)
+            if low is not None:
+                seen = seen.filter(F.col("arrived_at") >= F.lit(low) - F.make_dt_interval(
+                    secs=F.lit(self.horizon_seconds)))
+            first = first.join(seen.select(*KEY), KEY, "left_anti")
+        return first
 
-    def current(self, spark: SparkSession, key: list[str]) -> DataFrame:
-        """The latest value of every key."""
-        rows = spark.read.parquet(self.path)
-        w = Window.partitionBy(*key).orderBy(F.desc("batch_id"))
-        return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
+    def record(self, first: DataFrame, batch_id: int) -> None:
+        _write_batch(first.select(*KEY, "arrived_at"), self.keys_path, batch_id)
 
 
 class FirstDeliverySink:
-    """``foreachBatch`` sink emitting each (room_id, message_id) once, from its first delivery."""
+    """``foreachBatch`` sink writing each message once, from its first delivery.
+
+    The output table doubles as the record of emitted keys.
+    """
 
     def __init__(self, path: str, horizon_seconds: int = 24 * 3600, transform=None):
         self.path = path
-        self.horizon_seconds = horizon_seconds
+        self.deliveries = FirstDeliveries(path, horizon_seconds)
         self.transform = transform
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
-            w = Window.partitionBy(*KEY).orderBy("stream_offset")
-            first = batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-            if path_exists(spark, self.path):
-                low = batch.agg(F.min("arrived_at")).first()[0]
-                seen = spark.read.parquet(self.path).filter(F.col("batch_id") < batch_id)
-                if low is not None:
-                    seen = seen.filter(F.col("arrived_at") >= F.lit(low) - F.make_dt_interval(
-                        secs=F.lit(self.horizon_seconds)))
-                first = first.join(seen.select(*KEY), KEY, "left_anti")
+            first = self.deliveries.select(batch, batch_id)
             if self.transform is not None:
                 first = self.transform(first)
             _write_batch(first, self.path, batch_id)
@@ -113,3 +122,32 @@ class FirstDeliverySink:
 
     def result(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop("batch_id")
+
+
+class WindowedSink:
+    """``foreachBatch`` sink aggregating first deliveries into hourly event-time windows.
+
+    ``aggregate(rows)`` turns one batch's counted rows into partial results
+    keyed by (room_id, window_start); each batch's partials go to their own
+    ``batch_id`` partition, so a replay replaces rather than adds.  The
+    current result sums the partials of all batches.
+    """
+
+    def __init__(self, path: str, keys_path: str, counted, aggregate, horizon_seconds: int = 24 * 3600):
+        self.path = path
+        self.deliveries = FirstDeliveries(keys_path, horizon_seconds)
+        self.counted = counted
+        self.aggregate = aggregate
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            first = self.deliveries.select(batch, batch_id).persist()
+            _write_batch(self.aggregate(self.counted(first)), self.path, batch_id)
+            self.deliveries.record(first, batch_id)
+            first.unpersist()
+        finally:
+            batch.unpersist()
+
+    def partials(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path).drop("batch_id")

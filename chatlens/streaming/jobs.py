@@ -2,11 +2,12 @@
 
 Windowed jobs count a row when it is the first delivery of its key, has an
 event time and arrived no later than ``allowed_lateness`` after it.  The
-lateness rule is applied per row before deduplication; redeliveries carry
-the same values and arrive later, so this keeps exactly the first deliveries
-that pass.  The event-time watermark trails by the allowed lateness plus a
-margin, so Spark never drops a row the rule keeps, and window state is
-evicted once a window can no longer change.
+first delivery is chosen exactly (smallest offset) before the rule is
+applied, because a redelivery may differ from the first copy in its NULLs.
+Each micro-batch adds partial window results under its own batch id, so the
+result does not depend on how the feed is cut and a replay never double
+counts.  A window can no longer change once the feed has moved more than the
+allowed lateness past its end.
 """
 
 from __future__ import annotations
@@ -17,14 +18,13 @@ from pyspark.sql import functions as F
 from chatlens.functions.timeuuid import is_timeuuid
 from chatlens.operators.keys import TARGET_KEY, latest_per_key, upsert_by_key
 from chatlens.functions.text import clean_text
-from chatlens.operators.text import WordListTooLarge, sentiment_mix, stopword_list, with_sentiment
+from chatlens.operators.text import WordListTooLarge, stopword_list
 from chatlens.session import scratch_path
 from chatlens.sources.schemas import BUCKETED_COLUMNS, BUCKETED_MESSAGES
 from chatlens.sources.sinks import path_exists, read_bucketed, write_bucketed
-from chatlens.streaming.feed import FirstDeliverySink, UpdateLog, run_available
+from chatlens.streaming.feed import FirstDeliverySink, WindowedSink, run_available
 
 DEFAULT_LATENESS_SECONDS = 2 * 3600
-WATERMARK_MARGIN_SECONDS = 15 * 60
 WINDOW = "1 hour"
 
 
@@ -41,29 +41,53 @@ def late_rows(feed: DataFrame, allowed_lateness_seconds: int = DEFAULT_LATENESS_
                        reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def counted_rows(feed: DataFrame, allowed_lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
-    """First deliveries with an event time, within the allowed lateness, watermarked."""
-    ok = feed.filter(F.col("timestamp").isNotNull() & (lateness() <= allowed_lateness_seconds))
-    delay = f"{allowed_lateness_seconds + WATERMARK_MARGIN_SECONDS} seconds"
-    return ok.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["room_id", "message_id"])
+def counted(first: DataFrame, allowed_lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
+    """First deliveries that join windows: an event time, and arrival within the allowed lateness."""
+    return first.filter(F.col("timestamp").isNotNull() & (lateness() <= allowed_lateness_seconds)).withColumn(
+        "window_start", F.date_trunc("hour", "timestamp"))
 
 
-def room_window_counts(feed: DataFrame, allowed_lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
-    """Rows per room in hourly UTC event-time windows."""
-    rows = counted_rows(feed, allowed_lateness_seconds)
-    return rows.groupBy(F.window("timestamp", WINDOW).alias("w"), "room_id").agg(
-        F.count(F.lit(1)).alias("messages")
-    ).select("room_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages")
+def window_partials(rows: DataFrame) -> DataFrame:
+    """Rows per (room, hourly window) of one batch."""
+    return rows.groupBy("room_id", "window_start").agg(F.count(F.lit(1)).alias("messages"))
 
 
-def sentiment_windows(feed: DataFrame, stopwords: DataFrame, terms: DataFrame,
-                      allowed_lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
-    """Lexicon sentiment mix per room in hourly windows; word lists are loaded once."""
-    rows = counted_rows(feed, allowed_lateness_seconds)
-    scored = with_sentiment(rows, stopwords, terms, key=("room_id", "message_id"))
-    mix = sentiment_mix(scored.withColumn("w", F.window("timestamp", WINDOW)), ["room_id", "w"])
-    return mix.select("room_id", F.col("w.start").alias("window_start"), "messages", "avg_score",
-                      "negative", "neutral", "positive")
+def window_totals(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("room_id", "window_start").agg(F.sum("messages").alias("messages")).select(
+        "room_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        F.col("messages").cast("bigint").alias("messages"))
+
+
+def sentiment_partials(stopwords: DataFrame, terms: DataFrame):
+    """Per-batch sentiment partials; the word lists are collected once, when this is called."""
+    from chatlens.operators.text import polarity_lexicon, collect_bounded, score_column, sentiment_label
+    from chatlens.functions.text import clean_tokens
+
+    words = stopword_list(stopwords)
+    if words is None:
+        raise WordListTooLarge("stopword list too large to inline into a streaming plan")
+    lexicon = {r.term: r.score for r in collect_bounded(polarity_lexicon(terms))}
+
+    def aggregate(rows: DataFrame) -> DataFrame:
+        score, _ = score_column(clean_tokens(F.col("content"), words), lexicon)
+        scored = rows.withColumn("score", score).withColumn("label", sentiment_label(F.col("score")))
+        return scored.groupBy("room_id", "window_start").agg(
+            F.count(F.lit(1)).alias("messages"), F.sum("score").alias("score_sum"),
+            F.count_if(F.col("label") == "negative").alias("negative"),
+            F.count_if(F.col("label") == "neutral").alias("neutral"),
+            F.count_if(F.col("label") == "positive").alias("positive"))
+
+    return aggregate
+
+
+def sentiment_totals(partials: DataFrame) -> DataFrame:
+    agg = partials.groupBy("room_id", "window_start").agg(
+        F.sum("messages").alias("messages"), F.sum("score_sum").alias("score_sum"),
+        F.sum("negative").alias("negative"), F.sum("neutral").alias("neutral"), F.sum("positive").alias("positive"))
+    return agg.select("room_id", "window_start", F.col("messages").cast("bigint"),
+                      (F.col("score_sum") / F.col("messages")).alias("avg_score"),
+                      F.col("negative").cast("bigint"), F.col("neutral").cast("bigint"),
+                      F.col("positive").cast("bigint"))
 
 
 def hot_rooms(window_counts: DataFrame) -> DataFrame:
@@ -95,26 +119,27 @@ def run_late_rows(spark: SparkSession, feed: DataFrame, out_path: str, checkpoin
 def run_window_counts(spark: SparkSession, feed: DataFrame, out_path: str, checkpoint: str,
                       allowed_lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
                       late_path: str | None = None) -> DataFrame:
-    """Window counts into an update log; late rows, if asked, into a side table in parallel."""
-    log = UpdateLog(out_path)
+    """Hourly window counts per room; late rows, if asked, go to a side table in parallel."""
+    sink = WindowedSink(out_path, out_path.rstrip("/") + "-keys",
+                        lambda first: counted(first, allowed_lateness_seconds), window_partials)
     side = None
     if late_path:
         side = (late_rows(feed, allowed_lateness_seconds).writeStream
                 .option("checkpointLocation", checkpoint.rstrip("/") + "-late")
                 .format("parquet").option("path", late_path).trigger(availableNow=True).start())
-    run_available(room_window_counts(feed, allowed_lateness_seconds), checkpoint, mode="update", sink=log)
+    run_available(feed, checkpoint, sink=sink)
     if side is not None:
         side.awaitTermination()
-    return log.current(spark, ["room_id", "window_start"])
+    return window_totals(sink.partials(spark))
 
 
 def run_sentiment_windows(spark: SparkSession, feed: DataFrame, stopwords: DataFrame, terms: DataFrame,
                           out_path: str, checkpoint: str,
                           allowed_lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
-    log = UpdateLog(out_path)
-    run_available(sentiment_windows(feed, stopwords, terms, allowed_lateness_seconds), checkpoint,
-                  mode="update", sink=log)
-    return log.current(spark, ["room_id", "window_start"])
+    sink = WindowedSink(out_path, out_path.rstrip("/") + "-keys",
+                        lambda first: counted(first, allowed_lateness_seconds), sentiment_partials(stopwords, terms))
+    run_available(feed, checkpoint, sink=sink)
+    return sentiment_totals(sink.partials(spark))
 
 
 def run_clean(spark: SparkSession, feed: DataFrame, stopwords: DataFrame, out_path: str,
