@@ -131,7 +131,8 @@ def room_sessions(df: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         "_chunk", F.to_date(ts)
     )
     in_chunk = Window.partitionBy("room_id", "_chunk").orderBy("timestamp")
-    upto_row = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame includes every row with the same time, so ties see the same start.
+    upto_time = in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     by_chunk = Window.partitionBy("room_id").orderBy("_chunk")
     before_chunk = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -146,7 +147,7 @@ def room_sessions(df: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     rows = rows.join(starts.drop("_last_start"), ["room_id", "_chunk"])
     rows = rows.withColumn(
         "session_start",
-        F.coalesce(F.last("_start_here", ignorenulls=True).over(upto_row), F.col("_carry")),
+        F.coalesce(F.max("_start_here").over(upto_time), F.col("_carry")),
     )
     return rows.groupBy("room_id", "session_start").agg(
         F.max("timestamp").alias("session_end"),
