@@ -24,6 +24,8 @@ from chatlens.sources.schemas import MESSAGE_STREAM
 from chatlens.sources.sinks import path_exists
 
 KEY = ["room_id", "message_id"]
+# How far back emitted keys are consulted: late copies trail their first delivery by up to days.
+REDELIVERY_HORIZON_SECONDS = 7 * 24 * 3600
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,7 +80,7 @@ class FirstDeliveries:
     ignored, so a replayed batch selects the same rows again.
     """
 
-    def __init__(self, keys_path: str, horizon_seconds: int = 24 * 3600):
+    def __init__(self, keys_path: str, horizon_seconds: int = REDELIVERY_HORIZON_SECONDS):
         self.keys_path = keys_path
         self.horizon_seconds = horizon_seconds
 
@@ -105,7 +107,7 @@ class FirstDeliverySink:
     The output table doubles as the record of emitted keys.
     """
 
-    def __init__(self, path: str, horizon_seconds: int = 24 * 3600, transform=None):
+    def __init__(self, path: str, horizon_seconds: int = REDELIVERY_HORIZON_SECONDS, transform=None):
         self.path = path
         self.deliveries = FirstDeliveries(path, horizon_seconds)
         self.transform = transform
@@ -133,7 +135,7 @@ class WindowedSink:
     current result sums the partials of all batches.
     """
 
-    def __init__(self, path: str, keys_path: str, counted, aggregate, horizon_seconds: int = 24 * 3600):
+    def __init__(self, path: str, keys_path: str, counted, aggregate, horizon_seconds: int = REDELIVERY_HORIZON_SECONDS):
         self.path = path
         self.deliveries = FirstDeliveries(keys_path, horizon_seconds)
         self.counted = counted

@@ -22,7 +22,7 @@ from chatlens.operators.text import WordListTooLarge, stopword_list
 from chatlens.session import scratch_path
 from chatlens.sources.schemas import BUCKETED_COLUMNS, BUCKETED_MESSAGES
 from chatlens.sources.sinks import path_exists, read_bucketed, write_bucketed
-from chatlens.streaming.feed import FirstDeliverySink, WindowedSink, run_available
+from chatlens.streaming.feed import REDELIVERY_HORIZON_SECONDS, FirstDeliverySink, WindowedSink, run_available
 
 DEFAULT_LATENESS_SECONDS = 2 * 3600
 WINDOW = "1 hour"
@@ -69,8 +69,10 @@ def sentiment_partials(stopwords: DataFrame, terms: DataFrame):
     lexicon = {r.term: r.score for r in collect_bounded(polarity_lexicon(terms))}
 
     def aggregate(rows: DataFrame) -> DataFrame:
-        score, _ = score_column(clean_tokens(F.col("content"), words), lexicon)
-        scored = rows.withColumn("score", score).withColumn("label", sentiment_label(F.col("score")))
+        # Tokens are computed once per row; the scorer refers to them at every n-gram position.
+        tokens = rows.withColumn("_tokens", clean_tokens(F.col("content"), words))
+        score, _ = score_column(F.col("_tokens"), lexicon)
+        scored = tokens.withColumn("score", score).withColumn("label", sentiment_label(F.col("score")))
         return scored.groupBy("room_id", "window_start").agg(
             F.count(F.lit(1)).alias("messages"), F.sum("score").alias("score_sum"),
             F.count_if(F.col("label") == "negative").alias("negative"),
@@ -104,7 +106,7 @@ def hot_rooms(window_counts: DataFrame) -> DataFrame:
 # Runners: each consumes what the feed holds now and returns the final result.
 
 def run_dedup(spark: SparkSession, feed: DataFrame, out_path: str, checkpoint: str,
-              horizon_seconds: int = 24 * 3600, transform=None) -> DataFrame:
+              horizon_seconds: int = REDELIVERY_HORIZON_SECONDS, transform=None) -> DataFrame:
     sink = FirstDeliverySink(out_path, horizon_seconds, transform)
     run_available(feed, checkpoint, sink=sink)
     return sink.result(spark)
