@@ -62,14 +62,27 @@ def collapse_whitespace(c) -> Column:
     return F.trim(F.regexp_replace(_col(c), f"[{WS_CLASS}]+", " "))
 
 
+# Characters emoticons are made of, besides the digit of '<3'.
+EMOTICON_CHARS = "=():<?!"
+
+
 def is_emoticon(token: Column) -> Column:
+    """True for a token that is exactly one emoticon."""
     return token.rlike(FULL_EMOTICON)
 
 
+def is_emoticon_token(token: Column) -> Column:
+    """True for an emoticon among tokens produced by ``syllables``.
+
+    Those tokens are either one emoticon or letters, digits and '_' only, so
+    any emoticon character marks an emoticon; this avoids a regex per token.
+    """
+    return F.length(F.translate(token, EMOTICON_CHARS, "")) < F.length(token)
+
+
 def split_tokens(c) -> Column:
     """Split on single spaces, an empty string giving an empty array."""
-    c = _col(c)
-    return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(c, " "))
+    return F.filter(F.split(_col(c), " "), lambda t: t != "")
 
 
 def syllables(c) -> Column:
@@ -78,10 +91,10 @@ def syllables(c) -> Column:
     Emoticon tokens are kept as written; every other token loses its
     punctuation, and tokens left empty disappear.
     """
-    text = collapse_whitespace(protect_emoticons(strip_urls(lowercase_text(c))))
-    raw = split_tokens(text)
-    stripped = F.transform(raw, lambda t: F.when(is_emoticon(t), t).otherwise(strip_punctuation(t)))
-    return F.filter(stripped, lambda t: t != "")
+    text = protect_emoticons(strip_urls(lowercase_text(c)))
+    # One left-to-right scan: an emoticon is kept as written, any other punctuation is deleted.
+    kept = F.regexp_replace(text, f"({EMOTICON_PATTERN})|{PUNCT_PATTERN}", "$1")
+    return F.filter(F.split(kept, f"[{WS_CLASS}]+"), lambda t: t != "")
 
 
 def remove_stopwords(tokens: Column, stopwords: list[str] | None, min_len: int = 2) -> Column:
@@ -92,7 +105,7 @@ def remove_stopwords(tokens: Column, stopwords: list[str] | None, min_len: int =
         cond = F.length(t) >= min_len
         if words:
             cond = cond & ~t.isin(words)
-        return is_emoticon(t) | cond
+        return is_emoticon_token(t) | cond
 
     return F.filter(tokens, keep)
 
@@ -109,4 +122,4 @@ def clean_text(c, stopwords: list[str] | None) -> Column:
 
 def term_tokens(cleaned) -> Column:
     """Words of a cleaned text without its emoticons."""
-    return F.filter(split_tokens(_col(cleaned)), lambda t: ~is_emoticon(t))
+    return F.filter(split_tokens(_col(cleaned)), lambda t: ~is_emoticon_token(t))

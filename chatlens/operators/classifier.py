@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import syllables
+from chatlens.session import spread_for_cpu
 from chatlens.operators.keys import SOURCE_KEY, latest_per_key
 from chatlens.operators.labels import LABELS, consolidate_labels
 
@@ -54,6 +55,7 @@ def fit_classifier(examples: DataFrame) -> PipelineModel:
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``predicted`` ('negative', 'neutral' or 'positive') from content alone."""
     labels = model.stages[4].labels
+    df = spread_for_cpu(df)
     scored = model.transform(df.withColumn("tokens", model_tokens(F.col("content"))).withColumn(
         "label", F.lit(labels[0])))
     names = F.array(*[F.lit(x) for x in labels])

@@ -20,11 +20,12 @@ from chatlens.functions.text import (
     INLINE_WORDS_LIMIT,
     clean_text,
     extract_emoticons,
-    is_emoticon,
+    is_emoticon_token,
     split_tokens,
     syllables,
     term_tokens,
 )
+from chatlens.session import spread_for_cpu
 from chatlens.sources.tables import load_stopwords, normalize_words
 
 
@@ -58,8 +59,8 @@ def _clean_by_join(df: DataFrame, stopwords: DataFrame, text_col: str, out: str)
     base = df.withColumn(rid, F.monotonically_increasing_id()).checkpoint(eager=True)
     tokens = base.select(rid, F.posexplode(syllables(F.col(text_col))).alias("_pos", "word"))
     words = load_stopwords(stopwords)
-    kept = tokens.join(words, "word", "left_anti").filter(is_emoticon(F.col("word")) | (F.length("word") >= 2))
-    dropped_stop = tokens.filter(is_emoticon(F.col("word"))).join(words, "word", "left_semi")
+    kept = tokens.join(words, "word", "left_anti").filter(is_emoticon_token(F.col("word")) | (F.length("word") >= 2))
+    dropped_stop = tokens.filter(is_emoticon_token(F.col("word"))).join(words, "word", "left_semi")
     kept = kept.unionByName(dropped_stop)
     joined = kept.groupBy(rid).agg(F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_t"))
     cleaned = joined.select(rid, F.array_join(F.transform("_t", lambda s: s["word"]), " ").alias(out))
@@ -69,6 +70,7 @@ def _clean_by_join(df: DataFrame, stopwords: DataFrame, text_col: str, out: str)
 def with_cleaned(df: DataFrame, stopwords: DataFrame, text_col: str = "content", out: str = "cleaned") -> DataFrame:
     """Add the cleaned text of ``text_col``; the stopword list is loaded once for the table."""
     words = stopword_list(stopwords)
+    df = spread_for_cpu(df)
     if words is None:
         return _clean_by_join(df, stopwords, text_col, out)
     return df.withColumn(out, clean_text(F.col(text_col), words))
@@ -81,12 +83,14 @@ def clean_messages(df: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 def emoticons_table(df: DataFrame) -> DataFrame:
     """Emoticons of every row, in order with repeats."""
-    return df.select("room_id", "bucket_id", "message_id", extract_emoticons("content").alias("emoticons"))
+    return spread_for_cpu(df).select("room_id", "bucket_id", "message_id",
+                                     extract_emoticons("content").alias("emoticons"))
 
 
 def emoticon_counts(df: DataFrame) -> DataFrame:
     """Occurrences of each emoticon and the number of rows using it."""
-    rows = df.select(F.monotonically_increasing_id().alias("_r"), extract_emoticons("content").alias("e"))
+    rows = spread_for_cpu(df.select("content")).select(F.monotonically_increasing_id().alias("_r"),
+                                                        extract_emoticons("content").alias("e"))
     per_row = rows.select("_r", F.explode("e").alias("emoticon")).groupBy("_r", "emoticon").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -141,7 +145,7 @@ def segment_column(tokens: F.Column, entries: list[str]) -> F.Column:
 def segment_words(df: DataFrame, compound_words: DataFrame) -> DataFrame:
     """Words of every row, syllables of known compounds joined by '_'."""
     entries = [r.word for r in collect_bounded(compound_lexicon(compound_words))]
-    return df.select("room_id", "bucket_id", "message_id",
+    return spread_for_cpu(df).select("room_id", "bucket_id", "message_id",
                      segment_column(syllables(F.col("content")), entries).alias("tokens"))
 
 
@@ -176,27 +180,36 @@ def polarity_lexicon(terms: DataFrame) -> DataFrame:
     return lex.withColumn("words", F.size(F.split("term", " ")))
 
 
-def score_column(tokens: F.Column, lexicon: dict[str, float]) -> tuple[F.Column, F.Column]:
-    """Sum of term scores over all n-gram occurrences, and the number of occurrences."""
+def lexicon_hits(tokens: F.Column, lexicon: dict[str, float]) -> F.Column:
+    """Every n-gram of the tokens that is a lexicon term, in order (overlaps included)."""
     if not lexicon:
-        return F.lit(0.0), F.lit(0).cast("bigint")
-    by_len: dict[int, dict[str, float]] = {}
-    for term, score in lexicon.items():
-        by_len.setdefault(len(term.split(" ")), {})[term] = score
+        return F.array().cast("array<string>")
+    by_len: dict[int, list[str]] = {}
+    for term in lexicon:
+        by_len.setdefault(len(term.split(" ")), []).append(term)
     n = F.size(tokens)
-    score = F.lit(0.0)
-    matched = F.lit(0).cast("bigint")
+    parts = []
     for m, terms in sorted(by_len.items()):
         grams = F.transform(
             F.sequence(F.lit(1), F.greatest(n - F.lit(m - 1), F.lit(1))),
             lambda i: F.when(i + F.lit(m - 1) <= n, F.array_join(F.slice(tokens, i, m), " ")),
         )
-        keys = list(terms)
-        lookup = F.create_map(*[x for t in keys for x in (F.lit(t), F.lit(float(terms[t])))])
-        hits = F.filter(grams, lambda g: g.isin(keys))
-        score = score + F.aggregate(hits, F.lit(0.0), lambda acc, g: acc + F.element_at(lookup, g))
-        matched = matched + F.size(hits).cast("bigint")
-    return score, matched
+        parts.append(F.filter(grams, lambda g: g.isin(terms)))
+    return parts[0] if len(parts) == 1 else F.concat(*parts)
+
+
+def score_hits(hits: F.Column, lexicon: dict[str, float]) -> tuple[F.Column, F.Column]:
+    """Sum of the scores of the hits, and their number."""
+    if not lexicon:
+        return F.lit(0.0), F.lit(0).cast("bigint")
+    lookup = F.create_map(*[x for t, v in lexicon.items() for x in (F.lit(t), F.lit(float(v)))])
+    score = F.aggregate(hits, F.lit(0.0), lambda acc, g: acc + F.element_at(lookup, g))
+    return score, F.size(hits).cast("bigint")
+
+
+def score_column(tokens: F.Column, lexicon: dict[str, float]) -> tuple[F.Column, F.Column]:
+    """Score and number of term occurrences of a token array (for callers without a projection)."""
+    return score_hits(lexicon_hits(tokens, lexicon), lexicon)
 
 
 def sentiment_label(score: F.Column) -> F.Column:
@@ -234,10 +247,12 @@ def with_sentiment(df: DataFrame, stopwords: DataFrame, terms: DataFrame,
     except WordListTooLarge:
         scored = _score_by_join(cleaned.drop("_cleaned"), lex, list(key))
         return scored.withColumn("label", sentiment_label(F.col("score")))
-    score, matched = score_column(F.col("_tokens"), entries)
+    # Hits are computed once per row; score and count both read them.
+    hits = cleaned.withColumn("_hits", lexicon_hits(F.col("_tokens"), entries))
+    score, matched = score_hits(F.col("_hits"), entries)
     return (
-        cleaned.withColumn("score", score).withColumn("matched", matched)
-        .withColumn("label", sentiment_label(F.col("score"))).drop("_cleaned", "_tokens")
+        hits.withColumn("score", score).withColumn("matched", matched)
+        .withColumn("label", sentiment_label(F.col("score"))).drop("_cleaned", "_tokens", "_hits")
     )
 
 

@@ -63,3 +63,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def spread_for_cpu(df, min_tasks: int | None = None):
+    """Spread rows over at least ``min_tasks`` tasks before CPU-heavy per-row work.
+
+    Large inputs already arrive in many splits and pass through unchanged.
+    A small or single-split input (one Parquet row group is one task) would
+    run regex-heavy or Python-backed expressions on one core; it is
+    round-robin repartitioned instead, which Spark keeps deterministic on
+    retry.
+    """
+    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -60,7 +60,7 @@ def window_totals(partials: DataFrame) -> DataFrame:
 
 def sentiment_partials(stopwords: DataFrame, terms: DataFrame):
     """Per-batch sentiment partials; the word lists are collected once, when this is called."""
-    from chatlens.operators.text import polarity_lexicon, collect_bounded, score_column, sentiment_label
+    from chatlens.operators.text import collect_bounded, lexicon_hits, polarity_lexicon, score_hits, sentiment_label
     from chatlens.functions.text import clean_tokens
 
     words = stopword_list(stopwords)
@@ -71,8 +71,9 @@ def sentiment_partials(stopwords: DataFrame, terms: DataFrame):
     def aggregate(rows: DataFrame) -> DataFrame:
         # Tokens are computed once per row; the scorer refers to them at every n-gram position.
         tokens = rows.withColumn("_tokens", clean_tokens(F.col("content"), words))
-        score, _ = score_column(F.col("_tokens"), lexicon)
-        scored = tokens.withColumn("score", score).withColumn("label", sentiment_label(F.col("score")))
+        hits = tokens.withColumn("_hits", lexicon_hits(F.col("_tokens"), lexicon))
+        score, _ = score_hits(F.col("_hits"), lexicon)
+        scored = hits.withColumn("score", score).withColumn("label", sentiment_label(F.col("score")))
         return scored.groupBy("room_id", "window_start").agg(
             F.count(F.lit(1)).alias("messages"), F.sum("score").alias("score_sum"),
             F.count_if(F.col("label") == "negative").alias("negative"),
