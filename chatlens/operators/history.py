@@ -1,10 +1,10 @@
 """Room history reads: partitions, newest-first screens, cursor pages, sessions.
 
 Order follows the time inside the message id (``message_order``) and then the
-lowercase id text, newest first.  Whole-room numbering is split by month
-bucket so that a hot room is numbered by many tasks: rows are ranked inside
-their (room, bucket) and offset by the counts of newer buckets, which come
-from a small per-bucket aggregate.
+lowercase id text, newest first.  Whole-room numbering never puts a room in
+one task: rows are ranked inside hour-long chunks of their id time and offset
+by the row counts of newer chunks, which come from a small per-chunk
+aggregate (one row per room and hour).
 """
 
 from __future__ import annotations
@@ -16,6 +16,35 @@ from chatlens.functions.timeuuid import id_time, is_timeuuid, message_order
 
 HISTORY_COLUMNS = ["room_id", "bucket_id", "message_id", "user_id", "content", "timestamp"]
 
+# Width of a numbering chunk in id-time units (100 ns): one hour.
+CHUNK_STEPS = 3600 * 10_000_000
+
+
+def _chunk() -> F.Column:
+    """Hour of the id time; ids without time form chunk -1, which sorts after all others."""
+    return F.coalesce(F.floor(F.col("message_order") / F.lit(CHUNK_STEPS)), F.lit(-1)).cast("bigint")
+
+
+def _number_in_chunks(rows: DataFrame, order: list, scopes: dict) -> DataFrame:
+    """Add one running number per scope without ranking a whole scope in one task.
+
+    ``rows`` carry ``_c`` (the chunk); ``order`` sorts rows newest first inside
+    a chunk; ``scopes`` maps an output column to (partition columns, ordering
+    of chunks within the scope), the chunk ordering being consistent with
+    ``order``.  Each row's number is its rank inside its chunk plus the rows
+    of the chunks before it in the scope.
+    """
+    chunk_key = ["room_id", "bucket_id", "_c"]
+    ranked = rows.withColumn("_r", F.row_number().over(Window.partitionBy(*chunk_key).orderBy(*order)))
+    sizes = rows.groupBy(*chunk_key).agg(F.count(F.lit(1)).alias("_n"))
+    for name, (parts, chunk_order) in scopes.items():
+        before = Window.partitionBy(*parts).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
+        sizes = sizes.withColumn(f"_off_{name}", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    out = ranked.join(sizes.drop("_n"), chunk_key)
+    for name in scopes:
+        out = out.withColumn(name, (F.col(f"_off_{name}") + F.col("_r")).cast("bigint"))
+    return out
+
 
 def room_partition(df: DataFrame, room_id: str = "room_999", bucket_id: str | None = None) -> DataFrame:
     """All rows of one room, or of one (room, bucket); exact matching, pushed to the scan."""
@@ -73,62 +102,44 @@ def page_messages(df: DataFrame, room_id: str = "room_999", bucket_id: str = "20
 
 def room_history_pages(df: DataFrame, room_id: str = "room_999", n: int = 50) -> DataFrame:
     """Number a room's rows newest bucket and message first, into pages that restart per bucket."""
-    part = with_message_order(room_partition(df, room_id))
-    in_bucket = Window.partitionBy("room_id", "bucket_id").orderBy(*_newest_first())
-    ranked = part.withColumn("page_position", F.row_number().over(in_bucket).cast("bigint"))
-    sizes = part.groupBy("room_id", "bucket_id").agg(F.count(F.lit(1)).alias("_n"))
-    newer = Window.partitionBy("room_id").orderBy(F.desc("bucket_id")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(newer), F.lit(0)))
-    # One row per bucket of the room: small enough to send to every task.
-    out = ranked.join(F.broadcast(offsets.drop("_n")), ["room_id", "bucket_id"])
-    return out.select(
-        "room_id", "bucket_id", "message_id",
-        (F.col("_offset") + F.col("page_position")).cast("bigint").alias("position"),
-        "page_position",
+    rows = with_message_order(room_partition(df, room_id)).withColumn("_c", _chunk())
+    newest = [F.desc("_c")]
+    numbered = _number_in_chunks(rows, _newest_first(), {
+        "position": (["room_id"], [F.desc("bucket_id")] + newest),
+        "page_position": (["room_id", "bucket_id"], newest),
+    })
+    return numbered.select(
+        "room_id", "bucket_id", "message_id", "position", "page_position",
         (F.floor((F.col("page_position") - 1) / F.lit(n)) + 1).cast("bigint").alias("page"),
     )
 
 
 def room_history_all_tiers(live: DataFrame, archive: DataFrame, room_id: str = "room_999") -> DataFrame:
-    """One room newest first across the live table and the archive, each key once (live wins).
-
-    Rows are ranked inside months of their id time and offset by the row
-    counts of newer months, so a hot room is ranked by many tasks.
-    """
+    """One room newest first across the live table and the archive, each key once (live wins)."""
     key = ["room_id", "bucket_id", "message_id"]
     cols = key + ["user_id", "content", "timestamp"]
     hot = room_partition(live, room_id).select(*cols).withColumn("tier", F.lit("live"))
     cold = room_partition(archive, room_id).select(*cols).withColumn("tier", F.lit("archive"))
     cold = cold.join(hot.select(*key), key, "left_anti")
-    rows = with_message_order(hot.unionByName(cold))
-    rows = rows.withColumn("_m", F.coalesce(F.date_format(id_time("message_id"), "yyyy-MM"), F.lit("")))
-    order = _newest_first() + [F.desc("bucket_id")]
-    ranked = rows.withColumn("_p", F.row_number().over(Window.partitionBy("room_id", "_m").orderBy(*order)))
-    sizes = rows.groupBy("room_id", "_m").agg(F.count(F.lit(1)).alias("_n"))
-    # Ids without time sort last, so their month '' sorts after every real month.
-    newer = Window.partitionBy("room_id").orderBy(F.desc(F.col("_m") != ""), F.desc("_m")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(newer), F.lit(0))).drop("_n")
-    out = ranked.join(offsets, ["room_id", "_m"])
-    return out.select(
-        *cols, "tier", (F.col("_offset") + F.col("_p")).cast("bigint").alias("position"),
-    )
+    rows = with_message_order(hot.unionByName(cold)).withColumn("_c", _chunk())
+    # Chunks here span buckets: the id time, not the bucket, leads the order.
+    rows = rows.withColumn("_b", F.col("bucket_id")).withColumn("bucket_id", F.lit(""))
+    order = _newest_first() + [F.desc("_b")]
+    numbered = _number_in_chunks(rows, order, {"position": (["room_id"], [F.desc("_c")])})
+    return numbered.withColumn("bucket_id", F.col("_b")).select(*cols, "tier", "position")
 
 
 def room_sessions(df: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Conversation sessions per room, split where the silence exceeds ``gap_seconds``.
 
-    Rows are ordered inside (room, UTC day) chunks, so a hot room is spread
+    Rows are ordered inside (room, UTC hour) chunks, so a hot room is spread
     over many tasks.  The previous row of a chunk's first row and the session
     still open when a chunk starts come from small per-chunk aggregates.
     """
     ts = F.col("timestamp")
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
     rows = df.filter(ts.isNotNull()).select("room_id", "user_id", "timestamp").withColumn(
-        "_chunk", F.to_date(ts)
+        "_chunk", F.date_trunc("hour", ts)
     )
     in_chunk = Window.partitionBy("room_id", "_chunk").orderBy("timestamp")
     # A range frame includes every row with the same time, so ties see the same start.
