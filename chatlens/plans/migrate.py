@@ -32,6 +32,7 @@ from chatlens.sources.sinks import (
     layout_for_bucketed,
     path_exists,
     read_bucketed,
+    tuned_write,
     write_bucketed,
 )
 
@@ -121,6 +122,30 @@ def migrate(spark: SparkSession, source: DataFrame, target_path: str, *, as_of=D
     return report
 
 
+def migrate_to_store(spark: SparkSession, source: DataFrame, fmt: str, options: dict, *, as_of=DEFAULT_AS_OF,
+                     mode: str = "optimized", quarantine_path: str | None = None) -> MigrationReport:
+    """Migration into a keyed store reached through a Spark connector (the store upserts by key).
+
+    Valid rows are bucketed, reduced to the latest write per key and appended
+    with the default or tuned connector settings; invalid rows go to
+    ``quarantine_path`` when given.
+    """
+    source = source.select(*[f.name for f in CHAT_MESSAGES.fields])
+    read_obs, in_obs = Observation("read"), Observation("incoming")
+    observed = source.observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    quarantined = 0
+    if quarantine_path:
+        q_obs = Observation("quarantine")
+        validate_chat_export(observed).observe(q_obs, F.count(F.lit(1)).alias("rows")).write.mode(
+            "overwrite").parquet(quarantine_path)
+        quarantined = int(q_obs.get["rows"])
+        observed = source
+    incoming = incoming_rows(observed, as_of).observe(in_obs, F.count(F.lit(1)).alias("rows"))
+    tuned_write(incoming, fmt, options, mode)
+    rows_read = int(read_obs.get["rows"]) if quarantine_path else source.count()
+    return MigrationReport(rows_read, int(in_obs.get["rows"]), quarantined, -1)
+
+
 def migrate_insert_if_absent(spark: SparkSession, source: DataFrame, target_path: str, **kwargs):
     """Migration that only adds keys the target lacks."""
     return migrate(spark, source, target_path, on_conflict="insert_if_absent", **kwargs)

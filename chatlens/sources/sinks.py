@@ -43,6 +43,24 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict |
     writer.save(path)
 
 
+def tuned_write(df: DataFrame, fmt: str, options: dict | None = None, mode: str = "optimized",
+                path: str | None = None) -> None:
+    """Append rows to a keyed store through its Spark connector.
+
+    A keyed store upserts by primary key on write, so appending is the
+    migration.  ``optimized`` adds the tuned batch size, concurrency and
+    keep-alive settings to the connector options; ``default`` passes the
+    options unchanged.  Both write the same rows.
+    """
+    if mode not in ("default", "optimized"):
+        raise ValueError(f"unknown write mode {mode!r}")
+    opts = dict(options or {})
+    if mode == "optimized":
+        opts = {**TUNED_CONNECTOR_OPTIONS, **opts}
+    writer = df.write.format(fmt).options(**opts).mode("append")
+    writer.save(path) if path else writer.save()
+
+
 def layout_for_bucketed(df: DataFrame, mode: str = "optimized") -> DataFrame:
     """Row layout of a bucketed write.
 

@@ -129,3 +129,16 @@ def test_quarantine_reasons(spark):
     df = spark.createDataFrame(rows, CHAT_MESSAGES)
     got = [(r.message_id, r.reason) for r in validate_chat_export(df).collect()]
     assert got == [(good, "null_timestamp"), ("xyz", "invalid_message_id"), (" " + good, "invalid_message_id")]
+
+
+def test_store_migration_modes_write_same_rows(spark, sf001, scratch):
+    source = read_table(spark, sf001, "chat_messages")
+    got = {}
+    for mode in ("default", "optimized"):
+        path = f"{scratch}/store-{mode}"
+        # Parquet stands in for a connector format here; options pass through.
+        report = mig.migrate_to_store(spark, source, "parquet", {"path": path}, as_of=AS_OF, mode=mode,
+                                      quarantine_path=f"{scratch}/q-{mode}")
+        got[mode] = sorted(map(tuple, spark.read.parquet(path).collect()), key=repr)
+        assert report.rows_written == len(got[mode]) and report.rows_quarantined > 0
+    assert got["default"] == got["optimized"]
