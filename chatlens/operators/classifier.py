@@ -28,9 +28,16 @@ def model_tokens(content) -> F.Column:
 
 
 def labelled_examples(labels: DataFrame, source: DataFrame) -> DataFrame:
-    """Consolidated labels joined to the latest written source row of each message."""
-    latest = latest_per_key(source.select(*SOURCE_KEY, "content", "written_at"), SOURCE_KEY, "written_at")
-    return consolidate_labels(labels).join(latest.drop("written_at"), list(SOURCE_KEY))
+    """Consolidated labels joined to the latest written source row of each message.
+
+    Source rows are first reduced to labelled messages (a semi-join on the
+    key), so the latest-row selection shuffles only those.
+    """
+    consolidated = consolidate_labels(labels)
+    rows = source.select(*SOURCE_KEY, "content", "written_at").join(
+        consolidated.select(*SOURCE_KEY), list(SOURCE_KEY), "left_semi")
+    latest = latest_per_key(rows, SOURCE_KEY, "written_at")
+    return consolidated.join(latest.drop("written_at"), list(SOURCE_KEY))
 
 
 def build_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.timefn import DEFAULT_AS_OF
+from chatlens.functions.timeuuid import is_timeuuid
 from chatlens.operators.keys import (
     incoming_rows,
     invalid_reason,
@@ -54,9 +55,15 @@ class MigrationReport:
     buckets: int
 
 
-def touched_buckets(incoming: DataFrame) -> list[str] | None:
-    """Distinct buckets of the incoming rows, or None when there are too many to list."""
-    rows = incoming.select("bucket_id").distinct().limit(MAX_TOUCHED_BUCKETS + 1).collect()
+def touched_buckets(source: DataFrame) -> list[str] | None:
+    """Distinct month buckets of the valid source rows, or None when there are too many to list.
+
+    Only the id and time columns are read, and the distinct months combine on
+    the map side, so this costs a narrow scan, not a second deduplication.
+    """
+    valid = source.filter(is_timeuuid("message_id") & F.col("timestamp").isNotNull())
+    months = valid.select(F.date_format("timestamp", "yyyy-MM").alias("bucket_id")).distinct()
+    rows = months.limit(MAX_TOUCHED_BUCKETS + 1).collect()
     if len(rows) > MAX_TOUCHED_BUCKETS:
         return None
     return sorted(r.bucket_id for r in rows)
@@ -96,7 +103,7 @@ def migrate(spark: SparkSession, source: DataFrame, target_path: str, *, as_of=D
 
     in_obs = Observation("incoming")
     incoming = incoming_rows(source, as_of).observe(in_obs, F.count(F.lit(1)).alias("rows"))
-    buckets = touched_buckets(incoming)
+    buckets = touched_buckets(source)
     if path_exists(spark, target_path):
         stored = read_bucketed(spark, target_path)
     else:
@@ -113,8 +120,9 @@ def migrate(spark: SparkSession, source: DataFrame, target_path: str, *, as_of=D
                      partition_by=["bucket_id"])
         rows_written = int(add_obs.get["rows"])
     else:
-        write_bucketed(upsert_by_key(stored, incoming), staged_path, mode="default")
-        write_bucketed(read_bucketed(spark, staged_path), target_path, mode=mode,
+        # The stage is laid out already; replacing the target buckets is then a plain copy.
+        write_bucketed(upsert_by_key(stored, incoming), staged_path, mode=mode)
+        write_bucketed(read_bucketed(spark, staged_path), target_path, mode="default",
                        overwrite="dynamic" if buckets is not None else "static")
         rows_written = int(in_obs.get["rows"])
     report = MigrationReport(rows_read, rows_written, quarantined, len(buckets or []))
