@@ -47,3 +47,21 @@ def adaptive_bucket_plan(df: DataFrame, max_rows: int = 100) -> DataFrame:
         pick("parts").cast("bigint").alias("partitions"),
         pick("max").cast("bigint").alias("max_partition_rows"),
     )
+
+
+def partition_size_report(df: DataFrame, max_rows: int = 100) -> DataFrame:
+    """Per (room, bucket): rows, share of the room and of the table, and whether it exceeds ``max_rows``.
+
+    The check to run after a migration: the month bucket should spread a hot
+    room over many partitions, each under the size the store handles well.
+    """
+    sizes = df.groupBy("room_id", "bucket_id").agg(F.count(F.lit(1)).alias("rows"))
+    room = sizes.groupBy("room_id").agg(F.sum("rows").alias("room_rows"))
+    total = sizes.agg(F.sum("rows").alias("total_rows"))
+    out = sizes.join(room, "room_id").crossJoin(F.broadcast(total))
+    return out.select(
+        "room_id", "bucket_id", "rows",
+        (F.col("rows") / F.col("room_rows")).alias("room_share"),
+        (F.col("rows") / F.col("total_rows")).alias("table_share"),
+        (F.col("rows") > max_rows).alias("over_limit"),
+    )

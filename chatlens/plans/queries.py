@@ -175,6 +175,10 @@ def adaptive_bucket_plan(spark, base):
     return buckets.adaptive_bucket_plan(_read(spark, base, "bucketed_messages"))
 
 
+def partition_size_report(spark, base):
+    return buckets.partition_size_report(_read(spark, base, "bucketed_messages"))
+
+
 # Labels and the sentiment classifier.
 
 def consolidate_labels(spark, base):
@@ -326,7 +330,7 @@ def create_chat_tables(spark, base):
     location = scratch_path(spark, "chat_system")
     create_tables(spark, "chat_system", location)
     # Load the raw export into the new source table and report per-table rows.
-    _read(spark, base, "chat_messages").write.insertInto("chat_system.chat_messages")
+    _read(spark, base, "chat_messages").write.insertInto("chat_system.chat_messages", overwrite=True)
     rows = spark.table("chat_system.chat_messages").agg(F.count(F.lit(1)).alias("rows"))
     from chatlens.sources.sinks import describe_tables
     desc = describe_tables(spark, "chat_system")

@@ -200,6 +200,13 @@ SELECT s.room_id, s.granularity, s.parts::BIGINT AS partitions, s.mx::BIGINT AS
 FROM s JOIN c USING (room_id, lvl)
 """
 
+PARTITION_SIZE_REPORT_SQL = """
+WITH p AS (SELECT room_id, bucket_id, count(*) AS rows FROM bucketed_messages GROUP BY 1, 2)
+SELECT room_id, bucket_id, rows::BIGINT AS rows, (rows / sum(rows) OVER (PARTITION BY room_id))::DOUBLE AS room_share,
+       (rows / sum(rows) OVER ())::DOUBLE AS table_share, rows > 100 AS over_limit
+FROM p
+"""
+
 CONSOLIDATE_LABELS_SQL = """
 WITH l AS (SELECT room_id, message_id, annotator, lower(trim(label)) AS label, labeled_at FROM sentiment_labels),
 v AS (SELECT room_id, message_id, label, count(*) AS n, max(labeled_at) AS latest,
@@ -528,6 +535,7 @@ REFERENCE_SQL = {
     "top_room_share_by_month": TOP_ROOM_SHARE_BY_MONTH_SQL,
     "duplicate_report": DUPLICATE_REPORT_SQL,
     "adaptive_bucket_plan": ADAPTIVE_BUCKET_PLAN_SQL,
+    "partition_size_report": PARTITION_SIZE_REPORT_SQL,
     "consolidate_labels": CONSOLIDATE_LABELS_SQL,
     "annotator_agreement": ANNOTATOR_AGREEMENT_SQL,
     "latest_messages": LATEST_MESSAGES_SQL,
