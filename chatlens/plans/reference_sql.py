@@ -113,6 +113,24 @@ UNION ALL
 SELECT 'room_bucket', count(*)::BIGINT, max(n)::BIGINT, (max(n) / (SELECT t FROM total))::DOUBLE FROM pairs
 """
 
+PROFILE_REPORT_SQL = f"""
+WITH t AS (SELECT count(*) AS n FROM bucketed_messages),
+rooms AS (SELECT room_id AS key, count(*) AS cnt FROM bucketed_messages GROUP BY 1),
+users AS (SELECT user_id AS key, count(*) AS cnt FROM bucketed_messages GROUP BY 1),
+e AS (SELECT count(*) AS n, count(*) FILTER (WHERE is_edited) AS edited FROM chat_messages)
+(SELECT 'top_rooms' AS chart, key, cnt::BIGINT AS cnt, NULL::DOUBLE AS pct FROM rooms ORDER BY cnt DESC, key LIMIT 10)
+UNION ALL SELECT 'device', device, count(*), round_even(100.0 * count(*) / any_value(t.n), 1)
+  FROM bucketed_messages, t GROUP BY device
+UNION ALL SELECT 'hour', lpad(h.range::VARCHAR, 2, '0'), coalesce(c.cnt, 0), NULL
+  FROM range(24) h LEFT JOIN (SELECT {_HOUR} AS hour, count(*) AS cnt FROM bucketed_messages
+                              WHERE "timestamp" IS NOT NULL GROUP BY 1) c ON c.hour = h.range
+UNION ALL SELECT 'msg_type', msg_type, count(*), NULL FROM bucketed_messages GROUP BY msg_type
+UNION ALL SELECT 'room_buckets', bucket_id, count(*), NULL FROM bucketed_messages WHERE room_id = 'room_999' GROUP BY bucket_id
+UNION ALL (SELECT 'top_users', key, cnt, NULL FROM users ORDER BY cnt DESC, key ASC NULLS LAST LIMIT 15)
+UNION ALL SELECT 'edited', 'edited', edited, round_even(100.0 * edited / n, 1) FROM e
+UNION ALL SELECT 'edited', 'unedited', n - edited, round_even(100.0 * (n - edited) / n, 1) FROM e
+"""
+
 DAILY_MESSAGE_COUNTS_SQL = """
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*)::BIGINT AS messages,
        count(DISTINCT room_id)::BIGINT AS rooms, count(DISTINCT user_id)::BIGINT AS users
@@ -460,6 +478,40 @@ c AS (SELECT term, count(*)::BIGINT AS cnt, count(DISTINCT r)::BIGINT AS message
 SELECT * FROM (SELECT *, row_number() OVER (ORDER BY cnt DESC, term COLLATE "C")::INT AS rank FROM c) WHERE rank <= 100
 """
 
+_LEXICON = rf"""
+SELECT term, avg(score) AS score, len(string_split(term, ' ')) AS m FROM (
+  SELECT trim(regexp_replace(lower(term), '[{_WS}]+', ' ', 'g')) AS term, score FROM sentiment_terms)
+WHERE term <> '' GROUP BY term"""
+
+
+def _scored(rows_sql: str, keys: str) -> str:
+    """Score, matches and label of rows with a ``content`` column, keyed by ``keys``."""
+    return f"""
+WITH lex AS ({_LEXICON}),
+r AS (SELECT {keys}, {_CLEAN_TOKENS} AS t FROM ({rows_sql}), {_STOP}),
+g AS (SELECT {keys}, array_to_string(list_slice(t, i, i + m - 1), ' ') AS gram
+      FROM r, (SELECT DISTINCT m FROM lex) ms, LATERAL (SELECT unnest(range(1, len(t) - m + 2)) AS i)),
+h AS (SELECT {keys}, sum(lex.score) AS score, count(*) AS matched FROM g JOIN lex ON lex.term = g.gram GROUP BY ALL)
+SELECT {keys}, coalesce(h.score, 0.0)::DOUBLE AS score, coalesce(h.matched, 0)::BIGINT AS matched,
+       CASE WHEN coalesce(h.score, 0) > 0 THEN 'positive' WHEN coalesce(h.score, 0) < 0 THEN 'negative'
+            ELSE 'neutral' END AS label
+FROM r LEFT JOIN h USING ({keys})"""
+
+
+LEXICON_SENTIMENT_SQL = _scored("SELECT room_id, bucket_id, message_id, content FROM bucketed_messages",
+                                "room_id, bucket_id, message_id")
+
+ROOM_SENTIMENT_DAILY_SQL = f"""
+WITH s AS ({_scored("SELECT room_id, bucket_id, message_id, content FROM bucketed_messages",
+                    "room_id, bucket_id, message_id")}),
+d AS (SELECT room_id, bucket_id, message_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM bucketed_messages)
+SELECT room_id, day, count(*)::BIGINT AS messages, avg(score)::DOUBLE AS avg_score,
+       count(*) FILTER (WHERE label = 'negative')::BIGINT AS negative,
+       count(*) FILTER (WHERE label = 'neutral')::BIGINT AS neutral,
+       count(*) FILTER (WHERE label = 'positive')::BIGINT AS positive
+FROM s JOIN d USING (room_id, bucket_id, message_id) GROUP BY room_id, day
+"""
+
 STREAM_DEDUP_MESSAGES_SQL = """
 SELECT stream_offset, arrived_at, room_id, message_id, user_id, content, msg_type, device, is_edited, "timestamp"
 FROM (SELECT *, row_number() OVER (PARTITION BY room_id, message_id ORDER BY stream_offset) AS rn FROM message_stream)
@@ -494,6 +546,17 @@ SELECT stream_offset, room_id, message_id, array_to_string({_CLEAN_TOKENS}, ' ')
 FROM ({STREAM_DEDUP_MESSAGES_SQL}), {_STOP}
 """
 
+STREAM_SENTIMENT_WINDOWS_SQL = f"""
+WITH c AS ({_COUNTED}),
+s AS ({_scored(f"SELECT room_id, message_id, content FROM ({_COUNTED})", "room_id, message_id")})
+SELECT room_id, date_trunc('hour', timezone('UTC', "timestamp")) AT TIME ZONE 'UTC' AS window_start,
+       count(*)::BIGINT AS messages, avg(score)::DOUBLE AS avg_score,
+       count(*) FILTER (WHERE label = 'negative')::BIGINT AS negative,
+       count(*) FILTER (WHERE label = 'neutral')::BIGINT AS neutral,
+       count(*) FILTER (WHERE label = 'positive')::BIGINT AS positive
+FROM c JOIN s USING (room_id, message_id) GROUP BY ALL
+"""
+
 STREAM_MIGRATE_TO_BUCKETED_SQL = f"""
 WITH i AS (
   SELECT room_id, bucket_id, message_id, user_id, content, msg_type, device, is_edited, "timestamp",
@@ -524,6 +587,7 @@ REFERENCE_SQL = {
     "dataset_summary": DATASET_SUMMARY_SQL,
     "hot_partitions": HOT_PARTITIONS_SQL,
     "bucketing_effect": BUCKETING_EFFECT_SQL,
+    "profile_report": PROFILE_REPORT_SQL,
     "daily_message_counts": DAILY_MESSAGE_COUNTS_SQL,
     "room_month_activity": ROOM_MONTH_ACTIVITY_SQL,
     "user_activity": USER_ACTIVITY_SQL,
@@ -566,6 +630,9 @@ REFERENCE_SQL = {
     "clean_messages": CLEAN_MESSAGES_SQL,
     "term_frequencies_by_room": TERM_FREQUENCIES_BY_ROOM_SQL,
     "top_terms": TOP_TERMS_SQL,
+    "lexicon_sentiment": LEXICON_SENTIMENT_SQL,
+    "room_sentiment_daily": ROOM_SENTIMENT_DAILY_SQL,
+    "stream_sentiment_windows": STREAM_SENTIMENT_WINDOWS_SQL,
     "stream_dedup_messages": STREAM_DEDUP_MESSAGES_SQL,
     "stream_late_rows": STREAM_LATE_ROWS_SQL,
     "stream_room_window_counts": STREAM_ROOM_WINDOW_COUNTS_SQL,

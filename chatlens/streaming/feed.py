@@ -26,6 +26,8 @@ from chatlens.sources.sinks import path_exists
 KEY = ["room_id", "message_id"]
 # How far back emitted keys are consulted: late copies trail their first delivery by up to days.
 REDELIVERY_HORIZON_SECONDS = 7 * 24 * 3600
+# Largest number of one batch's keys sent to every task for the look-up of emitted keys.
+BROADCAST_KEYS_LIMIT = 2_000_000
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,9 +67,15 @@ def run_available(stream: DataFrame, checkpoint: str, *, mode: str = "append", s
     return query
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def _write_batch(df: DataFrame, path: str, batch_id: int, by_day: bool = False) -> None:
+    """Write one batch's rows under its ``batch_id`` (and arrival day); a replay replaces them."""
+    parts = ["batch_id"]
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if by_day:
+        rows = rows.withColumn("arrival_day", F.to_date("arrived_at"))
+        parts = ["arrival_day", "batch_id"]
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
 
 
 class FirstDeliveries:
@@ -85,20 +93,26 @@ class FirstDeliveries:
         self.horizon_seconds = horizon_seconds
 
     def select(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """First deliveries in ``batch`` of keys not emitted by earlier batches."""
         spark = batch.sparkSession
         w = Window.partitionBy(*KEY).orderBy("stream_offset")
         first = batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-        if path_exists(spark, self.keys_path):
-            low = batch.agg(F.min("arrived_at")).first()[0]
-            seen = spark.read.parquet(self.keys_path).filter(F.col("batch_id") < batch_id)
-            if low is not None:
-                seen = seen.filter(F.col("arrived_at") >= F.lit(low) - F.make_dt_interval(
-                    secs=F.lit(self.horizon_seconds)))
-            first = first.join(seen.select(*KEY), KEY, "left_anti")
-        return first
+        if not path_exists(spark, self.keys_path):
+            return first
+        low = batch.agg(F.min("arrived_at")).first()[0]
+        seen = spark.read.parquet(self.keys_path).filter(F.col("batch_id") < batch_id)
+        if low is not None:
+            since = F.lit(low) - F.make_dt_interval(secs=F.lit(self.horizon_seconds))
+            # Arrival-day folders outside the look-back are pruned at the scan.
+            seen = seen.filter((F.col("arrival_day") >= F.to_date(since)) & (F.col("arrived_at") >= since))
+        keys = first.select(*KEY)
+        if keys.limit(BROADCAST_KEYS_LIMIT + 1).count() <= BROADCAST_KEYS_LIMIT:
+            # The batch's keys are few: find the emitted ones without shuffling the emitted table.
+            seen = seen.select(*KEY).join(F.broadcast(keys), KEY, "left_semi")
+        return first.join(seen.select(*KEY), KEY, "left_anti")
 
     def record(self, first: DataFrame, batch_id: int) -> None:
-        _write_batch(first.select(*KEY, "arrived_at"), self.keys_path, batch_id)
+        _write_batch(first.select(*KEY, "arrived_at"), self.keys_path, batch_id, by_day=True)
 
 
 class FirstDeliverySink:
@@ -118,12 +132,12 @@ class FirstDeliverySink:
             first = self.deliveries.select(batch, batch_id)
             if self.transform is not None:
                 first = self.transform(first)
-            _write_batch(first, self.path, batch_id)
+            _write_batch(first, self.path, batch_id, by_day=True)
         finally:
             batch.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("batch_id")
+        return spark.read.parquet(self.path).drop("batch_id", "arrival_day")
 
 
 class WindowedSink:
