@@ -67,16 +67,47 @@ def incoming_rows(source: DataFrame, as_of, written_at: str = "written_at") -> D
     return latest.withColumn("written_at", ts_literal(as_of)).select(*BUCKETED_COLUMNS)
 
 
+def merge_by_key(existing: DataFrame, incoming: DataFrame, key=TARGET_KEY, prefer: str = "incoming",
+                 version: str = "written_at") -> DataFrame:
+    """One row per key from stored and incoming rows, in a single shuffle on the key.
+
+    ``prefer='incoming'`` lets an incoming row replace the stored one (upsert);
+    ``'stored'`` keeps a stored row and adds only absent keys.  Among incoming
+    rows of one key the greatest ``version`` wins.  The result carries ``_new``
+    (1 for rows taken from ``incoming``).
+    """
+    cols = existing.columns
+    both = existing.select(*cols).withColumn("_new", F.lit(0)).unionByName(
+        incoming.select(*cols).withColumn("_new", F.lit(1)))
+    first = F.desc("_new") if prefer == "incoming" else F.asc("_new")
+    w = Window.partitionBy(*key).orderBy(first, F.desc_nulls_last(version))
+    return both.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def upsert_by_key(existing: DataFrame, incoming: DataFrame, key=TARGET_KEY) -> DataFrame:
     """Incoming rows replace stored rows with the same key whole; other rows stay."""
-    kept = existing.join(incoming.select(*key), list(key), "left_anti")
-    return kept.select(*existing.columns).unionByName(incoming.select(*existing.columns))
+    return merge_by_key(existing, incoming, key, "incoming").drop("_new")
 
 
 def insert_if_absent(existing: DataFrame, incoming: DataFrame, key=TARGET_KEY) -> DataFrame:
     """Only keys the target lacks are added; stored rows are never touched."""
-    new = incoming.join(existing.select(*key), list(key), "left_anti")
-    return existing.unionByName(new.select(*existing.columns))
+    return merge_by_key(existing, incoming, key, "stored").drop("_new")
+
+
+def migrated_rows(existing: DataFrame, source: DataFrame, as_of, on_conflict: str = "upsert") -> DataFrame:
+    """The target after migrating ``source``, with ``_new`` marking rows that came from it.
+
+    Validation, bucketing, latest-write-per-key among source rows and the
+    merge with stored rows happen in one window over the target key, so the
+    source is scanned and shuffled once.  Source rows that win are stamped
+    ``written_at = as_of``.
+    """
+    valid = source.filter(is_timeuuid("message_id") & F.col("timestamp").isNotNull())
+    bucketed = add_time_bucket(valid).select(*BUCKETED_COLUMNS)
+    prefer = "incoming" if on_conflict == "upsert" else "stored"
+    merged = merge_by_key(existing.select(*BUCKETED_COLUMNS), bucketed, TARGET_KEY, prefer)
+    stamped = F.when(F.col("_new") == 1, ts_literal(as_of)).otherwise(F.col("written_at"))
+    return merged.withColumn("written_at", stamped).select(*BUCKETED_COLUMNS, "_new")
 
 
 def new_keys(existing: DataFrame, incoming: DataFrame, key=TARGET_KEY) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.timefn import DEFAULT_AS_OF, DEFAULT_TTL_SECONDS, archive_cutoff, as_utc
 from chatlens.operators.lifecycle import expire_ttl, merge_archive, new_cold_rows
+from chatlens.session import observed_count
 from chatlens.sources.schemas import COLD_ARCHIVE
 from chatlens.sources.sinks import (
     is_complete,
@@ -67,7 +68,7 @@ def archive_cold(spark: SparkSession, live_table: DataFrame, archive_path: str,
         obs, F.count(F.lit(1)).alias("rows"))
     if mode == "overwrite":
         write_archive(cold, archive_path, overwrite="static")
-        rows = int(obs.get["rows"])
+        rows = observed_count(obs, "rows", read_archive(spark, archive_path))
         report = ArchiveReport(cutoff.isoformat(), rows, -1)
         log.info("archive (overwrite): %s", report)
         return report
@@ -88,7 +89,7 @@ def archive_cold(spark: SparkSession, live_table: DataFrame, archive_path: str,
                 touched = touched | ((F.col("year") == y) & (F.col("month") == m))
             existing = existing.filter(touched)
         write_archive(merge_archive(existing, cold), staged, overwrite="static")
-        rows = int(obs.get["rows"])
+        rows = observed_count(obs, "rows", new_cold_rows(live_table, as_of, months_old, ttl_seconds))
     else:
         rows = -1
     result = read_archive(spark, staged)
@@ -108,7 +109,7 @@ def expire_table(spark: SparkSession, target_path: str, *, as_of=DEFAULT_AS_OF,
         obs = Observation("expiry")
         counted = current.observe(obs, F.count(F.lit(1)).alias("rows"))
         write_bucketed(expire_ttl(counted, as_of, ttl_seconds), staged, mode="default", overwrite="static")
-        total = int(obs.get["rows"])
+        total = observed_count(obs, "rows", current)
     else:
         total = -1
     live = read_bucketed(spark, staged)

@@ -20,13 +20,13 @@ from chatlens.functions.timefn import DEFAULT_AS_OF
 from chatlens.functions.timeuuid import is_timeuuid
 from chatlens.operators.keys import (
     incoming_rows,
-    invalid_reason,
     insert_if_absent,
-    new_keys,
+    invalid_reason,
+    migrated_rows,
     upsert_by_key,
     validate_chat_export,
 )
-from chatlens.session import scratch_path
+from chatlens.session import observed_count, scratch_path
 from chatlens.sources.schemas import BUCKETED_MESSAGES, CHAT_MESSAGES
 from chatlens.sources.sinks import (
     append_table,
@@ -99,10 +99,9 @@ def migrate(spark: SparkSession, source: DataFrame, target_path: str, *, as_of=D
         observed = source.observe(read_obs, F.count(F.lit(1)).alias("rows"))
         invalid = validate_chat_export(observed).observe(q_obs, F.count(F.lit(1)).alias("rows"))
         invalid.write.mode("overwrite").parquet(quarantine_path)
-        rows_read, quarantined = int(read_obs.get["rows"]), int(q_obs.get["rows"])
+        rows_read = observed_count(read_obs, "rows", source)
+        quarantined = observed_count(q_obs, "rows", spark.read.parquet(quarantine_path))
 
-    in_obs = Observation("incoming")
-    incoming = incoming_rows(source, as_of).observe(in_obs, F.count(F.lit(1)).alias("rows"))
     buckets = touched_buckets(source)
     if path_exists(spark, target_path):
         stored = read_bucketed(spark, target_path)
@@ -111,20 +110,21 @@ def migrate(spark: SparkSession, source: DataFrame, target_path: str, *, as_of=D
     if buckets is not None:
         stored = stored.filter(F.col("bucket_id").isin(buckets))
 
+    merged = migrated_rows(stored, source, as_of, on_conflict)
     staged_path = scratch_path(spark, "migrate-stage")
     if on_conflict == "insert_if_absent":
-        add_obs = Observation("added")
-        added = new_keys(stored, incoming).observe(add_obs, F.count(F.lit(1)).alias("rows"))
-        write_bucketed(added, staged_path, mode="default")
-        append_table(layout_for_bucketed(read_bucketed(spark, staged_path), mode), target_path,
-                     partition_by=["bucket_id"])
-        rows_written = int(add_obs.get["rows"])
+        # Only new keys are appended; stored rows are never rewritten.
+        write_bucketed(merged.filter(F.col("_new") == 1), staged_path, mode=mode)
+        staged = read_bucketed(spark, staged_path)
+        rows_written = staged.count()
+        append_table(staged, target_path, partition_by=["bucket_id"])
     else:
         # The stage is laid out already; replacing the target buckets is then a plain copy.
-        write_bucketed(upsert_by_key(stored, incoming), staged_path, mode=mode)
-        write_bucketed(read_bucketed(spark, staged_path), target_path, mode="default",
+        write_bucketed(merged, staged_path, mode=mode, extra=("_new",))
+        rows_written = spark.read.parquet(staged_path).filter(F.col("_new") == 1).count()
+        staged = read_bucketed(spark, staged_path)
+        write_bucketed(staged, target_path, mode="default",
                        overwrite="dynamic" if buckets is not None else "static")
-        rows_written = int(in_obs.get["rows"])
     report = MigrationReport(rows_read, rows_written, quarantined, len(buckets or []))
     log.info("migration: %s", report)
     return report
@@ -146,12 +146,12 @@ def migrate_to_store(spark: SparkSession, source: DataFrame, fmt: str, options:
         q_obs = Observation("quarantine")
         validate_chat_export(observed).observe(q_obs, F.count(F.lit(1)).alias("rows")).write.mode(
             "overwrite").parquet(quarantine_path)
-        quarantined = int(q_obs.get["rows"])
+        quarantined = observed_count(q_obs, "rows", spark.read.parquet(quarantine_path))
         observed = source
     incoming = incoming_rows(observed, as_of).observe(in_obs, F.count(F.lit(1)).alias("rows"))
     tuned_write(incoming, fmt, options, mode)
-    rows_read = int(read_obs.get["rows"]) if quarantine_path else source.count()
-    return MigrationReport(rows_read, int(in_obs.get["rows"]), quarantined, -1)
+    rows_read = observed_count(read_obs, "rows", source) if quarantine_path else source.count()
+    return MigrationReport(rows_read, observed_count(in_obs, "rows", incoming), quarantined, -1)
 
 
 def migrate_insert_if_absent(spark: SparkSession, source: DataFrame, target_path: str, **kwargs):

@@ -78,3 +78,17 @@ def spread_for_cpu(df, min_tasks: int | None = None):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def observed_count(observation, name: str, fallback) -> int:
+    """A count collected by ``observation``, or ``fallback.count()`` if it was never filled.
+
+    Adaptive execution may replace an empty branch, together with the node
+    that collects its metrics, by an empty relation; the fallback counts the
+    same rows explicitly.
+    """
+    try:
+        value = observation.get.get(name)
+    except Exception:
+        value = None
+    return int(value) if value is not None else fallback.count()

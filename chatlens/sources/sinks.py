@@ -80,13 +80,14 @@ def layout_for_bucketed(df: DataFrame, mode: str = "optimized") -> DataFrame:
 
 
 def write_bucketed(df: DataFrame, path: str, mode: str = "optimized", save_mode: str = "overwrite",
-                   overwrite: str = "dynamic") -> None:
+                   overwrite: str = "dynamic", extra: tuple[str, ...] = ()) -> None:
     """Write a bucketed table partitioned by ``bucket_id``.
 
     ``overwrite='dynamic'`` replaces only the buckets present in ``df``;
-    ``'static'`` replaces the whole table.
+    ``'static'`` replaces the whole table.  ``extra`` columns are kept (for
+    staging tables); readers of the table ignore them.
     """
-    writer = layout_for_bucketed(df.select(*BUCKETED_COLUMNS), mode).write.mode(save_mode)
+    writer = layout_for_bucketed(df.select(*BUCKETED_COLUMNS, *extra), mode).write.mode(save_mode)
     writer = writer.option("partitionOverwriteMode", overwrite).partitionBy("bucket_id")
     if mode == "optimized":
         writer = writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
