@@ -79,10 +79,16 @@ def share_pct(cnt, total) -> F.Column:
     return F.bround(F.try_divide(cnt * F.lit(100.0), total), 1)
 
 
+def _with_totals(counts: DataFrame) -> DataFrame:
+    """Attach the one-row total and maximum of the aggregated counts (a broadcast of one row)."""
+    totals = counts.agg(F.sum("cnt").alias("total"), F.max("cnt").alias("top"))
+    return counts.crossJoin(F.broadcast(totals))
+
+
 def device_share(df: DataFrame) -> DataFrame:
     """Count and percentage per device."""
-    counts = group_counts(df, "device")
-    return counts.withColumn("pct", share_pct(F.col("cnt"), F.sum("cnt").over(Window.partitionBy())))
+    counts = _with_totals(group_counts(df, "device"))
+    return counts.select("device", "cnt", share_pct(F.col("cnt"), F.col("total")).alias("pct"))
 
 
 def hourly_histogram(df: DataFrame, ts: str = "timestamp") -> DataFrame:
@@ -176,12 +182,7 @@ def dataset_summary(df: DataFrame, room_id: str = "room_999", top_n: int = 5) ->
 
 def hot_partitions(df: DataFrame, key: str = "room_id", min_share: float | None = None) -> DataFrame:
     """Share of rows per key and a hot flag: the largest (all ties) or at least ``min_share``."""
-    counts = group_counts(df, key)
-    everything = Window.partitionBy()
-    # The window runs over the aggregated rows, one per key.
-    out = counts.withColumn("total", F.sum("cnt").over(everything)).withColumn(
-        "top", F.max("cnt").over(everything)
-    )
+    out = _with_totals(group_counts(df, key))
     hot = F.col("cnt") == F.col("top")
     if min_share is not None:
         hot = hot | (F.col("cnt") / F.col("total") >= F.lit(float(min_share)))

@@ -19,6 +19,7 @@ from chatlens.functions.timeuuid import is_timeuuid
 from chatlens.operators.keys import TARGET_KEY, latest_per_key, upsert_by_key
 from chatlens.functions.text import clean_text
 from chatlens.operators.text import WordListTooLarge, stopword_list
+from chatlens.plans.migrate import MAX_TOUCHED_BUCKETS
 from chatlens.session import scratch_path
 from chatlens.sources.schemas import BUCKETED_COLUMNS, BUCKETED_MESSAGES
 from chatlens.sources.sinks import path_exists, read_bucketed, write_bucketed
@@ -179,16 +180,20 @@ class StreamUpsert:
             rows = batch.filter(valid).withColumn("bucket_id", F.date_format("timestamp", "yyyy-MM"))
             rows = latest_per_key(rows, TARGET_KEY, "stream_offset").withColumn("written_at", F.col("arrived_at"))
             incoming = rows.select(*BUCKETED_COLUMNS)
-            buckets = [r.bucket_id for r in incoming.select("bucket_id").distinct().collect()]
-            if not buckets:
+            listed = incoming.select("bucket_id").distinct().limit(MAX_TOUCHED_BUCKETS + 1).collect()
+            if not listed:
                 return
+            buckets = [r.bucket_id for r in listed] if len(listed) <= MAX_TOUCHED_BUCKETS else None
             if path_exists(spark, self.target_path):
-                stored = read_bucketed(spark, self.target_path).filter(F.col("bucket_id").isin(buckets))
+                stored = read_bucketed(spark, self.target_path)
+                if buckets is not None:
+                    stored = stored.filter(F.col("bucket_id").isin(buckets))
             else:
                 stored = spark.createDataFrame([], BUCKETED_MESSAGES)
             stage = f"{self.stage_root.rstrip('/')}/batch-{batch_id}"
             write_bucketed(upsert_by_key(stored, incoming), stage, mode="default", overwrite="static")
-            write_bucketed(read_bucketed(spark, stage), self.target_path, overwrite="dynamic")
+            write_bucketed(read_bucketed(spark, stage), self.target_path,
+                           overwrite="dynamic" if buckets is not None else "static")
         finally:
             batch.unpersist()
 
