@@ -65,6 +65,11 @@ def filter_attributes(df: DataFrame, msg_types: list[str] | None = None,
     return out
 
 
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """A few unchanged rows of a table, as a connection and schema check."""
+    return df.limit(n)
+
+
 def with_message_order(df: DataFrame) -> DataFrame:
     return df.withColumn("message_order", message_order("message_id"))
 

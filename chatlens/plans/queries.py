@@ -230,7 +230,7 @@ def filter_attributes(spark, base):
 
 
 def preview(spark, base, n: int = 5):
-    return _read(spark, base, "bucketed_messages").limit(n)
+    return history.preview(_read(spark, base, "bucketed_messages"), n)
 
 
 def room_sessions(spark, base):
@@ -451,3 +451,11 @@ def stream_migrate_to_bucketed(spark, base):
     target = _working_target(spark, base)
     return jobs.run_stream_migrate(spark, _feed(spark, base), target,
                                    scratch_path(spark, "stream_migrate-checkpoint"))
+
+
+def stream_closed_windows(spark, base):
+    from chatlens.streaming import jobs
+
+    out = scratch_path(spark, "stream_closed")
+    counts = jobs.run_window_counts(spark, _feed(spark, base), out, scratch_path(spark, "stream_closed-checkpoint"))
+    return jobs.closed_windows(spark, counts, out + "-keys")

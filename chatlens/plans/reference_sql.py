@@ -535,6 +535,11 @@ SELECT room_id, date_trunc('hour', timezone('UTC', "timestamp")) AT TIME ZONE 'U
 FROM ({_COUNTED}) GROUP BY ALL
 """
 
+STREAM_CLOSED_WINDOWS_SQL = f"""
+SELECT w.* FROM ({STREAM_ROOM_WINDOW_COUNTS_SQL}) w
+WHERE w.window_end + INTERVAL 2 HOUR < (SELECT max(arrived_at) FROM ({STREAM_DEDUP_MESSAGES_SQL}))
+"""
+
 STREAM_HOT_ROOMS_SQL = f"""
 SELECT window_start, arg_min(room_id, (-messages, room_id)) AS room_id, max(messages)::BIGINT AS messages,
        sum(messages)::BIGINT AS window_total, (max(messages) / sum(messages))::DOUBLE AS share
@@ -637,6 +642,7 @@ REFERENCE_SQL = {
     "stream_late_rows": STREAM_LATE_ROWS_SQL,
     "stream_room_window_counts": STREAM_ROOM_WINDOW_COUNTS_SQL,
     "stream_hot_rooms": STREAM_HOT_ROOMS_SQL,
+    "stream_closed_windows": STREAM_CLOSED_WINDOWS_SQL,
     "stream_clean_messages": STREAM_CLEAN_MESSAGES_SQL,
     "stream_migrate_to_bucketed": STREAM_MIGRATE_TO_BUCKETED_SQL,
 }

@@ -137,6 +137,20 @@ def run_window_counts(spark: SparkSession, feed: DataFrame, out_path: str, check
     return window_totals(sink.partials(spark))
 
 
+def closed_windows(spark: SparkSession, counts: DataFrame, keys_path: str,
+                   allowed_lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
+    """Windows that can no longer change: the feed has moved past their end by the allowed lateness.
+
+    A row counts only if it arrives within the allowed lateness of its event
+    time, so once a delivery arrived later than ``window_end + lateness`` no
+    future row can fall into the window.
+    """
+    latest = spark.read.parquet(keys_path).agg(F.max("arrived_at").alias("_seen"))
+    horizon = F.make_dt_interval(secs=F.lit(allowed_lateness_seconds))
+    return counts.crossJoin(F.broadcast(latest)).filter(
+        F.col("window_end") + horizon < F.col("_seen")).drop("_seen")
+
+
 def run_sentiment_windows(spark: SparkSession, feed: DataFrame, stopwords: DataFrame, terms: DataFrame,
                           out_path: str, checkpoint: str,
                           allowed_lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:

@@ -71,3 +71,18 @@ def test_late_rows_reasons(spark, sf001, scratch):
     rows = got.collect()
     assert all(r.reason in ("null_timestamp", "too_late") for r in rows)
     assert all((r.timestamp is None) == (r.reason == "null_timestamp") for r in rows)
+
+
+def test_closed_windows_are_final(spark, sf001, scratch):
+    from chatlens.sources.tables import table_path
+
+    feed = read_feed(spark, table_path(sf001, "message_stream"))
+    out = os.path.join(scratch, "w")
+    counts = jobs.run_window_counts(spark, feed, out, os.path.join(scratch, "w-ck"))
+    closed = jobs.closed_windows(spark, counts, out + "-keys")
+    latest = read_table(spark, sf001, "message_stream").agg(F.max("arrived_at")).first()[0]
+    rows = closed.collect()
+    assert 0 < len(rows) <= counts.count()
+    import datetime as dt
+
+    assert all(r.window_end + dt.timedelta(hours=2) < latest for r in rows)
