@@ -87,16 +87,23 @@ def emoticons_table(df: DataFrame) -> DataFrame:
                                      extract_emoticons("content").alias("emoticons"))
 
 
+def occurrence_counts(arrays: DataFrame, col: str, name: str, counts=("occurrences", "messages")) -> DataFrame:
+    """Per distinct element of an array column: every occurrence, and the rows holding it.
+
+    Exploding the array counts occurrences; exploding its distinct elements
+    counts rows.  Both partial-aggregate before the shuffle, and no row ids
+    are needed.
+    """
+    every = arrays.select(F.explode(col).alias(name), F.lit(1).alias("_o"), F.lit(0).alias("_m"))
+    once = arrays.select(F.explode(F.array_distinct(col)).alias(name), F.lit(0).alias("_o"), F.lit(1).alias("_m"))
+    return every.unionByName(once).groupBy(name).agg(
+        F.sum("_o").cast("bigint").alias(counts[0]), F.sum("_m").cast("bigint").alias(counts[1]))
+
+
 def emoticon_counts(df: DataFrame) -> DataFrame:
     """Occurrences of each emoticon and the number of rows using it."""
-    rows = spread_for_cpu(df.select("content")).select(F.monotonically_increasing_id().alias("_r"),
-                                                        extract_emoticons("content").alias("e"))
-    per_row = rows.select("_r", F.explode("e").alias("emoticon")).groupBy("_r", "emoticon").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return per_row.groupBy("emoticon").agg(
-        F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("messages")
-    )
+    rows = spread_for_cpu(df.select("content")).select(extract_emoticons("content").alias("e"))
+    return occurrence_counts(rows, "e", "emoticon")
 
 
 def compound_lexicon(compound_words: DataFrame) -> DataFrame:
@@ -160,14 +167,8 @@ def term_frequencies_by_room(df: DataFrame, stopwords: DataFrame, k: int = 20) -
 
 def top_terms(df: DataFrame, stopwords: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent cleaned words overall and the rows using each."""
-    cleaned = with_cleaned(df.select("content"), stopwords).select(
-        F.monotonically_increasing_id().alias("_r"), term_tokens(F.col("cleaned")).alias("t")
-    )
-    per_row = cleaned.select("_r", F.explode("t").alias("term")).groupBy("_r", "term").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    counts = per_row.groupBy("term").agg(F.sum("n").cast("bigint").alias("cnt"),
-                                         F.count(F.lit(1)).alias("messages"))
+    cleaned = with_cleaned(df.select("content"), stopwords).select(term_tokens(F.col("cleaned")).alias("t"))
+    counts = occurrence_counts(cleaned, "t", "term", ("cnt", "messages"))
     top = counts.orderBy(F.desc("cnt"), F.asc("term")).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("cnt"), F.asc("term"))).cast("int"))
 
