@@ -22,6 +22,8 @@ from chatlens.functions.timeuuid import (
 from chatlens.sources.schemas import BUCKETED_COLUMNS
 
 SOURCE_KEY = ("room_id", "message_id")
+# Hash buckets used to number new ids that share one instant.
+NODE_BUCKETS = 1024
 TARGET_KEY = ("room_id", "bucket_id", "message_id")
 
 
@@ -144,10 +146,16 @@ def assign_message_ids(rows: DataFrame, existing_ids: DataFrame, written_at: str
             lambda c: ~F.array_contains(F.col("_taken"), c),
         )
     )
-    numbered = need.withColumn(
-        "_node",
-        F.row_number().over(Window.partitionBy("_t").orderBy("room_id", "old_message_id")),
-    )
+    # Nodes number the new ids of one instant.  Rows are ranked inside hash
+    # buckets of the instant and offset by the sizes of the earlier buckets, so
+    # an instant shared by many rows is numbered by many tasks.
+    need = need.withColumn("_h", F.pmod(F.xxhash64("room_id", "old_message_id"), F.lit(NODE_BUCKETS)))
+    ranked = need.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("_t", "_h").orderBy("room_id", "old_message_id")))
+    sizes = need.groupBy("_t", "_h").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_t").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    numbered = ranked.join(sizes, ["_t", "_h"]).withColumn("_node", F.col("_off") + F.col("_r"))
     joined = numbered.join(taken, "_t", "left").withColumn(
         "_taken", F.coalesce("_taken", F.array().cast("array<int>"))
     )

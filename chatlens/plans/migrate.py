@@ -30,7 +30,6 @@ from chatlens.session import observed_count, scratch_path
 from chatlens.sources.schemas import BUCKETED_MESSAGES, CHAT_MESSAGES
 from chatlens.sources.sinks import (
     append_table,
-    layout_for_bucketed,
     path_exists,
     read_bucketed,
     tuned_write,

@@ -93,3 +93,13 @@ def test_latest_per_key_collapses_repeats(spark):
     df = spark.createDataFrame(rows, "room_id string, message_id string, content string, written_at timestamp")
     got = {r.message_id: r.content for r in keys.latest_per_key(df, ("room_id", "message_id")).collect()}
     assert got == {"a": "y", "b": None}
+
+
+def test_assign_message_ids_many_rows_one_instant(spark):
+    w = dt.datetime(2026, 12, 1, 8, 0, tzinfo=UTC)
+    src = spark.range(5000).select(F.concat(F.lit("r"), (F.col("id") % 7).cast("string")).alias("room_id"),
+                                   F.concat(F.lit("legacy-"), F.col("id").cast("string")).alias("message_id"),
+                                   F.lit(w).cast("timestamp").alias("written_at"))
+    out = keys.assign_message_ids(src, src.select("message_id"))
+    assert out.count() == 5000
+    assert out.select("message_id").distinct().count() == 5000

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from chatlens.operators import lifecycle
 from chatlens.plans import archive as jobs
