@@ -90,13 +90,20 @@ def emoticons_table(df: DataFrame) -> DataFrame:
 def occurrence_counts(arrays: DataFrame, col: str, name: str, counts=("occurrences", "messages")) -> DataFrame:
     """Per distinct element of an array column: every occurrence, and the rows holding it.
 
-    Exploding the array counts occurrences; exploding its distinct elements
-    counts rows.  Both partial-aggregate before the shuffle, and no row ids
-    are needed.
+    One explode emits each element with weight (1, 0) and each distinct
+    element of the row with (0, 1); sums per element then give occurrences
+    and rows.  Both partial-aggregate before the shuffle, and no row ids are
+    needed.  ``col`` is read from an earlier projection, so the array is
+    computed once per row.
     """
-    every = arrays.select(F.explode(col).alias(name), F.lit(1).alias("_o"), F.lit(0).alias("_m"))
-    once = arrays.select(F.explode(F.array_distinct(col)).alias(name), F.lit(0).alias("_o"), F.lit(1).alias("_m"))
-    return every.unionByName(once).groupBy(name).agg(
+    tagged = F.concat(
+        F.transform(F.col(col), lambda x: F.struct(x.alias("v"), F.lit(1).alias("o"), F.lit(0).alias("m"))),
+        F.transform(F.array_distinct(F.col(col)),
+                    lambda x: F.struct(x.alias("v"), F.lit(0).alias("o"), F.lit(1).alias("m"))),
+    )
+    items = arrays.select(F.explode(tagged).alias("_e")).select(
+        F.col("_e.v").alias(name), F.col("_e.o").alias("_o"), F.col("_e.m").alias("_m"))
+    return items.groupBy(name).agg(
         F.sum("_o").cast("bigint").alias(counts[0]), F.sum("_m").cast("bigint").alias(counts[1]))
 
 
