@@ -172,6 +172,40 @@ def room_sessions(df: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     ).select("room_id", "session_start", "session_end", "messages", "users")
 
 
+def room_response_times(df: DataFrame) -> DataFrame:
+    """Per room and UTC day: how fast another author answers.
+
+    Rows of a room are ordered by (timestamp, message_id).  A row is answered
+    when the next row of the room has a different non-NULL author (its own
+    author non-NULL too); the answer time is the gap between the two
+    timestamps.  The next row is found inside (room, UTC hour) chunks; for a
+    chunk's last row it is the first row of the room's next non-empty chunk,
+    from a per-chunk aggregate, so a hot room is spread over many tasks.
+    """
+    ts = F.col("timestamp")
+    rows = df.filter(ts.isNotNull()).select("room_id", "message_id", "user_id", "timestamp").withColumn(
+        "_chunk", F.date_trunc("hour", ts))
+    in_chunk = Window.partitionBy("room_id", "_chunk").orderBy("timestamp", "message_id")
+    nxt = F.struct(F.col("timestamp").alias("ts"), F.col("user_id").alias("user"))
+    rows = rows.withColumn("_next", F.lead(nxt).over(in_chunk))
+    firsts = rows.groupBy("room_id", "_chunk").agg(
+        F.min(F.struct("timestamp", "message_id", "user_id")).alias("_f"))
+    firsts = firsts.withColumn(
+        "_after", F.lead(F.struct(F.col("_f.timestamp").alias("ts"), F.col("_f.user_id").alias("user"))).over(
+            Window.partitionBy("room_id").orderBy("_chunk"))).drop("_f")
+    rows = rows.join(firsts, ["room_id", "_chunk"]).withColumn("_next", F.coalesce("_next", "_after"))
+    answered = (F.col("user_id").isNotNull() & F.col("_next.user").isNotNull()
+                & (F.col("_next.user") != F.col("user_id")))
+    gap = (F.unix_micros(F.col("_next.ts")) - F.unix_micros(ts)) / F.lit(1e6)
+    rows = rows.withColumn("_gap", F.when(answered, gap))
+    return rows.groupBy("room_id", F.to_date(ts).alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("_gap").alias("answered"),
+        F.avg("_gap").alias("avg_answer_seconds"),
+        F.max("_gap").alias("max_answer_seconds"),
+    )
+
+
 def message_order_table(df: DataFrame) -> DataFrame:
     """Time order and insert instant of every distinct (room, id); NULL for ids without time."""
     keys = df.select("room_id", "message_id").distinct()

@@ -281,6 +281,11 @@ def room_sessions(spark, base):
     return history.room_sessions(_read(spark, base, "bucketed_messages"))
 
 
+def room_response_times(spark, base):
+    """Per room and UTC day: messages answered by another author, with mean and longest answer time."""
+    return history.room_response_times(_read(spark, base, "bucketed_messages"))
+
+
 def late_message_report(spark, base):
     """Per event month: rows whose id was written long after, or before, the event time."""
     return history.late_message_report(_read(spark, base, "chat_messages"))

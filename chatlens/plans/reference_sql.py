@@ -293,6 +293,18 @@ SELECT room_id, min("timestamp") AS session_start, max("timestamp") AS session_e
 FROM s GROUP BY room_id, sid
 """
 
+ROOM_RESPONSE_TIMES_SQL = """
+WITH r AS (SELECT room_id, user_id, "timestamp",
+                  lead(user_id) OVER (PARTITION BY room_id ORDER BY "timestamp", message_id) AS next_user,
+                  lead("timestamp") OVER (PARTITION BY room_id ORDER BY "timestamp", message_id) AS next_ts
+           FROM bucketed_messages WHERE "timestamp" IS NOT NULL),
+g AS (SELECT *, CASE WHEN user_id IS NOT NULL AND next_user IS NOT NULL AND next_user <> user_id
+                     THEN (epoch_us(next_ts) - epoch_us("timestamp")) / 1e6 END AS gap FROM r)
+SELECT room_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*)::BIGINT AS messages,
+       count(gap)::BIGINT AS answered, avg(gap)::DOUBLE AS avg_answer_seconds, max(gap)::DOUBLE AS max_answer_seconds
+FROM g GROUP BY 1, 2
+"""
+
 LATE_MESSAGE_REPORT_SQL = f"""
 WITH r AS (SELECT {_MONTH} AS bucket_id,
                   ((({_ORDER}) - 122192928000000000) // 10 - epoch_us("timestamp")) / 1e6 AS lag
@@ -614,6 +626,7 @@ REFERENCE_SQL = {
     "room_partition": ROOM_PARTITION_SQL,
     "filter_attributes": FILTER_ATTRIBUTES_SQL,
     "room_sessions": ROOM_SESSIONS_SQL,
+    "room_response_times": ROOM_RESPONSE_TIMES_SQL,
     "late_message_report": LATE_MESSAGE_REPORT_SQL,
     "expire_ttl": EXPIRE_TTL_SQL,
     "archive_cold_overwrite": ARCHIVE_COLD_OVERWRITE_SQL,

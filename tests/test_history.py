@@ -66,3 +66,22 @@ def test_sessions_match_brute_force_across_days(spark):
     df = spark.createDataFrame(rows, "room_id string, user_id string, timestamp timestamp")
     got = sorted(tuple(r) for r in history.room_sessions(df).collect())
     assert got == brute_sessions(rows, dt.timedelta(minutes=30))
+
+
+def test_response_times_across_hours_match_brute_force(spark):
+    base = dt.datetime(2026, 11, 3, 22, 50)
+    spec = [(0, "a"), (5, "b"), (5, "c"), (9, None), (15, "c"), (70, "c"), (130, "a"), (131, "a"), (190, "b")]
+    rows = [("r1", f"m{i:02d}", u, base + dt.timedelta(minutes=m)) for i, (m, u) in enumerate(spec)]
+    df = spark.createDataFrame(rows, "room_id string, message_id string, user_id string, timestamp timestamp")
+    ordered = sorted(rows, key=lambda r: (r[3], r[1]))
+    want = {}
+    for cur, nxt in zip(ordered, ordered[1:] + [None]):
+        day = cur[3].date()
+        entry = want.setdefault(day, [0, []])
+        entry[0] += 1
+        if nxt and cur[2] and nxt[2] and nxt[2] != cur[2]:
+            entry[1].append((nxt[3] - cur[3]).total_seconds())
+    got = {r.day: r for r in history.room_response_times(df).collect()}
+    for day, (n, gaps) in want.items():
+        assert got[day].messages == n and got[day].answered == len(gaps)
+        assert got[day].max_answer_seconds == (max(gaps) if gaps else None)
