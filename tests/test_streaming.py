@@ -86,3 +86,20 @@ def test_closed_windows_are_final(spark, sf001, scratch):
     import datetime as dt
 
     assert all(r.window_end + dt.timedelta(hours=2) < latest for r in rows)
+
+
+def test_stream_upsert_replay_changes_nothing(spark, sf001, scratch):
+    from chatlens.sources.sinks import read_bucketed, write_bucketed
+    from chatlens.streaming.jobs import StreamUpsert
+
+    target = os.path.join(scratch, "target")
+    write_bucketed(read_table(spark, sf001, "bucketed_messages"), target, overwrite="static")
+    sink = StreamUpsert(target, os.path.join(scratch, "q"), os.path.join(scratch, "stage"))
+    feed = read_table(spark, sf001, "message_stream")
+    sink(feed.filter(F.col("stream_offset") < 150), 0)
+    sink(feed.filter(F.col("stream_offset") >= 150), 1)
+    once = normalized(read_bucketed(spark, target).collect())
+    sink(feed.filter(F.col("stream_offset") >= 150), 1)
+    assert normalized(read_bucketed(spark, target).collect()) == once
+    keys = [(r.room_id, r.bucket_id, r.message_id) for r in read_bucketed(spark, target).collect()]
+    assert len(keys) == len(set(keys))
