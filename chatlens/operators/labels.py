@@ -47,3 +47,28 @@ def annotator_agreement(labels: DataFrame) -> DataFrame:
         F.count_if(agreed).cast("bigint").alias("agreed"),
     )
     return out.withColumn("agreement", F.try_divide(F.col("agreed").cast("double"), F.col("shared_labels")))
+
+
+def label_disagreements(labels: DataFrame, source: DataFrame, stopwords: DataFrame, terms: DataFrame) -> DataFrame:
+    """Messages whose annotators disagree, with the majority label and the lexicon's verdict.
+
+    For reviewing noisy labels: one row per labelled message with two or
+    more distinct normalised labels, the distinct labels in order, the
+    consolidated label, and the lexicon score and label of the message's
+    latest written source content.
+    """
+    from chatlens.operators.keys import SOURCE_KEY, latest_per_key
+    from chatlens.operators.text import with_sentiment
+
+    rows = normalized_labels(labels)
+    mixed = rows.groupBy("room_id", "message_id").agg(
+        F.array_sort(F.collect_set("label")).alias("labels")).filter(F.size("labels") >= 2)
+    chosen = consolidate_labels(labels).join(mixed, ["room_id", "message_id"])
+    texts = source.select(*SOURCE_KEY, "content", "written_at").join(
+        chosen.select(*SOURCE_KEY), list(SOURCE_KEY), "left_semi")
+    latest = latest_per_key(texts, SOURCE_KEY, "written_at").drop("written_at")
+    scored = with_sentiment(latest, stopwords, terms, key=SOURCE_KEY)
+    return chosen.join(scored.select(*SOURCE_KEY, "score", F.col("label").alias("lexicon_label")),
+                       list(SOURCE_KEY), "left").select(
+        "room_id", "message_id", "votes", "agreeing", F.array_join("labels", ",").alias("labels"),
+        F.col("label").alias("majority_label"), F.col("score").alias("lexicon_score"), "lexicon_label")

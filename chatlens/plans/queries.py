@@ -223,6 +223,12 @@ def annotator_agreement(spark, base):
     return labels.annotator_agreement(_read(spark, base, "sentiment_labels"))
 
 
+def label_disagreements(spark, base):
+    """Messages whose annotators disagree, with the majority label and the lexicon's verdict."""
+    return labels.label_disagreements(_read(spark, base, "sentiment_labels"), _read(spark, base, "chat_messages"),
+                                      _read(spark, base, "stopwords"), _read(spark, base, "sentiment_terms"))
+
+
 def train_sentiment_classifier(spark, base):
     """Train the sentiment classifier, save it, and return held-out predictions."""
     preds, _ = classifier.train_and_evaluate(

@@ -524,6 +524,20 @@ SELECT room_id, day, count(*)::BIGINT AS messages, avg(score)::DOUBLE AS avg_sco
 FROM s JOIN d USING (room_id, bucket_id, message_id) GROUP BY room_id, day
 """
 
+LABEL_DISAGREEMENTS_SQL = f"""
+WITH l AS (SELECT room_id, message_id, lower(trim(label)) AS label FROM sentiment_labels),
+m AS (SELECT room_id, message_id, list_sort(list(DISTINCT label)) AS labels FROM l GROUP BY 1, 2
+      HAVING count(DISTINCT label) >= 2),
+c AS ({CONSOLIDATE_LABELS_SQL}),
+src AS (SELECT room_id, message_id, content FROM (
+          SELECT *, row_number() OVER (PARTITION BY room_id, message_id ORDER BY written_at DESC) AS rn
+          FROM chat_messages WHERE (room_id, message_id) IN (SELECT room_id, message_id FROM m)) WHERE rn = 1),
+s AS ({_scored("SELECT room_id, message_id, content FROM src", "room_id, message_id")})
+SELECT c.room_id, c.message_id, c.votes, c.agreeing, array_to_string(m.labels, ',') AS labels,
+       c.label AS majority_label, s.score AS lexicon_score, s.label AS lexicon_label
+FROM c JOIN m USING (room_id, message_id) LEFT JOIN s USING (room_id, message_id)
+"""
+
 STREAM_DEDUP_MESSAGES_SQL = """
 SELECT stream_offset, arrived_at, room_id, message_id, user_id, content, msg_type, device, is_edited, "timestamp"
 FROM (SELECT *, row_number() OVER (PARTITION BY room_id, message_id ORDER BY stream_offset) AS rn FROM message_stream)
@@ -618,6 +632,7 @@ REFERENCE_SQL = {
     "adaptive_bucket_plan": ADAPTIVE_BUCKET_PLAN_SQL,
     "partition_size_report": PARTITION_SIZE_REPORT_SQL,
     "consolidate_labels": CONSOLIDATE_LABELS_SQL,
+    "label_disagreements": LABEL_DISAGREEMENTS_SQL,
     "annotator_agreement": ANNOTATOR_AGREEMENT_SQL,
     "latest_messages": LATEST_MESSAGES_SQL,
     "page_messages": PAGE_MESSAGES_SQL,
