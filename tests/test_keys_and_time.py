@@ -103,3 +103,25 @@ def test_assign_message_ids_many_rows_one_instant(spark):
     out = keys.assign_message_ids(src, src.select("message_id"))
     assert out.count() == 5000
     assert out.select("message_id").distinct().count() == 5000
+
+
+def test_random_ids_decode_like_python_uuid(spark):
+    import random
+    import uuid
+
+    rng = random.Random(3)
+    ids = []
+    for _ in range(400):
+        u = uuid.UUID(int=rng.getrandbits(128), version=rng.choice([1, 1, 1, 4]))
+        text = str(u)
+        ids.append(text.upper() if rng.random() < 0.2 else text)
+    ids += ["", "x" * 36, str(uuid.uuid1()) + " ", "{" + str(uuid.uuid1()) + "}"]
+    df = spark.createDataFrame([(i,) for i in ids], "message_id string")
+    got = {r.message_id: r.o for r in df.select("message_id", message_order("message_id").alias("o")).collect()}
+    for text in ids:
+        try:
+            u = uuid.UUID(text)
+            want = u.time if (u.version == 1 and len(text) == 36) else None
+        except ValueError:
+            want = None
+        assert got[text] == want, text
