@@ -122,3 +122,13 @@ def test_large_stopword_list_uses_join_path(spark, monkeypatch):
     monkeypatch.setattr(t, "collect_bounded", lambda d, limit=2: (_ for _ in ()).throw(t.WordListTooLarge()))
     joined = sorted(r.cleaned for r in t.with_cleaned(df, stop).collect())
     assert joined == sorted(inline)
+
+
+def test_stopwords_from_text_file(spark, scratch):
+    from chatlens.sources.tables import load_stopwords, read_stopword_lines
+
+    path = f"{scratch}/stopwords.txt"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Này\n  cho \n\n   \nbởi_vì\nbởi  vì\nTHE\t\nthe\n")
+    words = sorted(r.word for r in load_stopwords(read_stopword_lines(spark, path)).collect())
+    assert words == ["bởi vì", "cho", "này", "the"]
