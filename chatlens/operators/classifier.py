@@ -7,6 +7,8 @@ distributed aggregation pass.  The fitted model is saved for scoring jobs.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, StringIndexer
@@ -18,6 +20,8 @@ from chatlens.session import spread_for_cpu
 from chatlens.operators.keys import SOURCE_KEY, latest_per_key
 from chatlens.operators.labels import LABELS, consolidate_labels
 
+log = logging.getLogger(__name__)
+
 # Rows whose message_id ends in one of these digits are held out for evaluation.
 HOLDOUT_SUFFIXES = ("0", "1", "2")
 
@@ -78,7 +82,10 @@ def is_holdout(message_id) -> F.Column:
 
 
 def train_and_evaluate(labels: DataFrame, source: DataFrame, model_path: str | None = None):
-    """Train on examples outside the holdout; return (held-out predictions, accuracy, model)."""
+    """Train on examples outside the holdout, save the model, and log the held-out accuracy.
+
+    Returns the held-out predictions and the fitted model.
+    """
     examples = labelled_examples(labels, source)
     train = examples.filter(~is_holdout("message_id"))
     test = examples.filter(is_holdout("message_id"))
@@ -89,6 +96,9 @@ def train_and_evaluate(labels: DataFrame, source: DataFrame, model_path: str | N
     preds = predict(model, original_label).select(
         "room_id", "message_id", F.col("gold").alias("label"), "predicted"
     )
+    summary = preds.agg(F.count(F.lit(1)).alias("n"),
+                        F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy")).first()
+    log.info("sentiment classifier: %d held-out examples, accuracy %s", summary["n"], summary["accuracy"])
     return preds, model
 
 
