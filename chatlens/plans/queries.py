@@ -546,5 +546,5 @@ def stream_closed_windows(spark, base):
     from chatlens.streaming import jobs
 
     out = scratch_path(spark, "stream_closed")
-    counts = jobs.run_window_counts(spark, _feed(spark, base), out, scratch_path(spark, "stream_closed-checkpoint"))
-    return jobs.closed_windows(spark, counts, out + "-keys")
+    jobs.run_window_counts(spark, _feed(spark, base), out, scratch_path(spark, "stream_closed-checkpoint"))
+    return jobs.closed_windows(spark, out)

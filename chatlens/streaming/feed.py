@@ -147,23 +147,64 @@ class WindowedSink:
     keyed by (room_id, window_start); each batch's partials go to their own
     ``batch_id`` partition, so a replay replaces rather than adds.  The
     current result sums the partials of all batches.
+
+    With ``final_path``, windows also go out once, final: a row counts only if
+    it arrives within ``lateness_seconds`` of its event time, so a window is
+    closed once a delivery arrived later than its end plus that lateness.  The
+    windows a batch closes are written, with their totals from ``finish``,
+    under that batch's id.
     """
 
-    def __init__(self, path: str, keys_path: str, counted, aggregate, horizon_seconds: int = REDELIVERY_HORIZON_SECONDS):
+    def __init__(self, path: str, keys_path: str, counted, aggregate,
+                 horizon_seconds: int = REDELIVERY_HORIZON_SECONDS, final_path: str | None = None,
+                 lateness_seconds: int = 0, finish=None, window_seconds: int = 3600):
         self.path = path
         self.deliveries = FirstDeliveries(keys_path, horizon_seconds)
         self.counted = counted
         self.aggregate = aggregate
+        self.final_path = final_path
+        self.lateness_seconds = lateness_seconds
+        self.finish = finish
+        self.window_seconds = window_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.persist()
         try:
+            previous = self._progress(spark, batch_id)
             first = self.deliveries.select(batch, batch_id).persist()
             _write_batch(self.aggregate(self.counted(first)), self.path, batch_id)
             self.deliveries.record(first, batch_id)
             first.unpersist()
+            if self.final_path:
+                self._emit_closed(spark, batch_id, previous)
         finally:
             batch.unpersist()
 
+    def _progress(self, spark: SparkSession, batch_id: int):
+        """Latest arrival recorded by the batches before ``batch_id``."""
+        if not path_exists(spark, self.deliveries.keys_path):
+            return None
+        keys = spark.read.parquet(self.deliveries.keys_path).filter(F.col("batch_id") < batch_id)
+        return keys.agg(F.max("arrived_at")).first()[0]
+
+    def _emit_closed(self, spark: SparkSession, batch_id: int, previous) -> None:
+        current = self._progress(spark, batch_id + 1)
+        if current is None:
+            return
+        reach = F.make_dt_interval(secs=F.lit(self.window_seconds + self.lateness_seconds))
+        end = F.col("window_start") + reach
+        closed = end < F.lit(current)
+        if previous is not None:
+            closed = closed & (end >= F.lit(previous))
+        partials = spark.read.parquet(self.path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        final = self.finish(partials.filter(closed))
+        (final.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.final_path))
+
     def partials(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop("batch_id")
+
+    def final(self, spark: SparkSession) -> DataFrame:
+        """Windows emitted once, after they could no longer change."""
+        return spark.read.parquet(self.final_path).drop("batch_id")

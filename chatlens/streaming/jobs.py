@@ -122,9 +122,14 @@ def run_late_rows(spark: SparkSession, feed: DataFrame, out_path: str, checkpoin
 def run_window_counts(spark: SparkSession, feed: DataFrame, out_path: str, checkpoint: str,
                       allowed_lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
                       late_path: str | None = None) -> DataFrame:
-    """Hourly window counts per room; late rows, if asked, go to a side table in parallel."""
+    """Hourly window counts per room; late rows, if asked, go to a side table in parallel.
+
+    Closed windows are also emitted once, final, to ``<out_path>-final``.
+    """
     sink = WindowedSink(out_path, out_path.rstrip("/") + "-keys",
-                        lambda first: counted(first, allowed_lateness_seconds), window_partials)
+                        lambda first: counted(first, allowed_lateness_seconds), window_partials,
+                        final_path=out_path.rstrip("/") + "-final", lateness_seconds=allowed_lateness_seconds,
+                        finish=window_totals)
     side = None
     if late_path:
         side = (late_rows(feed, allowed_lateness_seconds).writeStream
@@ -136,18 +141,12 @@ def run_window_counts(spark: SparkSession, feed: DataFrame, out_path: str, check
     return window_totals(sink.partials(spark))
 
 
-def closed_windows(spark: SparkSession, counts: DataFrame, keys_path: str,
-                   allowed_lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
-    """Windows that can no longer change: the feed has moved past their end by the allowed lateness.
+def closed_windows(spark: SparkSession, out_path: str) -> DataFrame:
+    """Window counts emitted once each, after the window could no longer change.
 
-    A row counts only if it arrives within the allowed lateness of its event
-    time, so once a delivery arrived later than ``window_end + lateness`` no
-    future row can fall into the window.
+    ``out_path`` is the output folder of ``run_window_counts``.
     """
-    latest = spark.read.parquet(keys_path).agg(F.max("arrived_at").alias("_seen"))
-    horizon = F.make_dt_interval(secs=F.lit(allowed_lateness_seconds))
-    return counts.crossJoin(F.broadcast(latest)).filter(
-        F.col("window_end") + horizon < F.col("_seen")).drop("_seen")
+    return spark.read.parquet(out_path.rstrip("/") + "-final").drop("batch_id")
 
 
 def run_sentiment_windows(spark: SparkSession, feed: DataFrame, stopwords: DataFrame, terms: DataFrame,

@@ -73,19 +73,19 @@ def test_late_rows_reasons(spark, sf001, scratch):
     assert all((r.timestamp is None) == (r.reason == "null_timestamp") for r in rows)
 
 
-def test_closed_windows_are_final(spark, sf001, scratch):
-    from chatlens.sources.tables import table_path
-
-    feed = read_feed(spark, table_path(sf001, "message_stream"))
+def test_closed_windows_are_final_and_emitted_once(spark, sf001, scratch):
+    folder = _feed_dir(spark, sf001, scratch, 4)
     out = os.path.join(scratch, "w")
-    counts = jobs.run_window_counts(spark, feed, out, os.path.join(scratch, "w-ck"))
-    closed = jobs.closed_windows(spark, counts, out + "-keys")
+    counts = jobs.run_window_counts(spark, read_parts(spark, folder), out, os.path.join(scratch, "w-ck"))
+    final = jobs.closed_windows(spark, out).collect()
+    totals = {(r.room_id, r.window_start): r.messages for r in counts.collect()}
+    keys = [(r.room_id, r.window_start) for r in final]
+    assert final and len(keys) == len(set(keys))
+    assert all(totals[(r.room_id, r.window_start)] == r.messages for r in final)
     latest = read_table(spark, sf001, "message_stream").agg(F.max("arrived_at")).first()[0]
-    rows = closed.collect()
-    assert 0 < len(rows) <= counts.count()
     import datetime as dt
 
-    assert all(r.window_end + dt.timedelta(hours=2) < latest for r in rows)
+    assert all(r.window_end + dt.timedelta(hours=2) < latest for r in final)
 
 
 def test_stream_upsert_replay_changes_nothing(spark, sf001, scratch):
