@@ -134,18 +134,18 @@ def room_history_all_tiers(live: DataFrame, archive: DataFrame, room_id: str = "
     return numbered.withColumn("bucket_id", F.col("_b")).select(*cols, "tier", "position")
 
 
-def room_sessions(df: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Conversation sessions per room, split where the silence exceeds ``gap_seconds``.
+def session_rows(df: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Every timed row with the ``session_start`` of its room's conversation session.
 
-    Rows are ordered inside (room, UTC hour) chunks, so a hot room is spread
-    over many tasks.  The previous row of a chunk's first row and the session
+    A session starts at a room's first row and wherever a row comes more than
+    ``gap_seconds`` after the previous one; equal times never split.  Rows
+    are ordered inside (room, UTC hour) chunks, so a hot room is spread over
+    many tasks.  The previous row of a chunk's first row and the session
     still open when a chunk starts come from small per-chunk aggregates.
     """
     ts = F.col("timestamp")
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-    rows = df.filter(ts.isNotNull()).select("room_id", "user_id", "timestamp").withColumn(
-        "_chunk", F.date_trunc("hour", ts)
-    )
+    rows = df.filter(ts.isNotNull()).withColumn("_chunk", F.date_trunc("hour", ts))
     in_chunk = Window.partitionBy("room_id", "_chunk").orderBy("timestamp")
     # A range frame includes every row with the same time, so ties see the same start.
     upto_time = in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -165,6 +165,12 @@ def room_sessions(df: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         "session_start",
         F.coalesce(F.max("_start_here").over(upto_time), F.col("_carry")),
     )
+    return rows.drop("_chunk", "_prev", "_before", "_start_here", "_carry")
+
+
+def room_sessions(df: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Conversation sessions per room, split where the silence exceeds ``gap_seconds``."""
+    rows = session_rows(df.select("room_id", "user_id", "timestamp"), gap_seconds)
     return rows.groupBy("room_id", "session_start").agg(
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("messages"),
@@ -172,6 +178,29 @@ def room_sessions(df: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     ).select("room_id", "session_start", "session_end", "messages", "users")
 
 
+def session_first_answer(df: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per session: who opened it and how long until a second author first wrote.
+
+    The opener is the author of the session's first row (by time, then id);
+    the answer is the earliest row of the session by another non-NULL author.
+    Per-session aggregates combine on the map side; the opener is attached to
+    the rows by a join on the session key, which adaptive execution splits
+    if one session is very large.
+    """
+    rows = session_rows(df.select("room_id", "message_id", "user_id", "timestamp"), gap_seconds)
+    key = ["room_id", "session_start"]
+    openers = rows.groupBy(*key).agg(
+        F.min(F.struct("timestamp", "message_id", "user_id"))["user_id"].alias("opener"),
+        F.count(F.lit(1)).alias("messages"))
+    answered = rows.join(openers.select(*key, "opener"), key).filter(
+        F.col("user_id").isNotNull() & (F.col("opener").isNull() | (F.col("user_id") != F.col("opener"))))
+    firsts = answered.groupBy(*key).agg(F.min("timestamp").alias("first_answer_at"))
+    out = openers.join(firsts, key, "left")
+    wait = (F.unix_micros("first_answer_at") - F.unix_micros("session_start")) / F.lit(1e6)
+    return out.select("room_id", "session_start", "opener", "messages", "first_answer_at",
+                      wait.alias("first_answer_seconds"))
+
+
 def room_response_times(df: DataFrame) -> DataFrame:
     """Per room and UTC day: how fast another author answers.
 

@@ -287,6 +287,11 @@ def room_sessions(spark, base):
     return history.room_sessions(_read(spark, base, "bucketed_messages"))
 
 
+def session_first_answer(spark, base):
+    """Per conversation session: its opener, and how long until a second author first wrote."""
+    return history.session_first_answer(_read(spark, base, "bucketed_messages"))
+
+
 def room_response_times(spark, base):
     """Per room and UTC day: messages answered by another author, with mean and longest answer time."""
     return history.room_response_times(_read(spark, base, "bucketed_messages"))

@@ -293,6 +293,23 @@ SELECT room_id, min("timestamp") AS session_start, max("timestamp") AS session_e
 FROM s GROUP BY room_id, sid
 """
 
+SESSION_FIRST_ANSWER_SQL = """
+WITH r AS (SELECT room_id, message_id, user_id, "timestamp",
+                  lag("timestamp") OVER (PARTITION BY room_id ORDER BY "timestamp") AS prev
+           FROM bucketed_messages WHERE "timestamp" IS NOT NULL),
+s AS (SELECT *, max(CASE WHEN prev IS NULL OR "timestamp" > prev + INTERVAL 30 MINUTE THEN "timestamp" END)
+                 OVER (PARTITION BY room_id ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING) AS session_start FROM r),
+o AS (SELECT room_id, session_start, arg_min({'u': user_id}, ("timestamp", message_id)).u AS opener,
+             count(*) AS messages
+      FROM s GROUP BY 1, 2),
+a AS (SELECT s.room_id, s.session_start, min(s."timestamp") AS first_answer_at
+      FROM s JOIN o USING (room_id, session_start)
+      WHERE s.user_id IS NOT NULL AND (o.opener IS NULL OR s.user_id <> o.opener) GROUP BY 1, 2)
+SELECT o.room_id, o.session_start, o.opener, o.messages::BIGINT AS messages, a.first_answer_at,
+       ((epoch_us(a.first_answer_at) - epoch_us(o.session_start)) / 1e6)::DOUBLE AS first_answer_seconds
+FROM o LEFT JOIN a USING (room_id, session_start)
+"""
+
 ROOM_RESPONSE_TIMES_SQL = """
 WITH r AS (SELECT room_id, user_id, "timestamp",
                   lead(user_id) OVER (PARTITION BY room_id ORDER BY "timestamp", message_id) AS next_user,
@@ -642,6 +659,7 @@ REFERENCE_SQL = {
     "filter_attributes": FILTER_ATTRIBUTES_SQL,
     "room_sessions": ROOM_SESSIONS_SQL,
     "room_response_times": ROOM_RESPONSE_TIMES_SQL,
+    "session_first_answer": SESSION_FIRST_ANSWER_SQL,
     "late_message_report": LATE_MESSAGE_REPORT_SQL,
     "expire_ttl": EXPIRE_TTL_SQL,
     "archive_cold_overwrite": ARCHIVE_COLD_OVERWRITE_SQL,
