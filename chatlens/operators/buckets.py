@@ -57,7 +57,7 @@ def partition_size_report(df: DataFrame, max_rows: int = 100) -> DataFrame:
     """
     sizes = df.groupBy("room_id", "bucket_id").agg(F.count(F.lit(1)).alias("rows"))
     room = sizes.groupBy("room_id").agg(F.sum("rows").alias("room_rows"))
-    total = sizes.agg(F.sum("rows").alias("total_rows"))
+    total = sizes.agg(F.sum("rows").alias("total_rows"))  # one row
     out = sizes.join(room, "room_id").crossJoin(F.broadcast(total))
     return out.select(
         "room_id", "bucket_id", "rows",

@@ -255,6 +255,7 @@ def user_cohorts(df: DataFrame) -> DataFrame:
     active = months.join(first, "user_id").groupBy("cohort_month", "active_month").agg(
         F.count(F.lit(1)).alias("users")
     )
+    # One row per calendar month of the data: small whatever the table size.
     return active.join(F.broadcast(sizes), "cohort_month").select(
         "cohort_month", "active_month", "users", "cohort_size"
     )

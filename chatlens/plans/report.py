@@ -36,6 +36,7 @@ def profile_report(target: DataFrame, source: DataFrame, room_id: str = "room_99
         bits = sum(1 << (len(names) - 1 - i) for i, c in enumerate(names) if c != col)
         return grouped.filter(F.col("gid") == bits).select(F.col(col).alias("key"), "cnt")
 
+    # One row; broadcast below.  The hour level has at most 24 rows.
     total = level("room_id").agg(F.sum("cnt").alias("total"))
     null_pct = F.lit(None).cast("double")
     parts = [

@@ -74,6 +74,8 @@ def spread_for_cpu(df, min_tasks: int | None = None):
     round-robin repartitioned instead, which Spark keeps deterministic on
     retry.
     """
+    if df.isStreaming:
+        return df
     target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
