@@ -67,13 +67,14 @@ def run_available(stream: DataFrame, checkpoint: str, *, mode: str = "append", s
     return query
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, by_day: bool = False) -> None:
-    """Write one batch's rows under its ``batch_id`` (and arrival day); a replay replaces them."""
+def _write_batch(df: DataFrame, path: str, batch_id: int, by_day: bool = False,
+                 day_of: str = "arrived_at", day_name: str = "arrival_day") -> None:
+    """Write one batch's rows under its ``batch_id`` (and a day column); a replay replaces them."""
     parts = ["batch_id"]
     rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     if by_day:
-        rows = rows.withColumn("arrival_day", F.to_date("arrived_at"))
-        parts = ["arrival_day", "batch_id"]
+        rows = rows.withColumn(day_name, F.to_date(day_of))
+        parts = [day_name, "batch_id"]
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
 
@@ -173,7 +174,8 @@ class WindowedSink:
         try:
             previous = self._progress(spark, batch_id)
             first = self.deliveries.select(batch, batch_id).persist()
-            _write_batch(self.aggregate(self.counted(first)), self.path, batch_id)
+            _write_batch(self.aggregate(self.counted(first)), self.path, batch_id, by_day=True,
+                         day_of="window_start", day_name="window_day")
             self.deliveries.record(first, batch_id)
             first.unpersist()
             if self.final_path:
@@ -197,13 +199,20 @@ class WindowedSink:
         closed = end < F.lit(current)
         if previous is not None:
             closed = closed & (end >= F.lit(previous))
-        partials = spark.read.parquet(self.path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        partials = spark.read.parquet(self.path).filter(F.col("batch_id") <= batch_id)
+        # Only windows ending between the previous and the current progress can close now;
+        # their day folders are the only ones read.
+        reach_days = F.make_dt_interval(secs=F.lit(self.window_seconds + self.lateness_seconds + 86400))
+        days = F.col("window_day") <= F.to_date(F.lit(current))
+        if previous is not None:
+            days = days & (F.col("window_day") >= F.to_date(F.lit(previous) - reach_days))
+        partials = partials.filter(days).drop("batch_id", "window_day")
         final = self.finish(partials.filter(closed))
         (final.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.final_path))
 
     def partials(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("batch_id")
+        return spark.read.parquet(self.path).drop("batch_id", "window_day")
 
     def final(self, spark: SparkSession) -> DataFrame:
         """Windows emitted once, after they could no longer change."""
