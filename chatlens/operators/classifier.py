@@ -12,6 +12,7 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, StringIndexer
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,11 +57,19 @@ def build_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipel
 
 
 def fit_classifier(examples: DataFrame) -> PipelineModel:
-    """Fit the pipeline on rows with ``content`` and ``label``."""
+    """Fit the pipeline on rows with ``content`` and ``label``.
+
+    The fit makes several passes (label index, then class counts), so the
+    tokenised examples are persisted for its duration; lost blocks are
+    recomputed from lineage.
+    """
     rows = examples.filter(F.col("label").isin(list(LABELS))).select(
         model_tokens(F.col("content")).alias("tokens"), "label"
-    )
-    return build_pipeline().fit(rows)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return build_pipeline().fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -86,7 +95,7 @@ def train_and_evaluate(labels: DataFrame, source: DataFrame, model_path: str | N
 
     Returns the held-out predictions and the fitted model.
     """
-    examples = labelled_examples(labels, source)
+    examples = labelled_examples(labels, source).persist(StorageLevel.MEMORY_AND_DISK)
     train = examples.filter(~is_holdout("message_id"))
     test = examples.filter(is_holdout("message_id"))
     model = fit_classifier(train)
@@ -99,6 +108,7 @@ def train_and_evaluate(labels: DataFrame, source: DataFrame, model_path: str | N
     summary = preds.agg(F.count(F.lit(1)).alias("n"),
                         F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy")).first()
     log.info("sentiment classifier: %d held-out examples, accuracy %s", summary["n"], summary["accuracy"])
+    examples.unpersist()
     return preds, model
 
 
