@@ -103,3 +103,16 @@ def test_stream_upsert_replay_changes_nothing(spark, sf001, scratch):
     assert normalized(read_bucketed(spark, target).collect()) == once
     keys = [(r.room_id, r.bucket_id, r.message_id) for r in read_bucketed(spark, target).collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_window_run_writes_late_rows_side_table(spark, sf001, scratch):
+    from chatlens.sources.tables import table_path
+
+    feed = read_feed(spark, table_path(sf001, "message_stream"))
+    late = os.path.join(scratch, "late-side")
+    jobs.run_window_counts(spark, feed, os.path.join(scratch, "wl"), os.path.join(scratch, "wl-ck"), late_path=late)
+    side = spark.read.parquet(late)
+    raw = read_table(spark, sf001, "message_stream")
+    lag = (F.unix_micros("arrived_at") - F.unix_micros("timestamp")) / F.lit(1e6)
+    want = raw.filter(F.col("timestamp").isNull() | (lag > 7200)).count()
+    assert side.count() == want and want > 0
