@@ -10,6 +10,7 @@ so a stop at any point loses and duplicates no row.
 from __future__ import annotations
 
 import logging
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +22,7 @@ from chatlens.session import observed_count
 from chatlens.sources.schemas import COLD_ARCHIVE
 from chatlens.sources.sinks import (
     is_complete,
+    touch,
     path_exists,
     read_archive,
     read_bucketed,
@@ -46,10 +48,28 @@ class ExpiryReport:
     rows_expired: int
 
 
-def stage_path(table_path: str, step: str, as_of) -> str:
-    """Folder beside a table holding one step's complete result for one ``as_of``."""
+APPLIED_MARKER = "_APPLIED"
+
+
+def stage_path(spark: SparkSession, table_path: str, step: str, as_of) -> str:
+    """Folder beside a table holding one step's result for one ``as_of``.
+
+    A stage that was completed but not yet applied is returned again, so a
+    restart resumes from it.  Once applied it is marked, and a later run with
+    the same ``as_of`` gets a new folder and recomputes from the current
+    tables, so rows written in between are never lost.
+    """
     stamp = as_utc(as_of).strftime("%Y%m%dT%H%M%S")
-    return f"{table_path.rstrip('/')}.{step}-{stamp}"
+    attempt = 0
+    while True:
+        path = f"{table_path.rstrip('/')}.{step}-{stamp}-{attempt}"
+        if not path_exists(spark, os.path.join(path, APPLIED_MARKER)):
+            return path
+        attempt += 1
+
+
+def mark_applied(spark: SparkSession, path: str) -> None:
+    touch(spark, os.path.join(path, APPLIED_MARKER))
 
 
 def archive_cold(spark: SparkSession, live_table: DataFrame, archive_path: str, *, as_of=DEFAULT_AS_OF,
@@ -75,7 +95,7 @@ def archive_cold(spark: SparkSession, live_table: DataFrame, archive_path: str,
     if mode != "merge":
         raise ValueError(f"unknown archive mode {mode!r}")
 
-    staged = stage_path(archive_path, "merge", as_of)
+    staged = stage_path(spark, archive_path, "merge", as_of)
     if not is_complete(spark, staged):
         months = [(r.year, r.month) for r in
                   cold.select("year", "month").distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()]
@@ -94,6 +114,7 @@ def archive_cold(spark: SparkSession, live_table: DataFrame, archive_path: str,
         rows = -1
     result = read_archive(spark, staged)
     write_archive(result, archive_path, overwrite="dynamic")
+    mark_applied(spark, staged)
     month_count = result.select("year", "month").distinct().count()
     report = ArchiveReport(cutoff.isoformat(), rows, month_count)
     log.info("archive (merge): %s", report)
@@ -103,7 +124,7 @@ def archive_cold(spark: SparkSession, live_table: DataFrame, archive_path: str,
 def expire_table(spark: SparkSession, target_path: str, *, as_of=DEFAULT_AS_OF,
                  ttl_seconds: int = DEFAULT_TTL_SECONDS, mode: str = "optimized") -> ExpiryReport:
     """Rewrite the bucketed table at ``target_path`` without its expired rows."""
-    staged = stage_path(target_path, "expire", as_of)
+    staged = stage_path(spark, target_path, "expire", as_of)
     if not is_complete(spark, staged):
         current = read_bucketed(spark, target_path)
         obs = Observation("expiry")
@@ -115,6 +136,7 @@ def expire_table(spark: SparkSession, target_path: str, *, as_of=DEFAULT_AS_OF,
     live = read_bucketed(spark, staged)
     kept = live.count()
     write_bucketed(live, target_path, mode=mode, overwrite="static")
+    mark_applied(spark, staged)
     report = ExpiryReport(kept, total - kept if total >= 0 else -1)
     log.info("expiry: %s", report)
     return report

@@ -141,3 +141,17 @@ def test_store_migration_modes_write_same_rows(spark, sf001, scratch):
         got[mode] = sorted(map(tuple, spark.read.parquet(path).collect()), key=repr)
         assert report.rows_written == len(got[mode]) and report.rows_quarantined > 0
     assert got["default"] == got["optimized"]
+
+
+def test_expiry_rerun_keeps_rows_written_in_between(spark, scratch):
+    target = f"{scratch}/t2"
+    fresh = dt.datetime(2026, 12, 20, tzinfo=UTC)
+    rows = [row("old", dt.datetime(2026, 9, 1, tzinfo=UTC), dt.datetime(2026, 9, 2, tzinfo=UTC)),
+            row("live", dt.datetime(2026, 12, 1, tzinfo=UTC), fresh)]
+    write_bucketed(spark.createDataFrame(rows, BUCKETED_MESSAGES), target, overwrite="static")
+    jobs.expire_table(spark, target, as_of=AS_OF)
+    assert sorted(r.message_id for r in read_bucketed(spark, target).collect()) == ["live"]
+    later = spark.createDataFrame([row("new", dt.datetime(2026, 12, 2, tzinfo=UTC), fresh)], BUCKETED_MESSAGES)
+    write_bucketed(later, target, save_mode="append")
+    jobs.expire_table(spark, target, as_of=AS_OF)
+    assert sorted(r.message_id for r in read_bucketed(spark, target).collect()) == ["live", "new"]
