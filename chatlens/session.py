@@ -46,17 +46,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "chatl
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for lineage cuts, staging and job scratch output.
+    """The shared folder for lineage cuts, staging and job output, from ``spark.checkpoint.dir``.
 
-    Clusters name it in ``spark.checkpoint.dir``; it is read from the session.
-    Only when the setting is absent (local runs and tests) is a fresh folder
-    under the system temporary directory taken and recorded in the session.
+    On a cluster a missing setting is an error, because no folder of one machine
+    would do.  A local session without the setting gets a fresh folder below the
+    system's temporary one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="chatlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
