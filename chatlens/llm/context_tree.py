@@ -133,12 +133,13 @@ def byte_costs(counts: np.ndarray) -> np.ndarray:
             weight, chance = mixed(*_decisions(level), weight.reshape(-1, CLASSES, 255).sum(1),
                                    chance.reshape(len(level), -1, 255))
         weights[latest], ones[latest] = weight[0], chance[0]
-    _, chance = mixed(*_decisions(counts.reshape(1, -1, 256).sum(1)), weights.sum(0)[None], ones.reshape(1, -1, 255))
-    chance = chance[0]
-    out = np.zeros((len(chance), 256), np.float32)
-    for bit in range(8):
-        node = chance[:, (1 << bit) - 1:(2 << bit) - 1]
-        out += np.repeat(np.log10(np.stack([1 - node, node], -1)).reshape(len(chance), -1), 128 >> bit, 1)
+    zeros, one = _decisions(counts.reshape(-1, 256).sum(0)[None])
+    out = np.zeros((CLASSES, full.shape[1], 256), np.float32)
+    for latest in range(CLASSES):
+        chance = mixed(zeros, one, weights.sum(0)[None], ones[None, latest])[1][0]
+        for bit in range(8):
+            node = chance[:, (1 << bit) - 1:(2 << bit) - 1]
+            out[latest] += np.repeat(np.log10(np.stack([1 - node, node], -1)).reshape(len(chance), -1), 128 >> bit, 1)
     return out.reshape(-1)
 
 
