@@ -115,7 +115,7 @@ def train(texts: list[bytes], labels: list[str]) -> LanguageModel:
             scripts[:, k] += np.bincount(word_scripts(batch, starts), minlength=len(SCRIPT_NAMES))
             letter = batch.data != 0x20
             for size in GRAMS:
-                found = slots(batch, size, SLOT_BITS)
+                found = slots(batch.eight(), size, SLOT_BITS)
                 inside = np.ones(len(found), bool)
                 for back in range(1, max(2, size - 1)):
                     inside &= letter[back:back + len(found)]

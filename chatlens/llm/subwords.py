@@ -26,9 +26,9 @@ def letter_map(digits: bool) -> np.ndarray:
     return out
 
 
-def slots(texts: Texts, size: int, bits: int) -> np.ndarray:
-    """The slot of the n-gram of ``size`` bytes that begins at each position."""
-    grams = texts.eight() & np.uint64((1 << 8 * size) - 1)
+def slots(grams: np.ndarray, size: int, bits: int) -> np.ndarray:
+    """The slot of the n-gram of ``size`` bytes at the start of each eight bytes."""
+    grams = grams & np.uint64((1 << 8 * size) - 1)
     return (mix(grams + np.uint64(size)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
@@ -36,14 +36,20 @@ def word_sums(texts: Texts, starts: np.ndarray, ends: np.ndarray, tables: list[n
               sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Per word: each table's sum over its n-grams (one column a table), and how many n-grams it has."""
     total, number = np.zeros((len(starts), len(tables))), np.zeros(len(starts), np.int64)
-    for size in sizes:
-        found = slots(texts, size, len(tables[0]).bit_length() - 1)
-        last = np.maximum(ends + 2 - size, starts - 1)
-        running = np.zeros(len(found) + 1)
-        for k, table in enumerate(tables):
-            np.cumsum(table[found], out=running[1:])
-            total[:, k] += running[last] - running[starts - 1]
-        number += last - starts + 1
+    eight, bits, first = texts.eight(), len(tables[0]).bit_length() - 1, 0
+    while first < len(starts):  # words of about a megabyte at a time
+        stop = max(first + 1, int(np.searchsorted(starts, starts[first] + (1 << 20))))
+        low, high = starts[first] - 1, ends[stop - 1] + 1
+        begin = starts[first:stop] - 1 - low
+        for size in sizes:
+            found = slots(eight[low:high], size, bits)
+            last = np.maximum(ends[first:stop] + 2 - size - low, begin)
+            running = np.zeros(len(found) + 1)
+            for k, table in enumerate(tables):
+                np.cumsum(table[found], out=running[1:])
+                total[first:stop, k] += running[last] - running[begin]
+            number[first:stop] += last - begin
+        first = stop
     return total, number
 
 
@@ -56,5 +62,5 @@ def word_slots(texts: Texts, starts: np.ndarray, ends: np.ndarray, bits: int,
         word = np.repeat(np.arange(len(starts)), number)
         at = np.arange(len(word)) - np.repeat(np.cumsum(number) - number, number) + starts[word] - 1
         words.append(word)
-        found.append(slots(texts, size, bits)[at])
+        found.append(slots(texts.eight()[at], size, bits))
     return np.concatenate(words), np.concatenate(found)
