@@ -122,9 +122,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         .join(suspects(rows).distinct(), F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
         .groupBy(squeezed.alias("squeezed")).count().filter("count > 1")
         .select(F.unhex(F.sha2("squeezed", 256)).alias("digest")))
-    groups = rows.join(verified, "digest", "left_semi").groupBy("digest").agg(
+    groups = stored(rows.groupBy("digest").agg(
         F.max(F.struct("n_chars", (-F.col("doc_id")).alias("id"), (-F.col("row_id")).alias("row"))).alias("best"),
-        F.count("*").alias("size"))
+        F.count("*").alias("size")).filter("size > 1").join(verified, "digest", "left_semi"), "duplicate-groups")
     alone = F.col("size").isNull()
     return rows.join(groups, "digest", "left").select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(-F.col("best.id")).alias("keep_id"),
