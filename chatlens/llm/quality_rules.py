@@ -24,6 +24,8 @@ from chatlens.llm.storage import stored
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_WORDS = 5
 ITERATIONS = 20
+# Where the estimation starts: a good text passes nearly every rule, a bad one breaks half of them.
+ON_GOOD, ON_BAD = 0.95, 0.5
 
 
 def measures(docs: DataFrame) -> DataFrame:
@@ -113,19 +115,19 @@ def rule_accuracies(cast: DataFrame) -> DataFrame:
         def total(rows: Column, side: str, when) -> Column:
             return F.aggregate(rows, F.lit(0.0), lambda s, p: s + F.when(when(p["votes"]), p[side]).otherwise(0.0))
 
-        def accuracy(rows: Column, side: str, right: int) -> Column:
-            # Eight right votes in ten, counted ten times over, keep a rule that hardly votes near its start.
-            return F.array(*[(total(rows, side, lambda v: v[j] == right) + 8) / (total(rows, side, lambda v: v[j] != 0) + 10)
+        def accuracy(rows: Column, side: str, right: int, start: float) -> Column:
+            # Ten votes as good as at the start keep a rule that hardly votes near it.
+            return F.array(*[(total(rows, side, lambda v: v[j] == right) + 10 * start) / (total(rows, side, lambda v: v[j] != 0) + 10)
                              for j in range(RULES)])
 
         every = lambda v: F.lit(True)
         return _let(weighed, lambda rows: model(
             (total(rows, "good", every) + 8) / (total(rows, "good", every) + total(rows, "bad", every) + 10),
-            accuracy(rows, "good", 1), accuracy(rows, "bad", -1)))
+            accuracy(rows, "good", 1, ON_GOOD), accuracy(rows, "bad", -1, ON_BAD)))
 
-    start = F.array(*[F.lit(0.8)] * RULES)
+    start = [F.array(*[F.lit(share)] * RULES) for share in (ON_GOOD, ON_BAD)]
     return patterns.select(F.aggregate(
-        F.sequence(F.lit(1), F.lit(ITERATIONS)), model(F.lit(0.8), start, start), improve).alias("model"))
+        F.sequence(F.lit(1), F.lit(ITERATIONS)), model(F.lit(0.8), *start), improve).alias("model"))
 
 
 def judge(docs: DataFrame, least: float = 0.5) -> DataFrame:
