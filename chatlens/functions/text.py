@@ -24,9 +24,6 @@ PUNCT_PATTERN = rf"[^\p{{L}}\p{{N}}_{WS_CLASS}]"
 
 FULL_EMOTICON = rf"^(?:{EMOTICON_PATTERN})$"
 
-# Largest word list inlined into the plan; longer lists go through a join.
-INLINE_WORDS_LIMIT = 20000
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

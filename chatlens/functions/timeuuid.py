@@ -40,8 +40,8 @@ def message_order(message_id) -> Column:
 def order_to_timestamp(order) -> Column:
     """Instant of a 60-bit id time, rounded down to the microsecond."""
     steps = _col(order) - F.lit(GREGORIAN_OFFSET)
-    micros = (steps - F.pmod(steps, F.lit(10))).cast("bigint") / F.lit(10)
-    return F.timestamp_micros(micros.cast("bigint"))
+    # Whole-number division: a double cannot hold the microseconds of every instant times ten.
+    return F.timestamp_micros(F.call_function("div", steps - F.pmod(steps, F.lit(10)), F.lit(10)))
 
 
 def id_time(message_id) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.functions.timeuuid import id_time, is_timeuuid, message_order
+from chatlens.functions.timeuuid import id_time, is_timeuuid, message_order, timestamp_to_order
 
 HISTORY_COLUMNS = ["room_id", "bucket_id", "message_id", "user_id", "content", "timestamp"]
 
@@ -245,8 +245,8 @@ def message_order_table(df: DataFrame) -> DataFrame:
 def late_message_report(df: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Per event month: how long after the event time the ids were written."""
     rows = df.filter(F.col("timestamp").isNotNull() & is_timeuuid("message_id"))
-    micros = F.unix_micros(id_time("message_id")) - F.unix_micros("timestamp")
-    lag = micros / F.lit(1e6)
+    # Id times count steps of 100 nanoseconds.
+    lag = (message_order("message_id") - timestamp_to_order("timestamp")) / F.lit(1e7)
     return rows.groupBy(F.date_format("timestamp", "yyyy-MM").alias("bucket_id")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(lag > late_seconds).cast("bigint").alias("late_rows"),

@@ -1,10 +1,8 @@
 """Table-level text operators: cleaning, emoticons, segmentation, terms, lexicon sentiment.
 
-Word lists (stopwords, compound words, polarity terms) are small tables of
-fixed size.  Each is normalised with Spark, its size is checked, and below
-``INLINE_WORDS_LIMIT`` entries it is inlined into the plan as a hashed set or
-map so that cleaning and scoring stay inside one projection with no shuffle.
-Above the limit the same result is computed with joins.
+Word lists (stopwords, compound words, polarity terms) are dictionaries: they do
+not grow with the messages.  Each is normalised with Spark and becomes part of
+the plan, so cleaning and scoring stay inside one projection with no shuffle.
 """
 
 from __future__ import annotations
@@ -17,10 +15,8 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.text import (
     FULL_EMOTICON,
-    INLINE_WORDS_LIMIT,
     clean_text,
     extract_emoticons,
-    is_emoticon_token,
     split_tokens,
     syllables,
     term_tokens,
@@ -29,50 +25,15 @@ from chatlens.session import spread_for_cpu
 from chatlens.sources.tables import load_stopwords, normalize_words
 
 
-class WordListTooLarge(ValueError):
-    """A word list is larger than the bound for inlining it into a plan."""
-
-
-def collect_bounded(df: DataFrame, limit: int = INLINE_WORDS_LIMIT) -> list:
-    """Collect a small table after checking its size."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise WordListTooLarge(f"more than {limit} entries")
-    return rows
-
-
-def stopword_list(stopwords: DataFrame) -> list[str] | None:
-    """Normalised stopwords as a Python list, or None when too many to inline."""
-    try:
-        return [r.word for r in collect_bounded(load_stopwords(stopwords))]
-    except WordListTooLarge:
-        return None
-
-
-def _clean_by_join(df: DataFrame, stopwords: DataFrame, text_col: str, out: str) -> DataFrame:
-    """Cleaning for stopword lists too large to inline: explode, anti-join, re-assemble in order."""
-    from chatlens.session import checkpoint_root
-
-    rid = "_row_id"
-    checkpoint_root(df.sparkSession)
-    # Row ids must survive recomputation, so the numbered rows are checkpointed.
-    base = df.withColumn(rid, F.monotonically_increasing_id()).checkpoint(eager=True)
-    tokens = base.select(rid, F.posexplode(syllables(F.col(text_col))).alias("_pos", "word"))
-    words = load_stopwords(stopwords)
-    kept = tokens.join(words, "word", "left_anti").filter(is_emoticon_token(F.col("word")) | (F.length("word") >= 2))
-    dropped_stop = tokens.filter(is_emoticon_token(F.col("word"))).join(words, "word", "left_semi")
-    kept = kept.unionByName(dropped_stop)
-    joined = kept.groupBy(rid).agg(F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_t"))
-    cleaned = joined.select(rid, F.array_join(F.transform("_t", lambda s: s["word"]), " ").alias(out))
-    return base.join(cleaned, rid, "left").withColumn(out, F.coalesce(F.col(out), F.lit(""))).drop(rid)
+def stopword_list(stopwords: DataFrame) -> list[str]:
+    """Normalised stopwords as a Python list; a word list is a dictionary's size at most, whatever the messages' number."""
+    return [r.word for r in load_stopwords(stopwords).collect()]
 
 
 def with_cleaned(df: DataFrame, stopwords: DataFrame, text_col: str = "content", out: str = "cleaned") -> DataFrame:
     """Add the cleaned text of ``text_col``; the stopword list is loaded once for the table."""
     words = stopword_list(stopwords)
     df = spread_for_cpu(df)
-    if words is None:
-        return _clean_by_join(df, stopwords, text_col, out)
     return df.withColumn(out, clean_text(F.col(text_col), words))
 
 
@@ -158,7 +119,7 @@ def segment_column(tokens: F.Column, entries: list[str]) -> F.Column:
 
 def segment_words(df: DataFrame, compound_words: DataFrame) -> DataFrame:
     """Words of every row, syllables of known compounds joined by '_'."""
-    entries = [r.word for r in collect_bounded(compound_lexicon(compound_words))]
+    entries = [r.word for r in compound_lexicon(compound_words).collect()]
     return spread_for_cpu(df).select("room_id", "bucket_id", "message_id",
                      segment_column(syllables(F.col("content")), entries).alias("tokens"))
 
@@ -224,37 +185,11 @@ def sentiment_label(score: F.Column) -> F.Column:
     return F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
 
 
-def _score_by_join(rows: DataFrame, lexicon: DataFrame, key: list[str]) -> DataFrame:
-    """Scores for lexicons too large to inline: n-grams joined to terms, summed per row."""
-    longest = lexicon.agg(F.max("words")).first()[0] or 0
-    grams = None
-    for m in range(1, longest + 1):
-        n = F.size("_tokens")
-        g = rows.select(*key, F.explode(F.transform(
-            F.sequence(F.lit(1), F.greatest(n - F.lit(m - 1), F.lit(1))),
-            lambda i: F.when(i + F.lit(m - 1) <= n, F.array_join(F.slice("_tokens", i, m), " ")),
-        )).alias("term"))
-        grams = g if grams is None else grams.unionByName(g)
-    hits = grams.join(lexicon.select("term", "score"), "term").groupBy(*key).agg(
-        F.sum("score").alias("score"), F.count(F.lit(1)).alias("matched")
-    )
-    return rows.join(hits, key, "left").select(
-        *[c for c in rows.columns if c != "_tokens"],
-        F.coalesce("score", F.lit(0.0)).alias("score"),
-        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
-    )
-
-
 def with_sentiment(df: DataFrame, stopwords: DataFrame, terms: DataFrame,
                    key=("room_id", "bucket_id", "message_id")) -> DataFrame:
     """Add ``score``, ``matched`` and ``label`` from the cleaned words and emoticons."""
     cleaned = with_cleaned(df, stopwords, out="_cleaned").withColumn("_tokens", split_tokens(F.col("_cleaned")))
-    lex = polarity_lexicon(terms)
-    try:
-        entries = {r.term: r.score for r in collect_bounded(lex)}
-    except WordListTooLarge:
-        scored = _score_by_join(cleaned.drop("_cleaned"), lex, list(key))
-        return scored.withColumn("label", sentiment_label(F.col("score")))
+    entries = {r.term: r.score for r in polarity_lexicon(terms).collect()}
     # Hits are computed once per row; score and count both read them.
     hits = cleaned.withColumn("_hits", lexicon_hits(F.col("_tokens"), entries))
     score, matched = score_hits(F.col("_hits"), entries)

@@ -401,17 +401,12 @@ def migration_reconciliation(spark, base):
 
 
 def create_chat_tables(spark, base):
-    """Create the namespace and both tables, load the export, describe the tables."""
+    """Create the namespace and both tables if missing, and describe them with the rows they hold."""
     configure(spark)
-    location = scratch_path(spark, "chat_system")
-    create_tables(spark, "chat_system", location)
-    # Load the raw export into the new source table and report per-table rows.
-    _read(spark, base, "chat_messages").write.insertInto("chat_system.chat_messages", overwrite=True)
-    rows = spark.table("chat_system.chat_messages").agg(F.count(F.lit(1)).alias("rows"))
-    from chatlens.sources.sinks import describe_tables
-    desc = describe_tables(spark, "chat_system")
-    return desc.crossJoin(rows).withColumn(
-        "rows", F.when(F.col("table_name") == "chat_messages", F.col("rows")).otherwise(F.lit(0)))
+    described = create_tables(spark, "chat_system", scratch_path(spark, "chat_system"))
+    rows = [spark.table(f"chat_system.{t}").agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows"))
+            for t in ("chat_messages", "chat_messages_bucketed")]
+    return described.join(rows[0].unionAll(rows[1]), "table_name")
 
 
 def assign_message_ids(spark, base):

@@ -324,7 +324,7 @@ FROM g GROUP BY 1, 2
 
 LATE_MESSAGE_REPORT_SQL = f"""
 WITH r AS (SELECT {_MONTH} AS bucket_id,
-                  ((({_ORDER}) - 122192928000000000) // 10 - epoch_us("timestamp")) / 1e6 AS lag
+                  (({_ORDER}) - 122192928000000000 - epoch_us("timestamp") * 10) / 1e7 AS lag
            FROM chat_messages WHERE "timestamp" IS NOT NULL AND {_VALID})
 SELECT bucket_id, count(*)::BIGINT AS rows, count(*) FILTER (WHERE lag > 3600)::BIGINT AS late_rows,
        count(*) FILTER (WHERE lag < 0)::BIGINT AS early_rows, max(lag)::DOUBLE AS max_lag_seconds

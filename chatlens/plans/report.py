@@ -69,4 +69,4 @@ def profile_report(target: DataFrame, source: DataFrame, room_id: str = "room_99
 
 def write_profile_report(report: DataFrame, path: str) -> None:
     """One folder per chart (``chart=<name>``) of the report."""
-    report.coalesce(1).write.mode("overwrite").partitionBy("chart").parquet(path)
+    report.write.mode("overwrite").partitionBy("chart").parquet(path)

@@ -5,10 +5,10 @@ in its own ``batch_id`` partition: a batch replayed after a restart from the
 checkpoint replaces its own partition, so nothing is lost or counted twice.
 
 * ``FirstDeliverySink`` emits each key once.  Inside a batch the smallest
-  ``stream_offset`` wins; keys emitted by earlier batches within the
-  redelivery horizon are dropped by an anti-join against the emitted keys.
-  The state consulted is bounded by the horizon and the result does not
-  depend on how the feed is cut into batches.
+  ``stream_offset`` wins; keys emitted by earlier batches are dropped by an
+  anti-join.  Emitted keys lie in folders by the day inside the message id,
+  so a batch reads only the days that its own keys name, however late a copy
+  comes, and the result does not depend on how the feed is cut into batches.
 * ``WindowedSink`` adds per-batch partial window results of the first
   deliveries; the result sums them.
 """
@@ -20,14 +20,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chatlens.functions.timeuuid import id_time
 from chatlens.sources.schemas import MESSAGE_STREAM
 from chatlens.sources.sinks import path_exists
 
 KEY = ["room_id", "message_id"]
-# How far back emitted keys are consulted: late copies trail their first delivery by up to days.
-REDELIVERY_HORIZON_SECONDS = 7 * 24 * 3600
-# Largest number of one batch's keys sent to every task for the look-up of emitted keys.
-BROADCAST_KEYS_LIMIT = 2_000_000
+EMITTED_KEYS = "room_id string, message_id string, arrived_at timestamp, batch_id bigint, key_day string"
+
+
+def key_day():
+    """The folder of a key: the day inside its message id, or one of 64 groups for ids that carry no time."""
+    return F.coalesce(F.date_format(id_time("message_id"), "yyyy-MM-dd"),
+                      F.concat(F.lit("other-"), F.pmod(F.hash("message_id"), F.lit(64)).cast("string")))
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,31 +71,24 @@ def run_available(stream: DataFrame, checkpoint: str, *, mode: str = "append", s
     return query
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, by_day: bool = False,
-                 day_of: str = "arrived_at", day_name: str = "arrival_day") -> None:
-    """Write one batch's rows under its ``batch_id`` (and a day column); a replay replaces them."""
-    parts = ["batch_id"]
-    rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if by_day:
-        rows = rows.withColumn(day_name, F.to_date(day_of))
-        parts = [day_name, "batch_id"]
+def _write_batch(df: DataFrame, path: str, batch_id: int, part: str, value) -> None:
+    """Write one batch's rows under ``part`` (a column of this value) and its ``batch_id``; a replay replaces them."""
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(part, value)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+     .partitionBy(part, "batch_id").parquet(path))
 
 
 class FirstDeliveries:
     """Exact first delivery of each (room_id, message_id), batch after batch.
 
-    Inside a batch the smallest ``stream_offset`` wins.  Keys emitted by
-    earlier batches are read back from ``keys_path`` (only those that
-    arrived within ``horizon_seconds`` before the batch, which bounds the
-    state consulted) and dropped.  Earlier attempts of the same batch are
-    ignored, so a replayed batch selects the same rows again.
+    Inside a batch the smallest ``stream_offset`` wins.  Keys that earlier
+    batches have emitted are read back from ``keys_path`` and dropped.  Earlier
+    attempts of the same batch are ignored, so a replayed batch selects the
+    same rows again.
     """
 
-    def __init__(self, keys_path: str, horizon_seconds: int = REDELIVERY_HORIZON_SECONDS):
+    def __init__(self, keys_path: str):
         self.keys_path = keys_path
-        self.horizon_seconds = horizon_seconds
 
     def select(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """First deliveries in ``batch`` of keys not emitted by earlier batches."""
@@ -100,20 +97,13 @@ class FirstDeliveries:
         first = batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
         if not path_exists(spark, self.keys_path):
             return first
-        low = batch.agg(F.min("arrived_at")).first()[0]
-        seen = spark.read.parquet(self.keys_path).filter(F.col("batch_id") < batch_id)
-        if low is not None:
-            since = F.lit(low) - F.make_dt_interval(secs=F.lit(self.horizon_seconds))
-            # Arrival-day folders outside the look-back are pruned at the scan.
-            seen = seen.filter((F.col("arrival_day") >= F.to_date(since)) & (F.col("arrived_at") >= since))
-        keys = first.select(*KEY)
-        if keys.limit(BROADCAST_KEYS_LIMIT + 1).count() <= BROADCAST_KEYS_LIMIT:
-            # The batch's keys are few: find the emitted ones without shuffling the emitted table.
-            seen = seen.select(*KEY).join(F.broadcast(keys), KEY, "left_semi")
+        days = [r[0] for r in batch.select(key_day()).distinct().collect()]
+        seen = spark.read.schema(EMITTED_KEYS).parquet(self.keys_path).filter(
+            F.col("key_day").isin(days) & (F.col("batch_id") < batch_id))
         return first.join(seen.select(*KEY), KEY, "left_anti")
 
     def record(self, first: DataFrame, batch_id: int) -> None:
-        _write_batch(first.select(*KEY, "arrived_at"), self.keys_path, batch_id, by_day=True)
+        _write_batch(first.select(*KEY, "arrived_at"), self.keys_path, batch_id, "key_day", key_day())
 
 
 class FirstDeliverySink:
@@ -122,9 +112,9 @@ class FirstDeliverySink:
     The output table doubles as the record of emitted keys.
     """
 
-    def __init__(self, path: str, horizon_seconds: int = REDELIVERY_HORIZON_SECONDS, transform=None):
+    def __init__(self, path: str, transform=None):
         self.path = path
-        self.deliveries = FirstDeliveries(path, horizon_seconds)
+        self.deliveries = FirstDeliveries(path)
         self.transform = transform
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -133,12 +123,12 @@ class FirstDeliverySink:
             first = self.deliveries.select(batch, batch_id)
             if self.transform is not None:
                 first = self.transform(first)
-            _write_batch(first, self.path, batch_id, by_day=True)
+            _write_batch(first, self.path, batch_id, "key_day", key_day())
         finally:
             batch.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("batch_id", "arrival_day")
+        return spark.read.parquet(self.path).drop("batch_id", "key_day")
 
 
 class WindowedSink:
@@ -157,10 +147,10 @@ class WindowedSink:
     """
 
     def __init__(self, path: str, keys_path: str, counted, aggregate,
-                 horizon_seconds: int = REDELIVERY_HORIZON_SECONDS, final_path: str | None = None,
-                 lateness_seconds: int = 0, finish=None, window_seconds: int = 3600):
+                 final_path: str | None = None, lateness_seconds: int = 0, finish=None, window_seconds: int = 3600):
         self.path = path
-        self.deliveries = FirstDeliveries(keys_path, horizon_seconds)
+        self.schema = None
+        self.deliveries = FirstDeliveries(keys_path)
         self.counted = counted
         self.aggregate = aggregate
         self.final_path = final_path
@@ -174,8 +164,10 @@ class WindowedSink:
         try:
             previous = self._progress(spark, batch_id)
             first = self.deliveries.select(batch, batch_id).persist()
-            _write_batch(self.aggregate(self.counted(first)), self.path, batch_id, by_day=True,
-                         day_of="window_start", day_name="window_day")
+            partials = self.aggregate(self.counted(first))
+            # Declared for reading back, as a batch of late rows alone leaves no file to take a schema from.
+            self.schema = partials.schema.add("window_day", "date").add("batch_id", "long")
+            _write_batch(partials, self.path, batch_id, "window_day", F.to_date("window_start"))
             self.deliveries.record(first, batch_id)
             first.unpersist()
             if self.final_path:
@@ -187,7 +179,7 @@ class WindowedSink:
         """Latest arrival recorded by the batches before ``batch_id``."""
         if not path_exists(spark, self.deliveries.keys_path):
             return None
-        keys = spark.read.parquet(self.deliveries.keys_path).filter(F.col("batch_id") < batch_id)
+        keys = spark.read.schema(EMITTED_KEYS).parquet(self.deliveries.keys_path).filter(F.col("batch_id") < batch_id)
         return keys.agg(F.max("arrived_at")).first()[0]
 
     def _emit_closed(self, spark: SparkSession, batch_id: int, previous) -> None:
@@ -199,7 +191,7 @@ class WindowedSink:
         closed = end < F.lit(current)
         if previous is not None:
             closed = closed & (end >= F.lit(previous))
-        partials = spark.read.parquet(self.path).filter(F.col("batch_id") <= batch_id)
+        partials = spark.read.schema(self.schema).parquet(self.path).filter(F.col("batch_id") <= batch_id)
         # Only windows ending between the previous and the current progress can close now;
         # their day folders are the only ones read.
         reach_days = F.make_dt_interval(secs=F.lit(self.window_seconds + self.lateness_seconds + 86400))
@@ -212,7 +204,8 @@ class WindowedSink:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.final_path))
 
     def partials(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("batch_id", "window_day")
+        reader = spark.read.schema(self.schema) if self.schema else spark.read
+        return reader.parquet(self.path).drop("batch_id", "window_day")
 
     def final(self, spark: SparkSession) -> DataFrame:
         """Windows emitted once, after they could no longer change."""

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from chatlens.functions.text import clean_text
 from chatlens.functions.timeuuid import is_timeuuid
 from chatlens.operators.keys import TARGET_KEY, latest_per_key, upsert_by_key
-from chatlens.operators.text import WordListTooLarge, stopword_list
+from chatlens.operators.text import stopword_list
 from chatlens.plans.migrate import MAX_TOUCHED_BUCKETS
 from chatlens.session import scratch_path
 from chatlens.sources.schemas import BUCKETED_COLUMNS, BUCKETED_MESSAGES
 from chatlens.sources.sinks import path_exists, read_bucketed, write_bucketed
-from chatlens.streaming.feed import REDELIVERY_HORIZON_SECONDS, FirstDeliverySink, WindowedSink, run_available
+from chatlens.streaming.feed import FirstDeliverySink, WindowedSink, run_available
 
 DEFAULT_LATENESS_SECONDS = 2 * 3600
 
@@ -52,6 +52,10 @@ def window_partials(rows: DataFrame) -> DataFrame:
     return rows.groupBy("room_id", "window_start").agg(F.count(F.lit(1)).alias("messages"))
 
 
+# Declared, as a short feed closes no window and leaves no file to take a schema from.
+WINDOW_COUNTS = "room_id string, window_start timestamp, window_end timestamp, messages bigint"
+
+
 def window_totals(partials: DataFrame) -> DataFrame:
     return partials.groupBy("room_id", "window_start").agg(F.sum("messages").alias("messages")).select(
         "room_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
@@ -60,13 +64,11 @@ def window_totals(partials: DataFrame) -> DataFrame:
 
 def sentiment_partials(stopwords: DataFrame, terms: DataFrame):
     """Per-batch sentiment partials; the word lists are collected once, when this is called."""
-    from chatlens.operators.text import collect_bounded, lexicon_hits, polarity_lexicon, score_hits, sentiment_label
+    from chatlens.operators.text import lexicon_hits, polarity_lexicon, score_hits, sentiment_label
     from chatlens.functions.text import clean_tokens
 
     words = stopword_list(stopwords)
-    if words is None:
-        raise WordListTooLarge("stopword list too large to inline into a streaming plan")
-    lexicon = {r.term: r.score for r in collect_bounded(polarity_lexicon(terms))}
+    lexicon = {r.term: r.score for r in polarity_lexicon(terms).collect()}
 
     def aggregate(rows: DataFrame) -> DataFrame:
         # Tokens are computed once per row; the scorer refers to them at every n-gram position.
@@ -107,8 +109,8 @@ def hot_rooms(window_counts: DataFrame) -> DataFrame:
 # Runners: each consumes what the feed holds now and returns the final result.
 
 def run_dedup(spark: SparkSession, feed: DataFrame, out_path: str, checkpoint: str,
-              horizon_seconds: int = REDELIVERY_HORIZON_SECONDS, transform=None) -> DataFrame:
-    sink = FirstDeliverySink(out_path, horizon_seconds, transform)
+              transform=None) -> DataFrame:
+    sink = FirstDeliverySink(out_path, transform)
     run_available(feed, checkpoint, sink=sink)
     return sink.result(spark)
 
@@ -146,7 +148,7 @@ def closed_windows(spark: SparkSession, out_path: str) -> DataFrame:
 
     ``out_path`` is the output folder of ``run_window_counts``.
     """
-    return spark.read.parquet(out_path.rstrip("/") + "-final").drop("batch_id")
+    return spark.read.schema(WINDOW_COUNTS).parquet(out_path.rstrip("/") + "-final")
 
 
 def run_sentiment_windows(spark: SparkSession, feed: DataFrame, stopwords: DataFrame, terms: DataFrame,
@@ -162,8 +164,6 @@ def run_clean(spark: SparkSession, feed: DataFrame, stopwords: DataFrame, out_pa
               checkpoint: str) -> DataFrame:
     """Cleaned text of each message once; the stopword list is loaded once, not per batch."""
     words = stopword_list(stopwords)
-    if words is None:
-        raise WordListTooLarge("stopword list too large to inline into a streaming plan")
 
     def transform(first: DataFrame) -> DataFrame:
         return first.select("stream_offset", "room_id", "message_id",

@@ -125,3 +125,13 @@ def test_random_ids_decode_like_python_uuid(spark):
         except ValueError:
             want = None
         assert got[text] == want, text
+
+
+def test_id_time_is_exact_after_2027(spark):
+    """Every microsecond of an instant late in the range comes back unchanged."""
+    from chatlens.functions.timeuuid import order_to_timestamp
+
+    start = 1_803_900_000_000_001  # 2027-03-01, in microseconds since 1970
+    df = spark.range(1000).withColumn("us", F.col("id") + start)
+    back = F.unix_micros(order_to_timestamp(F.col("us") * 10 + 122_192_928_000_000_000 + 9))
+    assert df.filter(back != F.col("us")).count() == 0

@@ -116,3 +116,12 @@ def test_window_run_writes_late_rows_side_table(spark, sf001, scratch):
     lag = (F.unix_micros("arrived_at") - F.unix_micros("timestamp")) / F.lit(1e6)
     want = raw.filter(F.col("timestamp").isNull() | (lag > 7200)).count()
     assert side.count() == want and want > 0
+
+
+def test_copy_delivered_weeks_later_is_dropped(spark, scratch):
+    """A made-up message delivered again after 20 days, in a later batch, counts once."""
+    row = "'r' room_id, '5d2f3c00-56ae-11f0-8000-0123456789ab' message_id"
+    sink = FirstDeliverySink(f"{scratch}/out")
+    for batch, day in enumerate(("2026-12-01", "2026-12-21")):
+        sink(spark.sql(f"select {batch} stream_offset, {row}, timestamp'{day}' arrived_at"), batch)
+    assert sink.result(spark).count() == 1

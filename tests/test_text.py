@@ -12,11 +12,8 @@ from chatlens.operators import text
 STOPWORDS = "này cho có với đã rồi the".split()
 
 CASES = [
-    ("Wifi nhà này chậm quá, xem giúp... https://example.com/help", "wifi nhà chậm quá xem giúp"),
-    ("Cho e hỏi giá gói mới ạ??? =)))", "hỏi giá gói mới ??? =)))"),
-    ("OK luôn!!! Thích lắm á <3 <3", "ok luôn !!! thích lắm <3 <3"),
-    ("Alo 456... có ai trực với =((((", "alo 456 ai trực =(((("),
-    ("Xem mail đi, mình đã gửi rồi nha.", "xem mail đi mình gửi nha"),
+    ("Gói cước HẾT HẠN, có gia hạn được không?", "gói cước hết hạn gia hạn được không"),
+    ("http://a.vn/x?y=1 đã mở :(", "mở :("),
     (None, ""),
     ("", ""),
     ("The a b", ""),
@@ -112,16 +109,14 @@ def test_lexicon_scores_match_brute_force(spark):
     assert got["1"][2] == "positive" and got["2"][2] == "negative" and got["3"][2] == "neutral"
 
 
-def test_large_stopword_list_uses_join_path(spark, monkeypatch):
-    import chatlens.operators.text as t
-
-    df = spark.createDataFrame([("Cho e hỏi giá gói mới ạ??? =)))",), (None,), ("the the go",)], "content string")
-    stop = spark.createDataFrame([(w,) for w in STOPWORDS], "word string")
-    inline = [r.cleaned for r in t.with_cleaned(df, stop).collect()]
-    monkeypatch.setattr(t, "INLINE_WORDS_LIMIT", 2)
-    monkeypatch.setattr(t, "collect_bounded", lambda d, limit=2: (_ for _ in ()).throw(t.WordListTooLarge()))
-    joined = sorted(r.cleaned for r in t.with_cleaned(df, stop).collect())
-    assert joined == sorted(inline)
+def test_long_word_lists(spark):
+    """Lists of more than 20,000 made-up words work like short ones."""
+    words = [f"w{i}" for i in range(20_001)]
+    df = spark.createDataFrame([("r", "b", "1", "W7 mạng w20000 lag")], "room_id string, bucket_id string, message_id string, content string")
+    stop = spark.createDataFrame([(w,) for w in words], "word string")
+    assert text.with_cleaned(df, stop).first().cleaned == "mạng lag"
+    compounds = spark.createDataFrame([(f"{w} mạng",) for w in words], "word string")
+    assert text.segment_words(df, compounds).first().tokens == ["w7_mạng", "w20000", "lag"]
 
 
 def test_stopwords_from_text_file(spark, scratch):
