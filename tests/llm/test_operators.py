@@ -45,6 +45,7 @@ def test_measures_equal_brute_force(spark, odd_docs):
 def test_rules_find_the_bad_texts(spark, no_docs):
     good = [(i, " ".join(f"plain{(i * 7 + k) % 97}" for k in range(60))) for i in range(40)]
     bad = [(100 + i, " ".join(f"JUNK{k}###!!" for k in range(60))) for i in range(10)]
+    bad += [(110 + i, " | ".join(f"menu{(i * 5 + k) % 89}" for k in range(60))) for i in range(5)]  # one fault alone
     got = {r.doc_id: r.kept for r in quality_rules.judge(spark.createDataFrame(good + bad, "doc_id bigint, text string")).collect()}
     assert all(kept == (i < 100) for i, kept in got.items())
     assert quality_rules.judge(no_docs).count() == 0
