@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from chatlens.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-# A word with a symbol in it, tried at word starts alone so that long words cost no second look; and the end of a word
-# that closes with a letter or digit, sentence marks and quotes aside.
-MARKED_WORD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D#*$%&|<>]*+[#*$%&|<>]"
-PLAIN_END = r"[\p{L}\p{M}\p{N}][.,;:!?…'\"”’»)\]。，！？；：]*+(?![^\x20\x09-\x0D])"
+# From a word's first symbol to its end: one match for each word with a symbol in it.
+MARKED_WORD = r"[#*$%&|<>][^\x20\x09-\x0D]*+"
+# A word's end in a sign that closes no sentence, bracket or quote.
+RAGGED_END = r"[-#$%&*+/<=>@\\^_`{|}~(\[][.,;:!?'\")\]]*+(?![^\x20\x09-\x0D])"
 WINDOW_WORDS = 5
 ITERATIONS = 20
 # Where the estimation starts: a good text passes nearly every rule, a bad one breaks half of them.
@@ -52,7 +52,7 @@ def measures(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("words").cast("bigint").alias("n_words"), count(r"[\x20\x09-\x0D]+").alias("word_chars"),
         count(r"[^#*$%&|<>]+").alias("n_symbols"), count(r"[^\p{Lu}]+").alias("n_capitals"), count("[^!?]+").alias("n_marks"),
         F.regexp_count("text", F.lit(MARKED_WORD)).cast("bigint").alias("n_marked_words"),
-        F.regexp_count("text", F.lit(PLAIN_END)).cast("bigint").alias("n_plain_ends"),
+        F.regexp_count("text", F.lit(RAGGED_END)).cast("bigint").alias("n_ragged_ends"),
         lines.alias("lines"), runs.alias("runs"))
     # Most texts repeat no run at all and need no sorting.
     repeats = F.when(F.size(F.array_distinct("runs")) < F.size("runs"), F.sort_array(
@@ -68,7 +68,7 @@ def measures(docs: DataFrame) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"), "n_capitals", "n_marks",
-        "n_marked_words", "n_plain_ends")
+        "n_marked_words", "n_ragged_ends")
 
 
 def vote(value: Column, good: tuple[float, float], bad: tuple[float, float]) -> Column:
@@ -80,7 +80,7 @@ def votes() -> Column:
     """The rules' votes on a row of measures, always in this order.
 
     Three rules see stray symbols from different sides: how many there are, how
-    many words they touch, and how many words still end as words do.  A fault
+    many words they touch, and how many words they end.  A fault
     that only one rule could see would pass for that rule's mistake.
     """
     per_word = lambda name: F.col(name) / F.greatest("n_words", F.lit(1))
@@ -93,7 +93,7 @@ def votes() -> Column:
         vote(per_word("n_marks"), (0, 0.05), (0, 0.3)),
         vote(F.col("n_words"), (40, 1e12), (15, 1e12)),
         vote(per_word("n_marked_words"), (0, 0.05), (0, 0.15)),
-        vote(per_word("n_plain_ends"), (0.9, 1), (0.8, 1)))
+        vote(per_word("n_ragged_ends"), (0, 0.1), (0, 0.2)))
 
 
 RULES = 9
