@@ -4,8 +4,7 @@ The chain is: lowercase (NULL or empty gives ''), delete URLs, set emoticons
 apart as tokens of their own, delete other punctuation, split on whitespace,
 drop stopwords and one-character tokens (emoticons always stay), join with
 single spaces.  Everything runs inside the JVM as built-in and higher-order
-functions; the stopword set is inlined as a hashed ``IN`` list when it is
-small enough, and otherwise applied through a join (see ``operators.text``).
+functions; the stopword set is inlined as a hashed ``IN`` list.
 """
 
 from __future__ import annotations
@@ -63,11 +62,6 @@ def collapse_whitespace(c) -> Column:
 EMOTICON_CHARS = "=():<?!"
 
 
-def is_emoticon(token: Column) -> Column:
-    """True for a token that is exactly one emoticon."""
-    return token.rlike(FULL_EMOTICON)
-
-
 def is_emoticon_token(token: Column) -> Column:
     """True for an emoticon among tokens produced by ``syllables``.
 

@@ -73,7 +73,11 @@ def row_end(written_at="written_at", ttl_seconds: int = DEFAULT_TTL_SECONDS) ->
 
 
 def is_live(as_of, ttl_seconds: int = DEFAULT_TTL_SECONDS, written_at="written_at") -> Column:
-    """True while ``written_at + ttl`` is after ``as_of``; TTL 0 means no expiry."""
+    """True while ``written_at + ttl`` is after ``as_of``; TTL 0 means no expiry.
+
+    The stored column is compared with a literal, so the scan can skip expired row groups.
+    """
     if not ttl_seconds:
         return F.lit(True)
-    return F.coalesce(row_end(written_at, ttl_seconds) > ts_literal(as_of), F.lit(False))
+    oldest = as_utc(as_of) - dt.timedelta(seconds=ttl_seconds)
+    return _col(written_at).isNotNull() & (_col(written_at) > ts_literal(oldest))

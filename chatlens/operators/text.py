@@ -176,11 +176,6 @@ def score_hits(hits: F.Column, lexicon: dict[str, float]) -> tuple[F.Column, F.C
     return score, F.size(hits).cast("bigint")
 
 
-def score_column(tokens: F.Column, lexicon: dict[str, float]) -> tuple[F.Column, F.Column]:
-    """Score and number of term occurrences of a token array (for callers without a projection)."""
-    return score_hits(lexicon_hits(tokens, lexicon), lexicon)
-
-
 def sentiment_label(score: F.Column) -> F.Column:
     return F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
 

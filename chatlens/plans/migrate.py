@@ -20,10 +20,8 @@ from chatlens.functions.timefn import DEFAULT_AS_OF
 from chatlens.functions.timeuuid import is_timeuuid
 from chatlens.operators.keys import (
     incoming_rows,
-    insert_if_absent,
     invalid_reason,
     migrated_rows,
-    upsert_by_key,
     validate_chat_export,
 )
 from chatlens.session import observed_count, scratch_path
@@ -151,17 +149,3 @@ def migrate_to_store(spark: SparkSession, source: DataFrame, fmt: str, options:
     tuned_write(incoming, fmt, options, mode)
     rows_read = observed_count(read_obs, "rows", source) if quarantine_path else source.count()
     return MigrationReport(rows_read, observed_count(in_obs, "rows", incoming), quarantined, -1)
-
-
-def migrate_insert_if_absent(spark: SparkSession, source: DataFrame, target_path: str, **kwargs):
-    """Migration that only adds keys the target lacks."""
-    return migrate(spark, source, target_path, on_conflict="insert_if_absent", **kwargs)
-
-
-def migrated_state(stored: DataFrame, source: DataFrame, as_of=DEFAULT_AS_OF,
-                   on_conflict: str = "upsert") -> DataFrame:
-    """The target after a migration, as a lazy DataFrame (no write)."""
-    incoming = incoming_rows(source, as_of)
-    if on_conflict == "upsert":
-        return upsert_by_key(stored, incoming)
-    return insert_if_absent(stored, incoming)

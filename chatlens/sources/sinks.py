@@ -122,10 +122,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COLD_ARCHIVE).parquet(path).select(*ARCHIVE_COLUMNS)
 
 
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def create_tables(spark: SparkSession, database: str, location: str,
                   ttl_seconds: int = 30 * 24 * 3600) -> DataFrame:
     """Create the namespace, the source table and the bucketed target if missing.

@@ -68,3 +68,12 @@ def test_empty_inputs(spark):
     ratio = profile.edited_ratio(raw).first()
     assert ratio.total == 0 and ratio.edited_share is None
     assert profile.bucketing_effect(empty).filter(F.col("max_share").isNotNull()).count() == 0
+
+
+def test_lifetime_filter_reaches_the_scan(spark, scratch):
+    from chatlens.operators.lifecycle import expire_ttl
+
+    path = f"{scratch}/lifetimes"
+    spark.sql("select timestamp'2026-12-01 00:00:00' written_at union all select null").write.parquet(path)
+    plan = expire_ttl(spark.read.parquet(path), "2026-12-02T00:00:00+00:00")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(written_at," in plan.split("PushedFilters:")[1]
