@@ -32,8 +32,6 @@ from chatlens.sources.sinks import (
 
 log = logging.getLogger(__name__)
 
-MAX_TOUCHED_MONTHS = 5000
-
 
 @dataclass
 class ArchiveReport:
@@ -97,17 +95,15 @@ def archive_cold(spark: SparkSession, live_table: DataFrame, archive_path: str,
 
     staged = stage_path(spark, archive_path, "merge", as_of)
     if not is_complete(spark, staged):
-        months = [(r.year, r.month) for r in
-                  cold.select("year", "month").distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()]
+        months = [(r.year, r.month) for r in cold.select("year", "month").distinct().collect()]
         if path_exists(spark, archive_path):
             existing = read_archive(spark, archive_path)
         else:
             existing = spark.createDataFrame([], COLD_ARCHIVE)
-        if len(months) <= MAX_TOUCHED_MONTHS:
-            touched = F.lit(False)
-            for y, m in months:
-                touched = touched | ((F.col("year") == y) & (F.col("month") == m))
-            existing = existing.filter(touched)
+        touched = F.lit(False)
+        for y in {y for y, _ in months}:
+            touched = touched | ((F.col("year") == y) & F.col("month").isin([m for of, m in months if of == y]))
+        existing = existing.filter(touched)
         write_archive(merge_archive(existing, cold), staged, overwrite="static")
         rows = observed_count(obs, "rows", new_cold_rows(live_table, as_of, months_old, ttl_seconds))
     else:

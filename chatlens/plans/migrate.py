@@ -36,9 +36,6 @@ from chatlens.sources.sinks import (
 
 log = logging.getLogger(__name__)
 
-# Upper bound on month buckets touched by one run before the whole table is merged instead.
-MAX_TOUCHED_BUCKETS = 5000
-
 
 class InvalidRowsError(RuntimeError):
     """The export holds rows the keyed target cannot accept and the job was told to stop."""
@@ -52,18 +49,15 @@ class MigrationReport:
     buckets: int
 
 
-def touched_buckets(source: DataFrame) -> list[str] | None:
-    """Distinct month buckets of the valid source rows, or None when there are too many to list.
+def touched_buckets(source: DataFrame) -> list[str]:
+    """Distinct month buckets of the valid source rows; the calendar bounds their number.
 
     Only the id and time columns are read, and the distinct months combine on
     the map side, so this costs a narrow scan, not a second deduplication.
     """
     valid = source.filter(is_timeuuid("message_id") & F.col("timestamp").isNotNull())
     months = valid.select(F.date_format("timestamp", "yyyy-MM").alias("bucket_id")).distinct()
-    rows = months.limit(MAX_TOUCHED_BUCKETS + 1).collect()
-    if len(rows) > MAX_TOUCHED_BUCKETS:
-        return None
-    return sorted(r.bucket_id for r in rows)
+    return [r[0] for r in months.collect()]
 
 
 def migrate(spark: SparkSession, source: DataFrame, target_path: str, *, as_of=DEFAULT_AS_OF,
@@ -104,8 +98,7 @@ def migrate(spark: SparkSession, source: DataFrame, target_path: str, *, as_of=D
         stored = read_bucketed(spark, target_path)
     else:
         stored = spark.createDataFrame([], BUCKETED_MESSAGES)
-    if buckets is not None:
-        stored = stored.filter(F.col("bucket_id").isin(buckets))
+    stored = stored.filter(F.col("bucket_id").isin(buckets))
 
     merged = migrated_rows(stored, source, as_of, on_conflict)
     staged_path = scratch_path(spark, "migrate-stage")
@@ -120,9 +113,8 @@ def migrate(spark: SparkSession, source: DataFrame, target_path: str, *, as_of=D
         write_bucketed(merged, staged_path, mode=mode, extra=("_new",))
         rows_written = spark.read.parquet(staged_path).filter(F.col("_new") == 1).count()
         staged = read_bucketed(spark, staged_path)
-        write_bucketed(staged, target_path, mode="default",
-                       overwrite="dynamic" if buckets is not None else "static")
-    report = MigrationReport(rows_read, rows_written, quarantined, len(buckets or []))
+        write_bucketed(staged, target_path, mode="default", overwrite="dynamic")
+    report = MigrationReport(rows_read, rows_written, quarantined, len(buckets))
     log.info("migration: %s", report)
     return report
 
