@@ -4,11 +4,14 @@ The chain is: lowercase (NULL or empty gives ''), delete URLs, set emoticons
 apart as tokens of their own, delete other punctuation, split on whitespace,
 drop stopwords and one-character tokens (emoticons always stay), join with
 single spaces.  Everything runs inside the JVM as built-in and higher-order
-functions; the stopword set is inlined as a hashed ``IN`` list.
+functions; the stopword list is one literal of the plan, cut into hash buckets.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,6 +91,20 @@ def syllables(c) -> Column:
     return F.filter(F.split(kept, f"[{WS_CLASS}]+"), lambda t: t != "")
 
 
+def is_listed(token: Column, words: list[str]) -> Column:
+    """True if ``token`` is one of ``words``; NULL for a NULL token.
+
+    The list is a single literal with about one word per CRC-32 bucket, so
+    planning and look-ups take the same time for long lists as for short ones.
+    """
+    buckets: list[list[str]] = [[] for _ in range(max(1, len(words)))]
+    for word in words:
+        buckets[zlib.crc32(word.encode()) % len(buckets)].append(word)
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<array<string>>")
+    bucket = F.pmod(F.crc32(token), F.lit(len(buckets))).cast("int")
+    return F.array_contains(F.get(table, bucket), token)
+
+
 def remove_stopwords(tokens: Column, stopwords: list[str] | None, min_len: int = 2) -> Column:
     """Drop stopwords and tokens shorter than ``min_len``; emoticons, order and repeats stay."""
     words = sorted(set(stopwords or []))
@@ -95,7 +112,7 @@ def remove_stopwords(tokens: Column, stopwords: list[str] | None, min_len: int =
     def keep(t: Column) -> Column:
         cond = F.length(t) >= min_len
         if words:
-            cond = cond & ~t.isin(words)
+            cond = cond & ~is_listed(t, words)
         return is_emoticon_token(t) | cond
 
     return F.filter(tokens, keep)

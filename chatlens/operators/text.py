@@ -7,6 +7,7 @@ the plan, so cleaning and scoring stay inside one projection with no shuffle.
 
 from __future__ import annotations
 
+import json
 import re
 
 import pandas as pd
@@ -17,6 +18,7 @@ from chatlens.functions.text import (
     FULL_EMOTICON,
     clean_text,
     extract_emoticons,
+    is_listed,
     split_tokens,
     syllables,
     term_tokens,
@@ -163,7 +165,7 @@ def lexicon_hits(tokens: F.Column, lexicon: dict[str, float]) -> F.Column:
             F.sequence(F.lit(1), F.greatest(n - F.lit(m - 1), F.lit(1))),
             lambda i: F.when(i + F.lit(m - 1) <= n, F.array_join(F.slice(tokens, i, m), " ")),
         )
-        parts.append(F.filter(grams, lambda g: g.isin(terms)))
+        parts.append(F.filter(grams, lambda g: is_listed(g, terms)))
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
@@ -171,7 +173,7 @@ def score_hits(hits: F.Column, lexicon: dict[str, float]) -> tuple[F.Column, F.C
     """Sum of the scores of the hits, and their number."""
     if not lexicon:
         return F.lit(0.0), F.lit(0).cast("bigint")
-    lookup = F.create_map(*[x for t, v in lexicon.items() for x in (F.lit(t), F.lit(float(v)))])
+    lookup = F.from_json(F.lit(json.dumps(lexicon)), "map<string,double>")
     score = F.aggregate(hits, F.lit(0.0), lambda acc, g: acc + F.element_at(lookup, g))
     return score, F.size(hits).cast("bigint")
 

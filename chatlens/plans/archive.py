@@ -1,28 +1,25 @@
 """Lifecycle jobs: archive cold rows, expire old rows, and the scheduled run of both.
 
 Archive first, expire second: a row that is live and cold at ``as_of`` is in
-the archive before it can leave the target.  Each step stages its complete
-result under a folder named for the table and ``as_of`` before it replaces
-anything, and a rerun with the same ``as_of`` resumes from a complete stage,
-so a stop at any point loses and duplicates no row.
+the archive before it can leave the target.  Each step writes its complete
+result beside the table before it replaces anything, and any later run first
+completes a replacement that was stopped, so no row is lost or doubled.
 """
 
 from __future__ import annotations
 
 import logging
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.functions.timefn import DEFAULT_AS_OF, DEFAULT_TTL_SECONDS, archive_cutoff, as_utc
+from chatlens.functions.timefn import DEFAULT_AS_OF, DEFAULT_TTL_SECONDS, archive_cutoff
 from chatlens.operators.lifecycle import expire_ttl, merge_archive, new_cold_rows
 from chatlens.session import observed_count
+from chatlens.sources.replacement import archive_table, bucketed_table
 from chatlens.sources.schemas import COLD_ARCHIVE
 from chatlens.sources.sinks import (
-    is_complete,
-    touch,
     path_exists,
     read_archive,
     read_bucketed,
@@ -46,30 +43,6 @@ class ExpiryReport:
     rows_expired: int
 
 
-APPLIED_MARKER = "_APPLIED"
-
-
-def stage_path(spark: SparkSession, table_path: str, step: str, as_of) -> str:
-    """Folder beside a table holding one step's result for one ``as_of``.
-
-    A stage that was completed but not yet applied is returned again, so a
-    restart resumes from it.  Once applied it is marked, and a later run with
-    the same ``as_of`` gets a new folder and recomputes from the current
-    tables, so rows written in between are never lost.
-    """
-    stamp = as_utc(as_of).strftime("%Y%m%dT%H%M%S")
-    attempt = 0
-    while True:
-        path = f"{table_path.rstrip('/')}.{step}-{stamp}-{attempt}"
-        if not path_exists(spark, os.path.join(path, APPLIED_MARKER)):
-            return path
-        attempt += 1
-
-
-def mark_applied(spark: SparkSession, path: str) -> None:
-    touch(spark, os.path.join(path, APPLIED_MARKER))
-
-
 def archive_cold(spark: SparkSession, live_table: DataFrame, archive_path: str, *, as_of=DEFAULT_AS_OF,
                  months_old: int = 6, ttl_seconds: int = DEFAULT_TTL_SECONDS,
                  mode: str = "overwrite") -> ArchiveReport:
@@ -93,26 +66,19 @@ def archive_cold(spark: SparkSession, live_table: DataFrame, archive_path: str,
     if mode != "merge":
         raise ValueError(f"unknown archive mode {mode!r}")
 
-    staged = stage_path(spark, archive_path, "merge", as_of)
-    if not is_complete(spark, staged):
-        months = [(r.year, r.month) for r in cold.select("year", "month").distinct().collect()]
-        if path_exists(spark, archive_path):
-            existing = read_archive(spark, archive_path)
-        else:
-            existing = spark.createDataFrame([], COLD_ARCHIVE)
-        touched = F.lit(False)
-        for y in {y for y, _ in months}:
-            touched = touched | ((F.col("year") == y) & F.col("month").isin([m for of, m in months if of == y]))
-        existing = existing.filter(touched)
-        write_archive(merge_archive(existing, cold), staged, overwrite="static")
-        rows = observed_count(obs, "rows", new_cold_rows(live_table, as_of, months_old, ttl_seconds))
+    archive = archive_table(spark, archive_path)
+    months = [(r.year, r.month) for r in cold.select("year", "month").distinct().collect()]
+    if path_exists(spark, archive_path):
+        existing = read_archive(spark, archive_path)
     else:
-        rows = -1
-    result = read_archive(spark, staged)
-    write_archive(result, archive_path, overwrite="dynamic")
-    mark_applied(spark, staged)
-    month_count = result.select("year", "month").distinct().count()
-    report = ArchiveReport(cutoff.isoformat(), rows, month_count)
+        existing = spark.createDataFrame([], COLD_ARCHIVE)
+    touched = F.lit(False)
+    for y in {y for y, _ in months}:
+        touched = touched | ((F.col("year") == y) & F.col("month").isin([m for of, m in months if of == y]))
+    with archive.replacing() as staged:
+        write_archive(merge_archive(existing.filter(touched), cold), staged)
+    rows = observed_count(obs, "rows", new_cold_rows(live_table, as_of, months_old, ttl_seconds))
+    report = ArchiveReport(cutoff.isoformat(), rows, len(months))
     log.info("archive (merge): %s", report)
     return report
 
@@ -120,20 +86,15 @@ def archive_cold(spark: SparkSession, live_table: DataFrame, archive_path: str,
 def expire_table(spark: SparkSession, target_path: str, *, as_of=DEFAULT_AS_OF,
                  ttl_seconds: int = DEFAULT_TTL_SECONDS, mode: str = "optimized") -> ExpiryReport:
     """Rewrite the bucketed table at ``target_path`` without its expired rows."""
-    staged = stage_path(spark, target_path, "expire", as_of)
-    if not is_complete(spark, staged):
-        current = read_bucketed(spark, target_path)
-        obs = Observation("expiry")
-        counted = current.observe(obs, F.count(F.lit(1)).alias("rows"))
-        write_bucketed(expire_ttl(counted, as_of, ttl_seconds), staged, mode="default", overwrite="static")
+    target = bucketed_table(spark, target_path)
+    current = read_bucketed(spark, target_path)
+    obs = Observation("expiry")
+    counted = current.observe(obs, F.count(F.lit(1)).alias("rows"))
+    with target.replacing(whole=True) as staged:
+        write_bucketed(expire_ttl(counted, as_of, ttl_seconds), staged, mode=mode, overwrite="static")
         total = observed_count(obs, "rows", current)
-    else:
-        total = -1
-    live = read_bucketed(spark, staged)
-    kept = live.count()
-    write_bucketed(live, target_path, mode=mode, overwrite="static")
-    mark_applied(spark, staged)
-    report = ExpiryReport(kept, total - kept if total >= 0 else -1)
+        kept = read_bucketed(spark, staged).count()
+    report = ExpiryReport(kept, total - kept)
     log.info("expiry: %s", report)
     return report
 
@@ -141,6 +102,7 @@ def expire_table(spark: SparkSession, target_path: str, *, as_of=DEFAULT_AS_OF,
 def retention_run(spark: SparkSession, target_path: str, archive_path: str, *, as_of=DEFAULT_AS_OF,
                   months_old: int = 6, ttl_seconds: int = DEFAULT_TTL_SECONDS):
     """The scheduled lifecycle job: merge cold live rows into the archive, then expire the target."""
+    bucketed_table(spark, target_path)  # completes a stopped replacement before the archive reads the target
     archived = archive_cold(spark, read_bucketed(spark, target_path), archive_path, as_of=as_of,
                             months_old=months_old, ttl_seconds=ttl_seconds, mode="merge")
     expired = expire_table(spark, target_path, as_of=as_of, ttl_seconds=ttl_seconds)
@@ -156,4 +118,4 @@ def tiered_state(spark: SparkSession, target_path: str, archive_path: str) -> Da
     return archive.select(*cols).unionByName(live.select(*cols))
 
 
-__all__ = ["archive_cold", "expire_table", "retention_run", "tiered_state", "stage_path"]
+__all__ = ["archive_cold", "expire_table", "retention_run", "tiered_state"]

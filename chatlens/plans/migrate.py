@@ -3,8 +3,8 @@
 Source rows are validated (invalid ids and missing times go to a quarantine
 table), month-bucketed, reduced to the latest write per target key and
 merged into the target.  Only the buckets that receive rows are rewritten;
-the merged rows are staged under the checkpoint folder first, so the target
-is never read and overwritten by the same job.  Upsert and insert-if-absent
+the merged rows are written beside the target first, so a stop at any point
+loses no stored row (see ``replacement``).  Upsert and insert-if-absent
 are idempotent, so a rerun or a restart after a stop leaves one row per key.
 """
 
@@ -25,6 +25,7 @@ from chatlens.operators.keys import (
     validate_chat_export,
 )
 from chatlens.session import observed_count, scratch_path
+from chatlens.sources.replacement import bucketed_table
 from chatlens.sources.schemas import BUCKETED_MESSAGES, CHAT_MESSAGES
 from chatlens.sources.sinks import (
     append_table,
@@ -94,6 +95,7 @@ def migrate(spark: SparkSession, source: DataFrame, target_path: str, *, as_of=D
         quarantined = observed_count(q_obs, "rows", spark.read.parquet(quarantine_path))
 
     buckets = touched_buckets(source)
+    target = bucketed_table(spark, target_path)
     if path_exists(spark, target_path):
         stored = read_bucketed(spark, target_path)
     else:
@@ -101,19 +103,19 @@ def migrate(spark: SparkSession, source: DataFrame, target_path: str, *, as_of=D
     stored = stored.filter(F.col("bucket_id").isin(buckets))
 
     merged = migrated_rows(stored, source, as_of, on_conflict)
-    staged_path = scratch_path(spark, "migrate-stage")
     if on_conflict == "insert_if_absent":
         # Only new keys are appended; stored rows are never rewritten.
+        staged_path = scratch_path(spark, "migrate-stage")
         write_bucketed(merged.filter(F.col("_new") == 1), staged_path, mode=mode)
         staged = read_bucketed(spark, staged_path)
         rows_written = staged.count()
         append_table(staged, target_path, partition_by=["bucket_id"])
     else:
-        # The stage is laid out already; replacing the target buckets is then a plain copy.
-        write_bucketed(merged, staged_path, mode=mode, extra=("_new",))
-        rows_written = spark.read.parquet(staged_path).filter(F.col("_new") == 1).count()
-        staged = read_bucketed(spark, staged_path)
-        write_bucketed(staged, target_path, mode="default", overwrite="dynamic")
+        with target.replacing() as staged_path:
+            write_bucketed(merged, staged_path, mode=mode, overwrite="static", extra=("_new",))
+            # The declared schema also reads a stage without rows.
+            staged = spark.read.schema(merged.select("_new").schema).parquet(staged_path)
+            rows_written = staged.filter(F.col("_new") == 1).count()
     report = MigrationReport(rows_read, rows_written, quarantined, len(buckets))
     log.info("migration: %s", report)
     return report

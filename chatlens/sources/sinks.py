@@ -21,24 +21,22 @@ TUNED_CONNECTOR_OPTIONS = {
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` (local, HDFS or object store), and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True if ``path`` exists on its file system."""
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True if a Spark job finished writing ``path`` (its success marker exists)."""
-    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+    fs, hpath = file_system(spark, path)
+    fs.create(hpath, True).close()
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None,

@@ -19,7 +19,7 @@ from chatlens.functions.text import clean_text
 from chatlens.functions.timeuuid import is_timeuuid
 from chatlens.operators.keys import TARGET_KEY, latest_per_key, upsert_by_key
 from chatlens.operators.text import stopword_list
-from chatlens.session import scratch_path
+from chatlens.sources.replacement import bucketed_table
 from chatlens.sources.schemas import BUCKETED_COLUMNS, BUCKETED_MESSAGES
 from chatlens.sources.sinks import path_exists, read_bucketed, write_bucketed
 from chatlens.streaming.feed import FirstDeliverySink, WindowedSink, run_available
@@ -174,10 +174,9 @@ def run_clean(spark: SparkSession, feed: DataFrame, stopwords: DataFrame, out_pa
 class StreamUpsert:
     """``foreachBatch`` sink upserting valid feed rows into a bucketed table."""
 
-    def __init__(self, target_path: str, quarantine_path: str, stage_root: str):
+    def __init__(self, target_path: str, quarantine_path: str):
         self.target_path = target_path
         self.quarantine_path = quarantine_path
-        self.stage_root = stage_root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -194,20 +193,19 @@ class StreamUpsert:
             buckets = [r.bucket_id for r in incoming.select("bucket_id").distinct().collect()]
             if not buckets:
                 return
+            target = bucketed_table(spark, self.target_path)
             if path_exists(spark, self.target_path):
                 stored = read_bucketed(spark, self.target_path).filter(F.col("bucket_id").isin(buckets))
             else:
                 stored = spark.createDataFrame([], BUCKETED_MESSAGES)
-            stage = f"{self.stage_root.rstrip('/')}/batch-{batch_id}"
-            write_bucketed(upsert_by_key(stored, incoming), stage, mode="default", overwrite="static")
-            write_bucketed(read_bucketed(spark, stage), self.target_path, overwrite="dynamic")
+            with target.replacing() as stage:
+                write_bucketed(upsert_by_key(stored, incoming), stage, overwrite="static")
         finally:
             batch.unpersist()
 
 
 def run_stream_migrate(spark: SparkSession, feed: DataFrame, target_path: str, checkpoint: str,
                        quarantine_path: str | None = None) -> DataFrame:
-    sink = StreamUpsert(target_path, quarantine_path or target_path.rstrip("/") + "_stream_quarantine",
-                        scratch_path(spark, "stream-upsert-stage"))
+    sink = StreamUpsert(target_path, quarantine_path or target_path.rstrip("/") + "_stream_quarantine")
     run_available(feed, checkpoint, sink=sink)
     return read_bucketed(spark, target_path)

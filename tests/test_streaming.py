@@ -94,7 +94,7 @@ def test_stream_upsert_replay_changes_nothing(spark, sf001, scratch):
 
     target = os.path.join(scratch, "target")
     write_bucketed(read_table(spark, sf001, "bucketed_messages"), target, overwrite="static")
-    sink = StreamUpsert(target, os.path.join(scratch, "q"), os.path.join(scratch, "stage"))
+    sink = StreamUpsert(target, os.path.join(scratch, "q"))
     feed = read_table(spark, sf001, "message_stream")
     sink(feed.filter(F.col("stream_offset") < 150), 0)
     sink(feed.filter(F.col("stream_offset") >= 150), 1)
