@@ -1,16 +1,19 @@
 """Language-model scores by context-tree weighting over bytes, beside a smoothed word baseline.
 
-Each byte is coded as eight binary decisions.  Every decision has an estimate
-(Krichevsky-Trofimov) for each depth of context, from none to the last
-``DEPTH`` bytes, and the estimates of all depths are mixed by how well they
-coded the training texts.  Context bytes count by class (letters without case,
-white space, digits, ...), so the tree has a fixed number of nodes: the counts
-and the finished table of byte probabilities stay the same size for any corpus.
-
-The baseline adds one to the training count of each word.  Word counts grow
-with the corpus and never leave the cluster: documents are handled in blocks of
-a few megabytes, each block asks for the counts of its distinct words once, and
-the answers return to the block.
+A byte's contexts are the bytes before it: none, the last one, and so on to the
+last ``DEPTH``.  Every context met in training estimates the next byte from its
+own counts, and the estimates of all depths are mixed by how well they coded the
+training texts.  ASCII letters count without case.
+
+The tree grows with the corpus and never leaves the cluster: texts are kept in
+groups of some megabytes, each group sends its distinct contexts with their
+counts to the subtrees they belong to, and the probabilities return to the
+group.  Subtrees are dealt out by the last ``TOP`` bytes; only the few levels
+above them are mixed on the driver.
+
+The baseline adds one to the training count of each word.  Word counts stay in
+the cluster, too: each block of documents asks for the counts of its distinct
+words once, and the answers return to the block.
 
 NULL texts count as empty.  Rows without a doc_id are scored, never learnt
 from.  Repeated rows are learnt from and scored as often as they occur.  With no
@@ -27,162 +30,271 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.llm.storage import stored
-from chatlens.llm.textbatch import Texts, text_slices
+from chatlens.llm.textbatch import Texts, mix, text_slices
 
-DEPTH = 3
-CLASSES = 32
-CELLS = CLASSES**DEPTH * 256
+DEPTH = 7  # with the byte that follows, a context fills one 64-bit number
+TOP = 3
+PRIOR = 1 / 256  # what each byte value counts before it is seen
 BLOCK_BYTES = 8 << 20
+GROUP_BYTES = 16 << 20
+SUBTREE_BYTES = 8 << 20
 END = 0xFF  # no byte of UTF-8 text; it ends each text and stands before its first byte
+NEXT = np.uint64(0xFF)
 
 
-def _byte_classes() -> np.ndarray:
-    """Letters without case 0-25, white space and control 26, digits 27, signs 28, bytes beyond ASCII 29-31."""
-    out = np.full(256, 28, np.int32)
-    out[:0x21] = 26
-    out[0x30:0x3A] = 27
-    out[0x41:0x5B] = out[0x61:0x7B] = np.arange(26)
-    out[0x80:0xA0], out[0xA0:0xC0], out[0xC0:] = 30, 31, 29
-    return out
+def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of lower-cased texts, ends included: context and byte as one number; the first of each text.
 
+    The latest context byte is the highest, so that sorted numbers follow the tree; the lowest is the byte itself.
+    """
+    mark = bytes([END]) * (DEPTH + 1)
+    data = np.frombuffer(mark + mark.join(t.lower() for t in texts) + mark, np.uint8)
+    keys = np.ndarray((len(data) - len(mark),), "<u8", data, strides=(1,)) & ~NEXT | data[len(mark):]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + len(mark)
+    scored = np.ones(len(keys), bool)
+    for extra in range(1, len(mark)):
+        scored[np.cumsum(sizes) - extra] = False
+    return keys[scored], np.cumsum(sizes - DEPTH) - (sizes - DEPTH)
 
-BYTE_CLASS = _byte_classes()
 
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the gamma function for x > 0, by Stirling's series after a shift of 8."""
+    shift = np.ones_like(x)
+    for k in range(8):
+        shift *= x + k
+    y = x + 8
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(shift)
 
-def cells(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of lower-cased texts, ends included: its context and value as one number; the first of each text."""
-    mark = bytes([END]) * DEPTH
-    data = np.frombuffer(mark + mark.join(texts) + mark, np.uint8)
-    classes = BYTE_CLASS[data]
-    at = data[DEPTH:].astype(np.int32)
-    for back in range(1, DEPTH + 1):
-        at += classes[DEPTH - back:-back] * (256 * CLASSES**(DEPTH - back))
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + DEPTH
-    scored = np.ones(len(at), bool)
-    ends = np.cumsum(sizes)
-    for extra in range(1, DEPTH):
-        scored[ends - extra] = False
-    return at[scored], np.cumsum(sizes - DEPTH + 1) - (sizes - DEPTH + 1)
 
+def mix_levels(keys: np.ndarray, counts: np.ndarray, depths: range, below: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Mix the estimates of the given depths, deepest first.
 
-def count_cells(docs: DataFrame) -> np.ndarray:
-    """How often each byte follows each context in the column ``text``; at most ``CELLS`` rows reach the driver."""
+    ``keys`` are sorted and distinct, ``counts`` their occurrences in training;
+    ``below`` is the log weight of each of their contexts if deeper levels are
+    mixed already.  A key's probability is the first array returned plus the
+    second times its probability in the deeper levels.  Then come the keys,
+    counts and log weights of the last level.
+    """
+    add, factor, at = np.zeros(len(keys)), np.ones(len(keys)), np.arange(len(keys))
+    for depth in depths:
+        inner = keys[_starts(keys & ~NEXT)]
+        kept = np.uint64((1 << 64) - (1 << 8 * (8 - depth)) & (1 << 64) - 1)
+        keys, up = np.unique(keys & (kept | NEXT), return_inverse=True)
+        counts, at = np.bincount(up, counts, len(keys)), up[at]
+        first = _starts(keys & kept)
+        total = np.add.reduceat(counts, first)
+        weight = np.add.reduceat(_log_gamma(counts + PRIOR) - _log_gamma(np.array([PRIOR])), first) - _log_gamma(total + 256 * PRIOR)
+        stop = np.ones(len(first))
+        if below is not None:
+            deeper = np.bincount(np.searchsorted(keys[first] & kept, inner & kept), below, len(first))
+            own, weight = weight, np.logaddexp(weight, deeper) - np.log(2)
+            stop = np.exp(own - np.log(2) - weight)
+        sizes = np.diff(np.append(first, len(keys)))
+        stop, chance = np.repeat(stop, sizes), (counts + PRIOR) / np.repeat(total + 256 * PRIOR, sizes)
+        add, factor = (stop * chance)[at] + (1 - stop)[at] * add, (1 - stop)[at] * factor
+        below = weight
+    return add, factor, keys, counts, below
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """An array's bytes, compressed place by place."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(blob: bytes, kind: type) -> np.ndarray:
+    number, size = int.from_bytes(blob[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(blob[8:], number * size, "zstd"), np.uint8).reshape(size, number)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
+def _by_subtree(keys: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings the keys of each subtree task together, and where each task's keys begin."""
+    task = (mix(keys >> np.uint64(64 - 8 * TOP)) % np.uint64(number)).astype(np.int32)
+    return np.argsort(task, kind="stable"), np.searchsorted(np.sort(task), np.arange(number + 1))
+
+
+GROUP_SCHEMA = "doc_ids array<bigint>, held_out array<boolean>, sizes array<bigint>, texts binary"
+
+
+def text_groups(docs: DataFrame) -> DataFrame:
+    """Documents (doc_id, text, held_out) in groups of up to ``GROUP_BYTES``, or of one longer text."""
+
+    def group(parts: list[tuple]) -> pa.RecordBatch:
+        texts = [t for part in parts for t in part[2]]
+        lists = [pa.concat_arrays([part[0] for part in parts]), pa.concat_arrays([part[1] for part in parts]),
+                 pa.array(list(map(len, texts)), pa.int64())]
+        blob = pa.compress(b"".join(texts) or b" ", "zstd", asbytes=True)
+        return pa.RecordBatch.from_arrays(
+            [*(pa.ListArray.from_arrays([0, len(x)], x) for x in lists), pa.array([blob])], ["doc_ids", "held_out", "sizes", "texts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
+        parts, size = [], 0
         for batch in batches:
-            for _, texts in text_slices(batch.column(0), BLOCK_BYTES):
-                total += np.bincount(cells([t.lower() for t in texts])[0], minlength=CELLS)
-        some = np.flatnonzero(total)
-        for i in range(0, len(some), 1 << 16):
-            part = some[i:i + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["cell", "n"])
+            for row, texts in text_slices(batch.column(1), BLOCK_BYTES):
+                more = sum(map(len, texts))
+                if parts and size + more > GROUP_BYTES:
+                    yield group(parts)
+                    parts, size = [], 0
+                parts.append((batch.column(0).slice(row, len(texts)), batch.column(2).slice(row, len(texts)), texts))
+                size += more
+        if parts:
+            yield group(parts)
 
-    found = docs.select("text").mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(CELLS, np.int64)
-    out[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return out
+    return docs.select("doc_id", "text", "held_out").mapInArrow(run, GROUP_SCHEMA)
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the gamma function for x >= 0.5, by Stirling's series after a shift of 8."""
-    shift = np.ones_like(x)
-    for k in range(8):
-        shift *= x + k
-    y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(shift)
+def _pieces(sizes: np.ndarray, blob: bytes, limit: int = BLOCK_BYTES // 4) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts of a group, some megabytes at a time, with the number of texts before them."""
+    data = pa.decompress(blob, max(1, int(sizes.sum())), "zstd", asbytes=True)
+    ends = np.cumsum(sizes)
+    for rows in np.split(np.arange(len(sizes)), _starts(ends // limit)[1:]):
+        yield int(rows[0]), [data[ends[i] - sizes[i]:ends[i]] for i in rows]
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and how often each occurs."""
+    keys = np.sort(keys)
+    first = _starts(keys)
+    return keys[first], np.diff(np.append(first, len(keys)))
+
 
+def _merged(parts: list[np.ndarray]) -> np.ndarray:
+    return _distinct(np.concatenate(parts))[0] if parts else np.zeros(0, np.uint64)
 
-def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log probability that the Krichevsky-Trofimov estimator gives to so many zeros and ones."""
-    out = np.zeros(zeros.shape)
-    some = (zeros + ones) > 0
-    a, b = zeros[some].astype(float), ones[some].astype(float)
-    out[some] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - np.log(np.pi) - _log_gamma(a + b + 1)
-    return out
-
-
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones of the 255 binary decisions, from the counts of the 256 bytes in the last axis."""
-    levels = [counts]
-    while levels[0].shape[-1] > 1:
-        levels.insert(0, levels[0][..., ::2] + levels[0][..., 1::2])
-    return (np.concatenate([x[..., ::2] for x in levels[1:]], -1), np.concatenate([x[..., 1::2] for x in levels[1:]], -1))
-
-
-def byte_costs(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of every byte after every context, from the counts of ``count_cells``."""
-    log2 = np.log(2)
-    full = counts.reshape(CLASSES, -1, 256)
-    ones = np.empty((CLASSES, full.shape[1], 255), np.float32)  # probability of a one, mixed over depths 1 and more
-    weights = np.empty((CLASSES, 255))
-
-    def mixed(zeros, one, below_weight, below_ones):
-        """Weighted log probability of a node's decisions, and its chance of a one in each context below it."""
-        own = _estimate(zeros, one)
-        weight = np.logaddexp(own, below_weight) - log2
-        stop = np.exp(own - log2 - weight)[:, None]
-        return weight, stop * ((one + 0.5) / (zeros + one + 1))[:, None] + (1 - stop) * below_ones
-
-    for latest in range(CLASSES):  # one subtree of the context tree at a time bounds the memory
-        level = full[latest]
-        zeros, one = _decisions(level)
-        weight, chance = _estimate(zeros, one), ((one + 0.5) / (zeros + one + 1))[:, None]
-        while len(level) > 1:
-            level = level.reshape(-1, CLASSES, 256).sum(1)
-            weight, chance = mixed(*_decisions(level), weight.reshape(-1, CLASSES, 255).sum(1),
-                                   chance.reshape(len(level), -1, 255))
-        weights[latest], ones[latest] = weight[0], chance[0]
-    zeros, one = _decisions(counts.reshape(-1, 256).sum(0)[None])
-    out = np.zeros((CLASSES, full.shape[1], 256), np.float32)
-    for latest in range(CLASSES):
-        chance = mixed(zeros, one, weights.sum(0)[None], ones[None, latest])[1][0]
-        for bit in range(8):
-            node = chance[:, (1 << bit) - 1:(2 << bit) - 1]
-            out[latest] += np.repeat(np.log10(np.stack([1 - node, node], -1)).reshape(len(chance), -1), 128 >> bit, 1)
-    return out.reshape(-1)
-
-
-def score_texts(texts: list[bytes], costs: np.ndarray) -> np.ndarray:
-    """log10 probability of each text, its end included."""
-    at, first = cells([t.lower() for t in texts])
-    return np.add.reduceat(costs[at], first, dtype=float) if len(first) else np.zeros(0)
+
+def ask_subtrees(groups: DataFrame, number: int) -> DataFrame:
+    """Every group's distinct contexts and their training counts, one row per group and subtree task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                part, held, sizes, blob = (batch.column(name)[row] for name in ("part", "held_out", "sizes", "texts"))
+                held, found = held.values.to_numpy(zero_copy_only=False), []
+                for before, texts in _pieces(sizes.values.to_numpy(), blob.as_py()):
+                    keys, first = contexts(texts)
+                    known = np.repeat(~held[before:before + len(texts)].astype(bool), np.diff(np.append(first, len(keys))))
+                    learnt, times = _distinct(keys[known])
+                    keys = _distinct(keys)[0]
+                    counts = np.zeros(len(keys), np.uint32)
+                    counts[np.searchsorted(keys, learnt)] = times
+                    found.append((keys, counts))
+                keys = _merged([some for some, _ in found])
+                counts = np.zeros(len(keys), np.uint32)
+                for some, times in found:
+                    counts[np.searchsorted(keys, some)] += times
+                order, cuts = _by_subtree(keys, number)
+                for task in np.flatnonzero(np.diff(cuts)):
+                    own = order[cuts[task]:cuts[task + 1]]
+                    yield pa.RecordBatch.from_pydict({
+                        "part": pa.array([part.as_py()], pa.int64()), "task": pa.array([task], pa.int32()),
+                        "keys": [_pack(np.diff(keys[own], prepend=np.uint64(0)))], "counts": [_pack(counts[own])]})
+
+    return groups.select("part", "held_out", "sizes", "texts").mapInArrow(run, "part bigint, task int, keys binary, counts binary")
+
+
+def solve_subtrees(asked: DataFrame) -> DataFrame:
+    """Probabilities within the subtrees for every group, and the subtrees' roots in rows without a group."""
+
+    def solve(table: pa.Table) -> pa.Table:
+        task = table["task"][0].as_py()
+        parts = [np.cumsum(_unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in table["keys"]]
+        keys = _merged(parts)
+        counts = np.zeros(len(keys))
+        for some, times in zip(parts, table["counts"]):
+            counts[np.searchsorted(keys, some)] += _unpack(times.as_py(), np.uint32)
+        chance, _, *root = mix_levels(keys, counts, range(DEPTH, TOP - 1, -1))
+        chance = chance.astype(np.float32)
+        answers = [_pack(chance[np.searchsorted(keys, some)]) for some in parts]
+        none = [None] * len(parts)
+        return pa.table({
+            "part": pa.array([*table["part"].to_pylist(), None], pa.int64()), "task": pa.array([task] * (len(parts) + 1), pa.int32()),
+            "chances": pa.array([*answers, None], pa.binary()),
+            **{name: pa.array([*none, _pack(x)], pa.binary()) for name, x in zip(("keys", "counts", "weights"), root)}})
+
+    return asked.groupBy("task").applyInArrow(
+        solve, "part bigint, task int, chances binary, keys binary, counts binary, weights binary")
+
+
+def mix_top(roots: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of ``TOP`` context bytes, and what the levels above add to and leave of their subtree's probability."""
+    parts = [[_unpack(x.as_py(), kind) for x in roots[name]] for name, kind in (("keys", np.uint64), ("counts", float), ("weights", float))]
+    if not parts[0]:
+        return np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+    inner = np.concatenate([keys[_starts(keys & ~NEXT)] & ~NEXT for keys in parts[0]])
+    keys, counts, weights = map(np.concatenate, parts)
+    order = np.argsort(keys)
+    add, factor, *_ = mix_levels(keys[order], counts[order], range(TOP - 1, -1, -1), weights[np.argsort(inner)])
+    return keys[order], add, factor
 
 
 BLOCK_SCHEMA = ("doc_ids array<bigint>, held_out array<boolean>, n_tokens array<bigint>, n_bytes array<bigint>, scores array<double>, "
                 "words array<bigint>, learnt array<bigint>, doc_words array<int>, word_at array<int>, times array<int>")
 
 
-def blocks(docs: DataFrame, costs: np.ndarray) -> DataFrame:
-    """Documents in blocks of a few megabytes: model scores, distinct words, and the words of each document.
+def word_block(doc_ids: pa.Array, held_out: pa.Array, texts: list[bytes], scores: np.ndarray) -> list:
+    """One row of ``BLOCK_SCHEMA``: documents, their distinct words, and the words of each document.
 
-    ``docs`` has doc_id, text and held_out.  ``words`` are 64-bit hashes,
-    ``learnt`` their occurrences in training texts; ``doc_words`` is the number
-    of different words of each document, ``word_at`` and ``times`` name them.
+    ``words`` are 64-bit hashes, ``learnt`` their occurrences in training texts;
+    ``doc_words`` is the number of different words of each document, ``word_at``
+    and ``times`` name them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(costs)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held_out = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            for row, texts in text_slices(batch.column(1), BLOCK_BYTES):
-                low = Texts([t.lower() for t in texts])
-                starts, ends, first = low.words()
-                words, at = np.unique(low.word_hashes(starts, ends).view(np.int64), return_inverse=True)
-                held = held_out[row:row + len(texts)]
-                counts = np.diff(first)
-                owner = np.repeat(np.arange(len(texts)), counts)
-                pair, times = np.unique(owner << 32 | at, return_counts=True)
-                values = [
-                    batch.column(0).slice(row, len(texts)), held, counts + 1, low.ends - low.starts, score_texts(texts, shared.value), words,
-                    np.bincount(at[~held[owner]], minlength=len(words)),
-                    np.bincount(pair >> 32, minlength=len(texts)).astype(np.int32), (pair & 0xFFFFFFFF).astype(np.int32),
-                    times.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays([0, len(v)], v if isinstance(v, pa.Array) else pa.array(v)) for v in values],
-                    [part.split()[0] for part in BLOCK_SCHEMA.split(", ")])
-
-    return docs.select("doc_id", "text", "held_out").mapInArrow(run, BLOCK_SCHEMA)
+    low = Texts([t.lower() for t in texts])
+    starts, ends, first = low.words()
+    words, at = np.unique(low.word_hashes(starts, ends).view(np.int64), return_inverse=True)
+    held = held_out.to_numpy(zero_copy_only=False).astype(bool)
+    counts = np.diff(first)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    pair, times = np.unique(owner << 32 | at, return_counts=True)
+    return [doc_ids, held_out, counts + 1, low.ends - low.starts, scores, words, np.bincount(at[~held[owner]], minlength=len(words)),
+            np.bincount(pair >> 32, minlength=len(texts)).astype(np.int32), (pair & 0xFFFFFFFF).astype(np.int32), times.astype(np.int32)]
+
+
+def score_by_contexts(docs: DataFrame) -> DataFrame:
+    """Documents (doc_id, text, held_out) in blocks of a few megabytes, with their log10 probabilities by the context tree."""
+    groups = stored(text_groups(docs).withColumn("part", F.monotonically_increasing_id()), "text-groups")
+    size = groups.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0] or 0
+    number = 1 + size // SUBTREE_BYTES
+    tree = stored(solve_subtrees(ask_subtrees(groups, number)), "context-tree")
+    shared = docs.sparkSession.sparkContext.broadcast(mix_top(tree.filter("part is null").select("keys", "counts", "weights").toArrow()))
+    root = np.uint64((1 << 64) - (1 << 8 * (8 - TOP))) | NEXT
+
+    def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
+        doc_ids, held_out, sizes = (group[name].combine_chunks().flatten() for name in ("doc_ids", "held_out", "sizes"))
+        sizes, blob = sizes.to_numpy(), group["texts"][0].as_py()
+        keys = _merged([_distinct(contexts(texts)[0])[0] for _, texts in _pieces(sizes, blob)])
+        order, _ = _by_subtree(keys, number)
+        costs = np.empty(len(keys), np.float32)
+        costs[order] = np.concatenate([_unpack(x.as_py(), np.float32) for x in answers.sort_by("task")["chances"]])
+        top, add, factor = shared.value
+        for i in range(0, len(keys), 1 << 18):
+            some = slice(i, i + (1 << 18))
+            at = np.searchsorted(top, keys[some] & root)
+            costs[some] = np.log10(add[at] + factor[at] * costs[some])
+        scores = np.empty(len(sizes))
+        for before, texts in _pieces(sizes, blob):
+            own, first = contexts(texts)
+            order = np.argsort(own)
+            value = np.empty(len(own), np.float32)
+            value[order] = costs[np.searchsorted(keys, own[order])]
+            scores[before:before + len(texts)] = np.add.reduceat(value, first, dtype=float)
+        del keys, costs, own, order, value
+        rows = []
+        for before, texts in _pieces(sizes, blob, BLOCK_BYTES):
+            some = slice(before, before + len(texts))
+            values = word_block(doc_ids[some], held_out[some], texts, scores[some])
+            rows.append(pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays([0, len(v)], v if isinstance(v, pa.Array) else pa.array(v)) for v in values],
+                [part.split()[0] for part in BLOCK_SCHEMA.split(", ")]))
+        return pa.Table.from_batches(rows)
+
+    return groups.groupBy("part").cogroup(tree.filter("part is not null").select("part", "task", "chances").groupBy("part")).applyInArrow(
+        finish, BLOCK_SCHEMA)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -193,8 +305,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     words and by the context tree) and bits_per_byte (the tree's code length).
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    costs = byte_costs(count_cells(docs.filter(~F.col("held_out"))))
-    handled = stored(blocks(docs, costs).withColumn("block", F.monotonically_increasing_id()), "scoring-blocks")
+    handled = stored(score_by_contexts(docs).withColumn("block", F.monotonically_increasing_id()), "scoring-blocks")
 
     # Each block has one row per distinct word, so the commonest word has as many rows as there are blocks.
     same_word = Window.partitionBy("word")

@@ -177,5 +177,22 @@ def test_scores_equal_brute_force(odd_docs, no_docs):
 
 
 def test_context_tree_is_a_distribution():
-    costs = context_tree.byte_costs(np.bincount(context_tree.cells([b"abab", b"abba"])[0], minlength=context_tree.CELLS))
-    assert (10.0 ** costs.reshape(-1, 256)).sum(1) == pytest.approx(1, abs=1e-4)
+    keys, _ = context_tree.contexts([b"abab", b"abba"])
+    every = np.unique((keys & ~context_tree.NEXT)[:, None] | np.arange(256, dtype=np.uint64))
+    counts = np.bincount(np.searchsorted(every, keys), minlength=len(every))
+    chance, rest, *_ = context_tree.mix_levels(every, counts, range(context_tree.DEPTH, -1, -1))
+    assert chance.reshape(-1, 256).sum(1) == pytest.approx(1, abs=1e-9) and not rest.any()
+
+
+def test_context_tree_uses_long_contexts_of_any_script(spark):
+    # Made up for the test: the letter after three Cyrillic ones depends on the first of them alone.
+    rng = np.random.default_rng(2)
+    texts = ["".join(("бжжу", "вжжы")[k] for k in rng.integers(0, 2, 400)) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    rows = context_tree.score_documents(docs, F.col("doc_id") >= 20).collect()
+    keys = [context_tree.contexts([t.encode()])[0] for t in texts]
+    every, at = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(at[:sum(map(len, keys[:20]))], minlength=len(every))
+    chance = dict(zip(every, context_tree.mix_levels(every, counts, range(context_tree.DEPTH, -1, -1))[0]))
+    assert {r.doc_id: r.score for r in rows} == pytest.approx({i: sum(log10(chance[k]) for k in own) for i, own in enumerate(keys)}, rel=1e-5)
+    assert all(r.bits_per_byte < 0.15 for r in rows)  # one free choice in eight bytes
