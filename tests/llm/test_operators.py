@@ -165,6 +165,26 @@ def test_licences_by_ordered_sentences(spark, odd_docs):
     assert license_scan.scan_licenses(odd_docs).filter("size(licenses) > 0").count() == 0
 
 
+def test_licences_in_common_use_and_from_both_cuts(spark):
+    known = {i: s for s, i in license_scan.SENTENCES.items()}
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; "
+    cases = [
+        (f"{known['mit-grant'].replace(' to any', chr(10) + 'to any')}:\n\n{known['mit-keep'].replace(' and this', chr(10) + 'and this')}.\n\n"
+         "Pictures\nLicensed under CC BY 4.0\nThanks", ["CC-BY-4.0", "MIT"]),
+        ("Copyright 2020 A. All rights reserved.", [license_scan.RESERVED]),
+        ("All rights reserved. Licensed under the MIT License.", ["MIT"]),
+        ("Released under the GNU Lesser General Public License v3.0.", ["LGPL-3.0-only"]), ("Licensed under AGPL-3.0-or-later.", ["AGPL-3.0-or-later"]),
+        (gnu.format("program", "General Public License").replace("; you", ": you").replace("Foundation; ", "Foundation, either version 3 of the License, or (at your option) any later version."), ["GPL-3.0-or-later"]),
+        ("Licensed under the GNU General Public License version 2.", ["GPL-2.0-only"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+        ("This project is licensed under the ISC License.", ["ISC"]), ("Released under CC0 1.0 Universal.", ["CC0-1.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("This program is made available under the terms of the Eclipse Public License 2.0.", ["EPL-2.0"]),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.", ["CC-BY-NC-ND-3.0"])]
+    got = license_scan.scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")).orderBy("doc_id")
+    assert [r.licenses for r in got.collect()] == [want for _, want in cases]
+
+
 def test_scores_equal_brute_force(odd_docs, no_docs):
     rows = context_tree.score_documents(odd_docs, F.col("doc_id") == 1).collect()
     words = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "").split() + [None]
