@@ -4,7 +4,9 @@ The script of a word narrows its languages to those that were seen in this
 script.  Each remaining language scores the word by its character n-grams.  The
 best sequence of languages over a text, where every change of language costs a
 penalty, labels spans of mixed-language texts; the text's language is the one
-with the most words.
+with the most words.  ``und`` competes as a language of its own: it takes words in
+scripts that no learnt language uses, and runs of words whose n-grams are rarer
+in every learnt language than that language's own text has them.
 
 NULL texts and texts without a letter are ``und`` with score 0.  Ties go to the
 language that sorts first.  Repeated rows get equal results.  Without any
@@ -30,6 +32,7 @@ SWITCH_PENALTY = 4.0
 SAMPLE_PER_LANGUAGE = 500
 LEAST_SCRIPT_SHARE = 0.005
 UNKNOWN = "und"
+UNKNOWN_MARGIN = 2.0  # how much rarer, as a natural logarithm per n-gram
 WORDS = letter_map(digits=False)
 
 # First code point of each range and its script; a range ends where the next begins.
@@ -37,11 +40,13 @@ SCRIPTS = [
     (0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"), (0x0590, "Hebrew"),
     (0x0600, "Arabic"), (0x0900, "Devanagari"), (0x0980, "Other Indic"), (0x0E00, "Thai"), (0x0E80, "Other"),
     (0x10A0, "Georgian"), (0x1100, "Hangul"), (0x1200, "Other"), (0x1E00, "Latin"), (0x1F00, "Greek"),
-    (0x2000, "Other"), (0x3040, "Kana"), (0x3100, "Other"), (0x3400, "Han"), (0xA000, "Other"), (0xAC00, "Hangul"),
-    (0xD7B0, "Other"), (0xF900, "Han"), (0xFB00, "Other")]
+    (0x2000, "Signs"), (0x2C00, "Other"), (0x2E00, "Signs"), (0x3040, "Kana"), (0x3100, "Other"), (0x3400, "Han"), (0xA000, "Other"), (0xAC00, "Hangul"),
+    (0xD7B0, "Other"), (0xF900, "Han"), (0xFB00, "Other"),
+    (0x1F000, "Signs"), (0x20000, "Han")]
 SCRIPT_STARTS = np.array([start for start, _ in SCRIPTS])
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 SCRIPT_OF_RANGE = np.array([SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
+SIGNS = SCRIPT_NAMES.index("Signs")
 
 
 def word_scripts(batch: Texts, starts: np.ndarray) -> np.ndarray:
@@ -86,19 +91,22 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
 
 @dataclass
 class LanguageModel:
-    """Evidence for each language by n-gram slot, and the languages seen in each script."""
+    """Evidence for each language, and last for an unknown one, by n-gram slot; the languages seen in each script."""
 
     languages: list[str]
     tables: np.ndarray
     in_script: np.ndarray
 
     def spans(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Language number of every word, and the number of words before each text."""
+        """Language number of every word (the last: unknown), and the number of words before each text."""
         batch = Texts(texts, WORDS)
         starts, ends, first = batch.words()
         scores = word_sums(batch, starts, ends, list(self.tables), GRAMS)[0] / len(GRAMS)
-        allowed = self.in_script[word_scripts(batch, starts)]
-        scores = np.where(allowed, scores, np.where(allowed.any(1, keepdims=True), -1e3, 0.0))
+        script = word_scripts(batch, starts)
+        allowed = np.pad(self.in_script[script], ((0, 0), (0, 1)), constant_values=True)
+        # Signs that stand alone belong to the words around them.
+        neutral = (script == SIGNS) & ~self.in_script[script].any(1)
+        scores = np.where(neutral[:, None], 0.0, np.where(allowed, scores, -1e3))
         return best_path(scores, first, SWITCH_PENALTY), first
 
 
@@ -121,8 +129,10 @@ def train(texts: list[bytes], labels: list[str]) -> LanguageModel:
                     inside &= letter[back:back + len(found)]
                 tables[k] += np.bincount(found[inside], minlength=1 << SLOT_BITS)
     if languages:
+        shares = tables / np.maximum(tables.sum(1, keepdims=True), 1)
         tables = np.log((tables + 0.5) / (tables.sum(1, keepdims=True) + 0.5 * (1 << SLOT_BITS)))
-        tables -= tables.mean(0)
+        usual = (shares * tables).sum(1).min()
+        tables = np.vstack([tables, np.full(1 << SLOT_BITS, usual - UNKNOWN_MARGIN)]) - tables.mean(0)
     in_script = scripts > LEAST_SCRIPT_SHARE * np.maximum(scripts.sum(0), 1)
     return LanguageModel(languages, tables.astype(np.float32), in_script)
 
@@ -138,7 +148,8 @@ SPANS = "array<struct<lang: string, words: int>>"
 
 
 def text_languages(model: LanguageModel, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Per text: language number (the last: unknown) and share of words in it; then every word's language and text, and the words before each text."""
+    """Per text: language number (the last: unknown) and share of words in it, share of words in any known one;
+    then every word's language and text, and the words before each text."""
     unknown, number = len(model.languages), len(texts)
     if unknown:
         path, first = model.spans(texts)
@@ -148,11 +159,12 @@ def text_languages(model: LanguageModel, texts: list[bytes]) -> tuple[np.ndarray
     owner = np.repeat(np.arange(number), counts)
     votes = np.bincount(owner * (unknown + 1) + path, minlength=number * (unknown + 1)).reshape(number, -1)
     best = np.where(counts > 0, votes.argmax(1), unknown)
+    known = votes[:, :unknown].sum(1) / np.maximum(counts, 1)
     for i in np.flatnonzero(counts):
         # Any sign beyond ASCII is part of a word here, so texts of signs alone are told apart by their characters.
         if not any(map(str.isalpha, texts[i].decode())):
-            best[i] = unknown
-    return best, np.where(best < unknown, votes.max(1) / np.maximum(counts, 1), 0.0), path, owner, first
+            best[i], known[i] = unknown, 0
+    return best, np.where(best < unknown, votes.max(1) / np.maximum(counts, 1), 0.0), known, path, owner, first
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -165,7 +177,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = pa.array([*model.languages, UNKNOWN])
         for batch in batches:
             for row, texts in text_slices(batch.column(1), 4 << 20):
-                best, share, path, owner, first = text_languages(model, texts)
+                best, share, _, path, owner, first = text_languages(model, texts)
                 new = np.flatnonzero(np.diff(owner * len(names) + path, prepend=-1))
                 spans = pa.StructArray.from_arrays(
                     [names.take(pa.array(path[new])), pa.array(np.diff(np.append(new, len(path))).astype(np.int32))],
@@ -180,14 +192,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, with at least this share of words in one known language."""
+    """The rows of ``docs``, all columns unchanged, with at least this share of words in known languages."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(batch.schema.names.index("text"))
-            found = [text_languages(shared.value, texts)[:2] for _, texts in text_slices(column, 4 << 20)]
-            keep = [(best < len(shared.value.languages)) & (share >= least_share) for best, share in found]
+            found = [text_languages(shared.value, texts)[2] for _, texts in text_slices(column, 4 << 20)]
+            keep = [(known > 0) & (known >= least_share) for known in found]
             yield batch.filter(pa.array(np.concatenate(keep or [np.zeros(0, bool)])))
 
     return docs.mapInArrow(run, docs.schema)

@@ -23,7 +23,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with at least half of their words in one of the corpus's languages."""
+    """Documents with at least half of their words in the corpus's languages together."""
     return language_id.keep_identified(docs, queries.language_model(spark, folder, F.lit(False)), LEAST_LANGUAGE_SHARE)
 
 

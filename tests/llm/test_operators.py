@@ -156,6 +156,18 @@ def test_languages_and_spans(spark, odd_docs, no_docs):
     assert language_id.identify(no_docs, model).count() == 0
 
 
+def test_unknown_languages_are_dropped_and_mixed_texts_kept(spark):
+    known = {"en": "the house and the garden were there that day and she said it would rain before the evening came ",
+             "fr": "le jardin et la maison étaient là ce jour et elle a dit que la pluie viendrait avant le soir ",
+             "de": "das haus und der garten waren an diesem tag dort und sie sagte dass es vor dem abend regnen werde "}
+    model = language_id.train([t.encode() * 5 for t in known.values()], list(known))
+    texts = ["".join(known.values()), "Дом и сад были там в тот день", "房子 和 花园 那天 在 那里",
+             "talo ja puutarha olivat siellä sinä päivänä ja hän sanoi että sataa ennen iltaa"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [r.doc_id for r in language_id.keep_identified(docs, model, 0.5).collect()] == [0]
+    assert [r.lang_pred for r in language_id.identify(docs, model).orderBy("doc_id").collect()][1:] == ["und"] * 3
+
+
 def test_licences_by_ordered_sentences(spark, odd_docs):
     known = {i: s for s, i in license_scan.SENTENCES.items()}
     bsd = [known[f"bsd-{x}"] for x in ("grant", "source", "binary", "names")]
