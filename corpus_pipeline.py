@@ -38,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' token pieces and their places in sequences of 4096 tokens."""
-    return packing.pack_documents(docs, queries.tokenizer(queries.WORD_BPE_FILE))
+    """The documents' token ids in pieces, and the pieces' places in sequences of 4096 tokens."""
+    return packing.pack_documents(docs, queries.tokenizer(queries.WORD_BPE_FILE), with_ids=True)
 
 
 STAGES = [

@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from chatlens.llm import (
     byte_bpe, context_tree, exact_dedup, language_id, license_scan, ngram_join, packing, quality_gam, quality_rules, toxicity)
 from chatlens.llm.components import connected_components
@@ -129,6 +130,12 @@ def test_packing_is_complete_and_gapless(odd_docs, no_docs):
     assert packing.pack_documents(no_docs, WORDS).count() == 0
 
 
+def test_training_sequences_hold_their_tokens(spark, odd_docs):
+    library = Tokenizer.from_file(WORDS)
+    rows = corpus_pipeline.pack_sequences(spark, odd_docs.filter("doc_id in (1, 5, 10)"), "").collect()
+    assert {r.doc_id: r.ids for r in rows} == {i: [*library.encode(t, add_special_tokens=False).ids, 1] for i, t, _, _ in ODD if i in (1, 5, 10)}
+
+
 def test_exact_duplicates(odd_docs, no_docs):
     rows = exact_dedup.exact_duplicates(odd_docs).collect()
     squeezed = Counter(re.sub(SPACE, "", t or "") for _, t, _, _ in ODD)
