@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm import (
-    byte_bpe, context_tree, exact_dedup, language_id, license_scan, ngram_join, packing, quality_gam, quality_rules, toxicity)
+    byte_bpe, centroids, context_tree, exact_dedup, language_id, license_scan, ngram_join, packing, quality_gam, quality_rules,
+    toxicity, whitening)
 from chatlens.llm.samples import in_fold, labelled_sample
 
 BYTE_BPE_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -113,3 +114,14 @@ def stated_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document by words and by the context tree; a seventh of the ids is held out."""
     return context_tree.score_documents(table(spark, folder, "documents"), in_fold("doc_id", 7, 2))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    return whitening.whiten(table(spark, folder, "embeddings"), components=4)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding of 64 entries in one of 16 clusters, with a digest of the cluster's centroid."""
+    return centroids.cluster(table(spark, folder, "embeddings"), length=64, number=16, rounds=3).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
