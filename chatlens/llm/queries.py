@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm import (
     byte_bpe, centroids, context_tree, exact_dedup, language_id, license_scan, ngram_join, packing, quality_gam, quality_rules,
-    toxicity, whitening)
+    repeated_passages, toxicity, whitening)
 from chatlens.llm.samples import in_fold, labelled_sample
 
 BYTE_BPE_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -125,3 +125,11 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding of 64 entries in one of 16 clusters, with a digest of the cluster's centroid."""
     return centroids.cluster(table(spark, folder, "embeddings"), length=64, number=16, rounds=3).select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that also start elsewhere, as counts and a digest."""
+    rest = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return rest.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
