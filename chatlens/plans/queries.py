@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.timefn import DEFAULT_AS_OF
-from chatlens.operators import approx, buckets, history, keys, labels, lifecycle, profile, text
+from chatlens.operators import approx, buckets, history, keys, labels, lifecycle, profile, search, text
 from chatlens.operators import classifier
 from chatlens.plans import archive as archive_jobs
 from chatlens.plans import migrate as migrate_jobs
@@ -308,6 +308,11 @@ def room_history_all_tiers(spark, base):
                                           _read(spark, base, "cold_archive"))
 
 
+def search_messages(spark, base):
+    """The 20 stored messages, live or archived, that best match a lost connection in Vietnamese."""
+    return search.search_messages(_read(spark, base, "bucketed_messages"), _read(spark, base, "cold_archive"))
+
+
 # Lifecycle.
 
 def archive_cold_overwrite(spark, base):
@@ -548,3 +553,11 @@ def stream_closed_windows(spark, base):
     out = scratch_path(spark, "stream_closed")
     jobs.run_window_counts(spark, _feed(spark, base), out, scratch_path(spark, "stream_closed-checkpoint"))
     return jobs.closed_windows(spark, out)
+
+
+def stream_unanswered_customers(spark, base):
+    """Customers in the feed who waited over half an hour for an agent, or still wait."""
+    from chatlens.streaming import waits
+
+    return waits.run_unanswered(spark, _feed(spark, base), _read(spark, base, "chat_users"),
+                                scratch_path(spark, "stream_waits"), scratch_path(spark, "stream_waits-checkpoint"))

@@ -619,6 +619,39 @@ SELECT {_COLS} FROM bucketed_messages b WHERE NOT EXISTS (
 """
 
 # Query name -> reference SQL.
+_AUTHORS = "SELECT user_id, lower(trim(role)) AS role FROM chat_users"
+
+STREAM_UNANSWERED_CUSTOMERS_SQL = f"""
+WITH r AS (
+  SELECT room_id, "timestamp" AS ts, role, sum(CASE WHEN role = 'agent' THEN 1 ELSE 0 END) OVER (
+           PARTITION BY room_id ORDER BY "timestamp", role DESC ROWS UNBOUNDED PRECEDING) AS agents
+  FROM ({_COUNTED}) JOIN ({_AUTHORS}) USING (user_id) WHERE role IN ('agent', 'customer')),
+waits AS (
+  SELECT room_id, agents, min(ts) AS waiting_since, count(*)::BIGINT AS messages
+  FROM r WHERE role = 'customer' GROUP BY ALL)
+SELECT w.room_id, waiting_since, a.ts AS answered_at, messages
+FROM waits w LEFT JOIN r a ON a.room_id = w.room_id AND a.role = 'agent' AND a.agents = w.agents + 1
+WHERE coalesce(a.ts, (SELECT max(arrived_at) FROM message_stream)) - waiting_since > INTERVAL 30 MINUTE
+"""
+
+SEARCH_MESSAGES_SQL = r"""
+WITH m AS (
+  SELECT room_id, bucket_id, message_id, content, "timestamp" FROM bucketed_messages
+  UNION
+  SELECT room_id, bucket_id, message_id, content, "timestamp" FROM cold_archive
+  ANTI JOIN bucketed_messages USING (room_id, bucket_id, message_id)),
+w AS (SELECT *, coalesce(regexp_extract_all(lower(nfc_normalize(content)), '[\p{L}\p{M}\p{N}]+'), []) AS words FROM m),
+q AS (SELECT unnest(['mất', 'mạng']) AS word),
+s AS (SELECT count(*) AS n, avg(len(words)) AS a FROM w),
+d AS (SELECT word, count(*) FILTER (WHERE list_contains(words, word)) AS d FROM w, q GROUP BY word),
+scored AS (
+  SELECT room_id, bucket_id, message_id, any_value(content) AS content, "timestamp",
+         round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * len(words) / a)), 6) AS score
+  FROM (SELECT *, len(list_filter(words, lambda x: x = word)) AS f FROM w, d, s) WHERE f > 0 GROUP BY ALL)
+SELECT *, row_number() OVER (ORDER BY score DESC, "timestamp" DESC, room_id, bucket_id, message_id)::INT AS rank
+FROM scored QUALIFY rank <= 20
+"""
+
 REFERENCE_SQL = {
     "row_count": ROW_COUNT_SQL,
     "null_profile": NULL_PROFILE_SQL,
@@ -691,4 +724,6 @@ REFERENCE_SQL = {
     "stream_closed_windows": STREAM_CLOSED_WINDOWS_SQL,
     "stream_clean_messages": STREAM_CLEAN_MESSAGES_SQL,
     "stream_migrate_to_bucketed": STREAM_MIGRATE_TO_BUCKETED_SQL,
+    "stream_unanswered_customers": STREAM_UNANSWERED_CUSTOMERS_SQL,
+    "search_messages": SEARCH_MESSAGES_SQL,
 }

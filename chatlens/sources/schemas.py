@@ -62,6 +62,9 @@ SENTIMENT_LABELS = StructType(
     ]
 )
 
+# Directory of authors.
+CHAT_USERS = StructType([StructField("user_id", StringType(), False), StructField("role", StringType())])
+
 STOPWORDS = StructType([StructField("word", StringType(), False)])
 COMPOUND_WORDS = StructType([StructField("word", StringType(), False)])
 SENTIMENT_TERMS = StructType(
@@ -74,6 +77,7 @@ TABLE_SCHEMAS = {
     "cold_archive": COLD_ARCHIVE,
     "message_stream": MESSAGE_STREAM,
     "sentiment_labels": SENTIMENT_LABELS,
+    "chat_users": CHAT_USERS,
     "stopwords": STOPWORDS,
     "compound_words": COMPOUND_WORDS,
     "sentiment_terms": SENTIMENT_TERMS,

@@ -147,7 +147,7 @@ def closed_windows(spark: SparkSession, out_path: str) -> DataFrame:
 
     ``out_path`` is the output folder of ``run_window_counts``.
     """
-    return spark.read.schema(WINDOW_COUNTS).parquet(out_path.rstrip("/") + "-final")
+    return spark.read.schema(WINDOW_COUNTS).parquet(out_path.rstrip("/") + "-final").drop("batch_id")
 
 
 def run_sentiment_windows(spark: SparkSession, feed: DataFrame, stopwords: DataFrame, terms: DataFrame,

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 CHAT_TABLES = ("chat_messages", "bucketed_messages", "cold_archive", "message_stream", "sentiment_labels",
-               "stopwords", "compound_words", "sentiment_terms")
+               "chat_users", "stopwords", "compound_words", "sentiment_terms")
 
 
 def duckdb_over(base: str):

@@ -125,3 +125,52 @@ def test_copy_delivered_weeks_later_is_dropped(spark, scratch):
     for batch, day in enumerate(("2026-12-01", "2026-12-21")):
         sink(spark.sql(f"select {batch} stream_offset, {row}, timestamp'{day}' arrived_at"), batch)
     assert sink.result(spark).count() == 1
+
+
+def waits_of(spark, scratch, name, sf001, batches):
+    """The waits that a sink finds in the feed cut at the given offsets, and what it reported on the way."""
+    from chatlens.streaming.waits import WaitSink
+
+    feed = read_table(spark, sf001, "message_stream")
+    sink = WaitSink(read_table(spark, sf001, "chat_users"), os.path.join(scratch, name), 1800, 7200)
+    for batch_id, (low, high) in enumerate(zip([0, *batches], [*batches, 1 << 60])):
+        sink(feed.filter(F.col("stream_offset").between(low, high - 1)), batch_id)
+        if batch_id == 1:  # as after a stop before the batch was recorded
+            sink(feed.filter(F.col("stream_offset").between(low, high - 1)), batch_id)
+    return normalized(sink.result(spark).collect()), sink.reports(spark).collect()
+
+
+def test_waits_do_not_depend_on_batches_or_restarts(spark, sf001, scratch):
+    offsets = sorted(r[0] for r in read_table(spark, sf001, "message_stream").select("stream_offset").collect())
+    once, _ = waits_of(spark, scratch, "one", sf001, [])
+    cut, reports = waits_of(spark, scratch, "eight", sf001, [offsets[len(offsets) * i // 8] for i in range(1, 8)])
+    assert once and cut == once, diff(cut, once)
+    assert len({(r.room_id, r.waiting_since) for r in reports}) == len(reports) > 0
+
+
+def test_wait_is_reported_while_open_and_split_by_a_late_answer(spark, scratch):
+    """Made-up feed: a customer writes twice and is reported; then an answer that was given in between arrives."""
+    import datetime as dt
+
+    from chatlens.streaming.waits import WaitSink
+
+    start = dt.datetime(2026, 12, 20, 10, tzinfo=dt.timezone.utc)
+    at = lambda minutes: start + dt.timedelta(minutes=minutes)
+
+    def feed(*rows):
+        return spark.createDataFrame([(n, at(arrived), "r", f"m{n}", user, at(ts)) for n, arrived, user, ts in rows],
+                                     "stream_offset long, arrived_at timestamp, room_id string, message_id string, user_id string, timestamp timestamp")
+
+    users = spark.createDataFrame([("c", "Customer"), ("a", " agent"), ("b", "bot")], "user_id string, role string")
+    sink = WaitSink(users, f"{scratch}/waits", 1800, 7200)
+    found = lambda df: sorted((r.waiting_since, r.answered_at, r.messages) for r in df.collect())
+    utc = lambda *minutes: tuple(None if m is None else at(m).astimezone().replace(tzinfo=None) for m in minutes)
+    sink(feed((1, 0, "c", 0), (2, 20, "c", 20), (3, 25, "b", 25)), 0)
+    assert found(sink.result(spark)) == []
+    sink(feed((4, 40, "b", 40)), 1)
+    assert found(sink.result(spark)) == [(*utc(0, None), 2)]
+    sink(feed((5, 60, "a", 10)), 2)
+    assert found(sink.result(spark)) == [(*utc(20, None), 1)]
+    sink(feed((6, 300, "a", 280)), 3)
+    assert found(sink.result(spark)) == [(*utc(20, 280), 1)]
+    assert [r[0] for r in found(sink.reports(spark))] == [*utc(0, 20)]
