@@ -9,11 +9,13 @@ session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.timefn import DEFAULT_AS_OF
-from chatlens.operators import approx, buckets, history, keys, labels, lifecycle, profile, search, text
+from chatlens.operators import approx, buckets, history, keys, labels, lifecycle, profile, search, text, topics
 from chatlens.operators import classifier
 from chatlens.plans import archive as archive_jobs
 from chatlens.plans import migrate as migrate_jobs
@@ -24,6 +26,8 @@ from chatlens.session import configure, scratch_path
 from chatlens.sources.sinks import create_tables, read_archive, read_bucketed, write_archive, write_bucketed
 from chatlens.sources.tables import load_stopwords, read_table
 
+log = logging.getLogger(__name__)
+
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     configure(spark)
@@ -473,6 +477,15 @@ def room_sentiment_daily(spark, base):
                                      _read(spark, base, "sentiment_terms"))
 
 
+def message_topics(spark, base):
+    """The subject of every target row, one of ten; the typical words of each are written and logged."""
+    rows, model = topics.message_topics(_read(spark, base, "bucketed_messages"), _read(spark, base, "stopwords"))
+    if model is not None:
+        words = spark.createDataFrame(model.typical_words(), "topic int, rank int, word string, share double")
+        path = scratch_path(spark, "topic_words")
+        words.write.parquet(path)
+        log.info("typical words of the topics: %s", path)
+    return rows
 
 
 # Streaming over the live feed; each runs the stream over what the feed holds and returns the final result.
