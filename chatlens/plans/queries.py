@@ -18,6 +18,7 @@ from chatlens.functions.timefn import DEFAULT_AS_OF
 from chatlens.operators import approx, buckets, history, keys, labels, lifecycle, profile, search, text, topics
 from chatlens.operators import classifier
 from chatlens.plans import archive as archive_jobs
+from chatlens.plans import compact
 from chatlens.plans import migrate as migrate_jobs
 from chatlens.plans.report import profile_report as build_profile_report
 from chatlens.plans.report import write_profile_report
@@ -370,6 +371,13 @@ def retention_run(spark, base):
     return archive_jobs.tiered_state(spark, target, archive_path)
 
 
+def compact_target_table(spark, base):
+    """Rewrite the target newest message first within each room and month; returns the new table."""
+    view = "bucketed_messages_in_order"
+    compact.compact_table(spark, _read(spark, base, "bucketed_messages"), view, scratch_path(spark, view))
+    return spark.table(view)
+
+
 # Migration.
 
 def migrate_upsert(spark, base):

@@ -619,6 +619,8 @@ SELECT {_COLS} FROM bucketed_messages b WHERE NOT EXISTS (
 """
 
 # Query name -> reference SQL.
+COMPACT_TARGET_TABLE_SQL = f"SELECT *, {_ORDER} AS message_order FROM bucketed_messages"
+
 _AUTHORS = "SELECT user_id, lower(trim(role)) AS role FROM chat_users"
 
 STREAM_UNANSWERED_CUSTOMERS_SQL = f"""
@@ -726,4 +728,5 @@ REFERENCE_SQL = {
     "stream_migrate_to_bucketed": STREAM_MIGRATE_TO_BUCKETED_SQL,
     "stream_unanswered_customers": STREAM_UNANSWERED_CUSTOMERS_SQL,
     "search_messages": SEARCH_MESSAGES_SQL,
+    "compact_target_table": COMPACT_TARGET_TABLE_SQL,
 }

@@ -37,6 +37,9 @@ BUCKETED_MESSAGES = StructType(
     + [StructField("written_at", TimestampType(), False)]
 )
 
+# The compacted target, with the time order of its messages as a stored column.
+ORDERED_MESSAGES = StructType(BUCKETED_MESSAGES.fields + [StructField("message_order", LongType())])
+
 # Cold archive: the bucketed columns plus the partition columns.
 COLD_ARCHIVE = StructType(
     BUCKETED_MESSAGES.fields
