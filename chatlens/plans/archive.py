@@ -19,13 +19,7 @@ from chatlens.operators.lifecycle import expire_ttl, merge_archive, new_cold_row
 from chatlens.session import observed_count
 from chatlens.sources.replacement import archive_table, bucketed_table
 from chatlens.sources.schemas import COLD_ARCHIVE
-from chatlens.sources.sinks import (
-    path_exists,
-    read_archive,
-    read_bucketed,
-    write_archive,
-    write_bucketed,
-)
+from chatlens.sources.sinks import read_archive, read_bucketed, write_archive, write_bucketed
 
 log = logging.getLogger(__name__)
 
@@ -57,21 +51,19 @@ def archive_cold(spark: SparkSession, live_table: DataFrame, archive_path: str,
     obs = Observation("archived")
     cold = new_cold_rows(live_table, as_of, months_old, ttl_seconds).observe(
         obs, F.count(F.lit(1)).alias("rows"))
+    if mode not in ("merge", "overwrite"):
+        raise ValueError(f"unknown archive mode {mode!r}")
+    archive = archive_table(spark, archive_path)
     if mode == "overwrite":
-        write_archive(cold, archive_path, overwrite="static")
-        rows = observed_count(obs, "rows", read_archive(spark, archive_path))
+        with archive.replacing(whole=True) as staged:
+            write_archive(cold, staged)
+            rows = observed_count(obs, "rows", read_archive(spark, staged))
         report = ArchiveReport(cutoff.isoformat(), rows, -1)
         log.info("archive (overwrite): %s", report)
         return report
-    if mode != "merge":
-        raise ValueError(f"unknown archive mode {mode!r}")
 
-    archive = archive_table(spark, archive_path)
     months = [(r.year, r.month) for r in cold.select("year", "month").distinct().collect()]
-    if path_exists(spark, archive_path):
-        existing = read_archive(spark, archive_path)
-    else:
-        existing = spark.createDataFrame([], COLD_ARCHIVE)
+    existing = archive.read()
     touched = F.lit(False)
     for y in {y for y, _ in months}:
         touched = touched | ((F.col("year") == y) & F.col("month").isin([m for of, m in months if of == y]))

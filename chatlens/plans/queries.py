@@ -18,12 +18,13 @@ from chatlens.functions.timefn import DEFAULT_AS_OF
 from chatlens.operators import approx, buckets, history, keys, labels, lifecycle, profile, search, text, topics
 from chatlens.operators import classifier
 from chatlens.plans import archive as archive_jobs
-from chatlens.plans import compact
+from chatlens.plans import compact, erase, nightly, restore
 from chatlens.plans import migrate as migrate_jobs
 from chatlens.plans.report import profile_report as build_profile_report
 from chatlens.plans.report import write_profile_report
 from chatlens.session import configure, scratch_path
 
+from chatlens.sources.schemas import CHAT_MESSAGES
 from chatlens.sources.sinks import create_tables, read_archive, read_bucketed, write_archive, write_bucketed
 from chatlens.sources.tables import load_stopwords, read_table
 
@@ -378,6 +379,33 @@ def compact_target_table(spark, base):
     return spark.table(view)
 
 
+def restore_archived_messages(spark, base):
+    """Bring the first three months of 2026 back from the archive; returns the new target."""
+    target = _working_target(spark, base)
+    restore.restore_archived_messages(spark, _read(spark, base, "cold_archive"), target, ["2026-01", "2026-02", "2026-03"],
+                                      as_of=DEFAULT_AS_OF)
+    return read_bucketed(spark, target)
+
+
+def erase_user_messages(spark, base):
+    """Erase every message of one user from the export, the target and the archive; returns what remains of all three."""
+    source = scratch_path(spark, "chat_messages")
+    _read(spark, base, "chat_messages").write.parquet(source)
+    target, archive = _working_target(spark, base), _working_archive(spark, base)
+    erase.erase_user_messages(spark, ["user_1"], source, target, archive, scratch_path(spark, "erasures"))
+    rest = spark.read.schema(CHAT_MESSAGES).parquet(source)
+    stored = archive_jobs.tiered_state(spark, target, archive)
+    return stored.unionByName(rest.withColumn("tier", F.lit("source")), allowMissingColumns=True)
+
+
+def nightly_maintenance(spark, base):
+    """Migrate the export, archive cold rows, drop expired ones; returns both new tables."""
+    target, archive = _working_target(spark, base), _working_archive(spark, base)
+    nightly.nightly_maintenance(spark, _read(spark, base, "chat_messages"), target, archive, scratch_path(spark, "nightly"),
+                                as_of=DEFAULT_AS_OF)
+    return archive_jobs.tiered_state(spark, target, archive)
+
+
 # Migration.
 
 def migrate_upsert(spark, base):

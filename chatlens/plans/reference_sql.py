@@ -619,6 +619,31 @@ SELECT {_COLS} FROM bucketed_messages b WHERE NOT EXISTS (
 """
 
 # Query name -> reference SQL.
+NIGHTLY_MAINTENANCE_SQL = f"""
+WITH migrated AS ({MIGRATE_UPSERT_SQL}) {RETENTION_RUN_SQL.replace("bucketed_messages", "migrated")}
+"""
+
+RESTORE_ARCHIVED_MESSAGES_SQL = f"""
+WITH live AS (SELECT room_id, bucket_id, message_id FROM bucketed_messages WHERE {_LIVE}),
+back AS (
+  SELECT * EXCLUDE (year, month, written_at), {_AS_OF} AS written_at FROM cold_archive
+  ANTI JOIN live USING (room_id, bucket_id, message_id) WHERE bucket_id IN ('2026-01', '2026-02', '2026-03'))
+SELECT {_COLS} FROM back
+UNION ALL
+SELECT {_COLS} FROM bucketed_messages ANTI JOIN back USING (room_id, bucket_id, message_id)
+"""
+
+_ALL_ROWS = """
+SELECT 'source' AS tier, * FROM chat_messages
+UNION ALL BY NAME SELECT 'live' AS tier, * FROM bucketed_messages
+UNION ALL BY NAME SELECT 'archive' AS tier, * FROM cold_archive
+"""
+
+ERASE_USER_MESSAGES_SQL = f"""
+WITH r AS ({_ALL_ROWS})
+SELECT * FROM r ANTI JOIN (SELECT room_id, message_id FROM r WHERE user_id = 'user_1') USING (room_id, message_id)
+"""
+
 COMPACT_TARGET_TABLE_SQL = f"SELECT *, {_ORDER} AS message_order FROM bucketed_messages"
 
 _AUTHORS = "SELECT user_id, lower(trim(role)) AS role FROM chat_users"
@@ -729,4 +754,7 @@ REFERENCE_SQL = {
     "stream_unanswered_customers": STREAM_UNANSWERED_CUSTOMERS_SQL,
     "search_messages": SEARCH_MESSAGES_SQL,
     "compact_target_table": COMPACT_TARGET_TABLE_SQL,
+    "nightly_maintenance": NIGHTLY_MAINTENANCE_SQL,
+    "restore_archived_messages": RESTORE_ARCHIVED_MESSAGES_SQL,
+    "erase_user_messages": ERASE_USER_MESSAGES_SQL,
 }

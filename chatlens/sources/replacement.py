@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chatlens.sources.schemas import BUCKETED_MESSAGES, COLD_ARCHIVE
+from chatlens.sources.schemas import BUCKETED_MESSAGES, CHAT_MESSAGES, COLD_ARCHIVE
 from chatlens.sources.sinks import file_system, path_exists, touch
 
 WHOLE, PARTS = ".next-whole-", ".next-parts-"
@@ -34,6 +34,12 @@ class ReplaceableTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partitions: tuple[str, ...]):
         self.spark, self.path, self.schema, self.partitions = spark, path.rstrip("/"), schema, partitions
 
+    def read(self) -> DataFrame:
+        """The table's rows; none if it does not exist yet."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
     def _apply(self, stage: str) -> None:
         rows = self.spark.read.schema(self.schema).parquet(stage)
         copy_over(rows, self.path, self.partitions, whole=stage.startswith(self.path + WHOLE))
@@ -74,3 +80,8 @@ def bucketed_table(spark: SparkSession, path: str) -> ReplaceableTable:
 def archive_table(spark: SparkSession, path: str) -> ReplaceableTable:
     """The archive at ``path``, with any stopped replacement completed."""
     return ReplaceableTable(spark, path, COLD_ARCHIVE, ("year", "month")).finish()
+
+
+def source_table(spark: SparkSession, path: str) -> ReplaceableTable:
+    """The raw export at ``path``, with any stopped replacement completed."""
+    return ReplaceableTable(spark, path, CHAT_MESSAGES, ()).finish()
