@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.timefn import time_bucket
+from chatlens.session import stored
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -139,15 +140,17 @@ def dataset_summary(df: DataFrame, room_id: str = "room_999", top_n: int = 5) ->
     """Long ``(metric, key, value)`` summary of the target table from one grouped pass.
 
     A single ``GROUPING SETS`` aggregate counts by room, device, message type,
-    user and (room, bucket); the small per-set results are then ranked.
+    user and (room, bucket).  The counts are stored, so that the table is scanned
+    once for all metrics, and then ranked.
     """
-    grouped = (
+    grouped = stored(
         df.select("room_id", "device", "msg_type", "user_id", "bucket_id")
         .groupingSets(
             [["room_id"], ["device"], ["msg_type"], ["user_id"], ["room_id", "bucket_id"]],
             "room_id", "device", "msg_type", "user_id", "bucket_id",
         )
-        .agg(F.count(F.lit(1)).alias("value"), F.grouping_id().alias("gid"))
+        .agg(F.count(F.lit(1)).alias("value"), F.grouping_id().alias("gid")),
+        "summary_counts",
     )
     # grouping_id bits follow the column order: room_id, device, msg_type, user_id, bucket_id.
     gid = {"room_id": 0b01111, "device": 0b10111, "msg_type": 0b11011, "user_id": 0b11101, "room_bucket": 0b01110}
@@ -309,8 +312,8 @@ def top_room_share_by_month(df: DataFrame) -> DataFrame:
 
 
 def duplicate_report(df: DataFrame, key: tuple[str, ...] = ("room_id", "message_id")) -> DataFrame:
-    """Repeated rows and keys stored in several versions."""
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Repeated rows and keys stored in several versions; rows with one key and write time are copies."""
+    distinct_rows = df.groupBy(*key, "written_at").agg(F.count(F.lit(1)).alias("copies"))
     per_key = distinct_rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows")
     )

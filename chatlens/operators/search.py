@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from chatlens.operators.keys import TARGET_KEY, latest_per_key
-from chatlens.session import scratch_path, spread_for_cpu
+from chatlens.session import spread_for_cpu, stored
 from chatlens.sources.schemas import BUCKETED_COLUMNS
 
 WORD_PATTERN = r"([\p{L}\p{M}\p{N}]+)"
@@ -60,10 +60,7 @@ def search_messages(live: DataFrame, archive: DataFrame, query: str = "mất m
 
     split = spread_for_cpu(rows.select(*key, "timestamp", "live", "content")).withColumn("words", search_words("content"))
     uses = [occurrences("words", word).alias(f"uses_{i}") for i, word in enumerate(words)]
-    counted = latest_per_key(split.select(*key, "timestamp", "live", F.size("words").alias("length"), *uses), key, "live")
-    path = scratch_path(spark, "search")
-    counted.write.parquet(path)
-    counted = spark.read.schema(counted.schema).parquet(path)
+    counted = stored(latest_per_key(split.select(*key, "timestamp", "live", F.size("words").alias("length"), *uses), key, "live"), "search")
 
     stats = counted.agg(F.count("*").alias("messages"), F.avg("length").alias("length"),
                         *(F.count_if(F.col(f"uses_{i}") > 0).alias(f"with_{i}") for i in range(len(words)))).first()

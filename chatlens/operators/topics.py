@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.text import term_tokens
 from chatlens.operators.keys import TARGET_KEY
 from chatlens.operators.text import with_cleaned
-from chatlens.session import scratch_path
+from chatlens.session import stored
 
 # Words that topics are told apart by, the commonest first; others do not count.
 VOCABULARY = 20_000
@@ -59,11 +59,8 @@ def first_topic(words: Column, common: list[str], topics: int) -> Column:
 
 def learn_topics(messages: DataFrame, topics: int = 10) -> TopicModel | None:
     """Learn at most ``topics`` topics from lists of ``words``; None if no message has words."""
-    spark = messages.sparkSession
-    path = scratch_path(spark, "distinct_messages")
-    messages.filter(F.size("words") > 0).groupBy(F.array_sort("words").alias("words")).agg(
-        F.count("*").cast("double").alias("messages")).write.parquet(path)
-    distinct = spark.read.parquet(path)
+    distinct = stored(messages.filter(F.size("words") > 0).groupBy(F.array_sort("words").alias("words")).agg(
+        F.count("*").cast("double").alias("messages")), "distinct_messages")
     if distinct.isEmpty():
         return None
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY).fit(distinct)

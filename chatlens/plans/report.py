@@ -1,8 +1,8 @@
 """The profiling report: every table behind the profiling charts in one job.
 
 The target table is scanned once: a single ``GROUPING SETS`` aggregate counts
-rows by room, device, UTC hour, message type, (room, bucket) and user, and
-each chart is cut from that small result.  The raw export is scanned once
+rows by room, device, UTC hour, message type, (room, bucket) and user.  The
+counts are stored, and each chart is cut from them.  The raw export is scanned once
 for the edited share.  The job writes one folder per chart.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.operators.profile import share_pct
+from chatlens.session import stored
 
 REPORT_CHARTS = ("top_rooms", "device", "hour", "msg_type", "room_buckets", "top_users", "edited")
 
@@ -28,8 +29,8 @@ def profile_report(target: DataFrame, source: DataFrame, room_id: str = "room_99
                          F.when(F.col("room_id") == room_id, F.col("bucket_id")).alias("room_bucket"),
                          "user_id")
     sets = [["room_id"], ["device"], ["hour"], ["msg_type"], ["room_bucket"], ["user_id"]]
-    grouped = rows.groupingSets(sets, "room_id", "device", "hour", "msg_type", "room_bucket", "user_id").agg(
-        F.count(F.lit(1)).alias("cnt"), F.grouping_id().alias("gid"))
+    grouped = stored(rows.groupingSets(sets, "room_id", "device", "hour", "msg_type", "room_bucket", "user_id").agg(
+        F.count(F.lit(1)).alias("cnt"), F.grouping_id().alias("gid")), "report_counts")
     names = ["room_id", "device", "hour", "msg_type", "room_bucket", "user_id"]
 
     def level(col: str) -> DataFrame:

@@ -68,6 +68,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df, name: str):
+    """Write ``df`` to a new folder below the checkpoint root and read it back, so that it is computed once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_for_cpu(df, min_tasks: int | None = None):
     """Spread rows over at least ``min_tasks`` tasks before CPU-heavy per-row work.
 

@@ -78,6 +78,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, part: str, value) -> N
      .partitionBy(part, "batch_id").parquet(path))
 
 
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A job's output with its declared schema, as an output without rows leaves no file to take one from."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 class FirstDeliveries:
     """Exact first delivery of each (room_id, message_id), batch after batch.
 
@@ -127,8 +134,10 @@ class FirstDeliverySink:
         finally:
             batch.unpersist()
 
-    def result(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("batch_id", "key_day")
+    def result(self, feed: DataFrame) -> DataFrame:
+        """Everything written so far, with the columns that rows of ``feed`` get; none if the feed had no rows."""
+        schema = (self.transform(feed) if self.transform else feed).schema
+        return read_output(feed.sparkSession, self.path, schema)
 
 
 class WindowedSink:
@@ -151,6 +160,7 @@ class WindowedSink:
         self.path = path
         self.schema = None
         self.deliveries = FirstDeliveries(keys_path)
+        self.progress_path = keys_path.rstrip("/") + "-progress"
         self.counted = counted
         self.aggregate = aggregate
         self.final_path = final_path
@@ -169,6 +179,7 @@ class WindowedSink:
             self.schema = partials.schema.add("window_day", "date").add("batch_id", "long")
             _write_batch(partials, self.path, batch_id, "window_day", F.to_date("window_start"))
             self.deliveries.record(first, batch_id)
+            self._record_progress(first, batch_id)
             first.unpersist()
             if self.final_path:
                 self._emit_closed(spark, batch_id, previous)
@@ -176,11 +187,15 @@ class WindowedSink:
             batch.unpersist()
 
     def _progress(self, spark: SparkSession, batch_id: int):
-        """Latest arrival recorded by the batches before ``batch_id``."""
-        if not path_exists(spark, self.deliveries.keys_path):
+        """Latest arrival up to the last batch before ``batch_id``; each batch leaves one row with it."""
+        if not path_exists(spark, self.progress_path):
             return None
-        keys = spark.read.schema(EMITTED_KEYS).parquet(self.deliveries.keys_path).filter(F.col("batch_id") < batch_id)
-        return keys.agg(F.max("arrived_at")).first()[0]
+        rows = spark.read.schema("latest timestamp, batch_id bigint").parquet(self.progress_path)
+        return rows.filter(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+
+    def _record_progress(self, first: DataFrame, batch_id: int) -> None:
+        row = first.agg(F.max("arrived_at").alias("latest")).coalesce(1)
+        row.write.mode("overwrite").parquet(f"{self.progress_path}/batch_id={batch_id}")
 
     def _emit_closed(self, spark: SparkSession, batch_id: int, previous) -> None:
         current = self._progress(spark, batch_id + 1)
@@ -203,10 +218,6 @@ class WindowedSink:
         (final.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.final_path))
 
-    def partials(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(self.schema) if self.schema else spark.read
-        return reader.parquet(self.path).drop("batch_id", "window_day")
-
-    def final(self, spark: SparkSession) -> DataFrame:
-        """Windows emitted once, after they could no longer change."""
-        return spark.read.parquet(self.final_path).drop("batch_id")
+    def partials(self, feed: DataFrame) -> DataFrame:
+        """Partial results of all batches, with the columns that rows of ``feed`` get."""
+        return read_output(feed.sparkSession, self.path, self.aggregate(self.counted(feed)).schema)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chatlens.functions.text import clean_text
 from chatlens.functions.timeuuid import is_timeuuid
@@ -22,7 +23,7 @@ from chatlens.operators.text import stopword_list
 from chatlens.sources.replacement import bucketed_table
 from chatlens.sources.schemas import BUCKETED_COLUMNS, BUCKETED_MESSAGES
 from chatlens.sources.sinks import path_exists, read_bucketed, write_bucketed
-from chatlens.streaming.feed import FirstDeliverySink, WindowedSink, run_available
+from chatlens.streaming.feed import FirstDeliverySink, WindowedSink, read_output, run_available
 
 DEFAULT_LATENESS_SECONDS = 2 * 3600
 
@@ -111,13 +112,14 @@ def run_dedup(spark: SparkSession, feed: DataFrame, out_path: str, checkpoint: s
               transform=None) -> DataFrame:
     sink = FirstDeliverySink(out_path, transform)
     run_available(feed, checkpoint, sink=sink)
-    return sink.result(spark)
+    return sink.result(feed)
 
 
 def run_late_rows(spark: SparkSession, feed: DataFrame, out_path: str, checkpoint: str,
                   allowed_lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
-    run_available(late_rows(feed, allowed_lateness_seconds), checkpoint, path=out_path)
-    return spark.read.parquet(out_path)
+    late = late_rows(feed, allowed_lateness_seconds)
+    run_available(late, checkpoint, path=out_path)
+    return read_output(spark, out_path, late.schema)
 
 
 def run_window_counts(spark: SparkSession, feed: DataFrame, out_path: str, checkpoint: str,
@@ -139,7 +141,7 @@ def run_window_counts(spark: SparkSession, feed: DataFrame, out_path: str, check
     run_available(feed, checkpoint, sink=sink)
     if side is not None:
         side.awaitTermination()
-    return window_totals(sink.partials(spark))
+    return window_totals(sink.partials(feed))
 
 
 def closed_windows(spark: SparkSession, out_path: str) -> DataFrame:
@@ -147,7 +149,7 @@ def closed_windows(spark: SparkSession, out_path: str) -> DataFrame:
 
     ``out_path`` is the output folder of ``run_window_counts``.
     """
-    return spark.read.schema(WINDOW_COUNTS).parquet(out_path.rstrip("/") + "-final").drop("batch_id")
+    return read_output(spark, out_path.rstrip("/") + "-final", StructType.fromDDL(WINDOW_COUNTS))
 
 
 def run_sentiment_windows(spark: SparkSession, feed: DataFrame, stopwords: DataFrame, terms: DataFrame,
@@ -156,7 +158,7 @@ def run_sentiment_windows(spark: SparkSession, feed: DataFrame, stopwords: DataF
     sink = WindowedSink(out_path, out_path.rstrip("/") + "-keys",
                         lambda first: counted(first, allowed_lateness_seconds), sentiment_partials(stopwords, terms))
     run_available(feed, checkpoint, sink=sink)
-    return sentiment_totals(sink.partials(spark))
+    return sentiment_totals(sink.partials(feed))
 
 
 def run_clean(spark: SparkSession, feed: DataFrame, stopwords: DataFrame, out_path: str,

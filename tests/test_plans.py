@@ -77,3 +77,29 @@ def test_lifetime_filter_reaches_the_scan(spark, scratch):
     spark.sql("select timestamp'2026-12-01 00:00:00' written_at union all select null").write.parquet(path)
     plan = expire_ttl(spark.read.parquet(path), "2026-12-02T00:00:00+00:00")._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(written_at," in plan.split("PushedFilters:")[1]
+
+
+def test_reports_scan_each_input_once(spark, sf001):
+    """Rows that the scans of the target give out while a report is made and read, by a counter in the plan."""
+    from chatlens.plans.report import profile_report
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    df = read_table(spark, sf001, "bucketed_messages")
+    source = read_table(spark, sf001, "chat_messages")
+    rows = df.mapInArrow(counted, df.schema)
+    for report in (lambda: profile_report(rows, source), lambda: profile.dataset_summary(rows)):
+        before = read.value
+        report().collect()
+        assert read.value - before == df.count()
+
+
+def test_preview_gives_unchanged_rows(spark, sf001):
+    df = read_table(spark, sf001, "bucketed_messages")
+    rows = history.preview(df, 5).collect()
+    assert len(rows) == 5 and set(rows) <= set(df.collect())

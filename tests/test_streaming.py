@@ -56,10 +56,10 @@ def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     rest = feed.filter(F.col("stream_offset") >= 100)
     sink(half, 0)
     sink(rest, 1)
-    once = normalized(sink.result(spark).collect())
+    once = normalized(sink.result(feed).collect())
     sink(rest, 1)
-    assert normalized(sink.result(spark).collect()) == once
-    keys = [(r.room_id, r.message_id) for r in sink.result(spark).collect()]
+    assert normalized(sink.result(feed).collect()) == once
+    keys = [(r.room_id, r.message_id) for r in sink.result(feed).collect()]
     assert len(keys) == len(set(keys))
 
 
@@ -123,8 +123,24 @@ def test_copy_delivered_weeks_later_is_dropped(spark, scratch):
     row = "'r' room_id, '5d2f3c00-56ae-11f0-8000-0123456789ab' message_id"
     sink = FirstDeliverySink(f"{scratch}/out")
     for batch, day in enumerate(("2026-12-01", "2026-12-21")):
-        sink(spark.sql(f"select {batch} stream_offset, {row}, timestamp'{day}' arrived_at"), batch)
-    assert sink.result(spark).count() == 1
+        feed = spark.sql(f"select {batch} stream_offset, {row}, timestamp'{day}' arrived_at")
+        sink(feed, batch)
+    assert sink.result(feed).count() == 1
+
+
+def test_feed_without_rows(spark, sf001, scratch):
+    """Every job over a feed that has a file but no row gives its columns and no row."""
+    from chatlens.streaming.waits import run_unanswered
+
+    read_table(spark, sf001, "message_stream").limit(0).coalesce(1).write.parquet(f"{scratch}/feed")
+    feed, paths = read_feed(spark, f"{scratch}/feed"), (f"{scratch}/{n}" for n in range(99))
+    words, terms, users = (read_table(spark, sf001, t) for t in ("stopwords", "sentiment_terms", "chat_users"))
+    out = f"{scratch}/windows"
+    results = [jobs.run_dedup(spark, feed, next(paths), next(paths)), jobs.run_late_rows(spark, feed, next(paths), next(paths)),
+               jobs.run_clean(spark, feed, words, next(paths), next(paths)), jobs.run_window_counts(spark, feed, out, next(paths)),
+               jobs.closed_windows(spark, out), jobs.run_sentiment_windows(spark, feed, words, terms, next(paths), next(paths)),
+               run_unanswered(spark, feed, users, next(paths), next(paths))]
+    assert all(df.columns and df.count() == 0 for df in results)
 
 
 def waits_of(spark, scratch, name, sf001, batches):
