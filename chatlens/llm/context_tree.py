@@ -164,8 +164,14 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.diff(np.append(first, len(keys)))
 
 
-def _merged(parts: list[np.ndarray]) -> np.ndarray:
-    return _distinct(np.concatenate(parts))[0] if parts else np.zeros(0, np.uint64)
+def _merged(parts: list[np.ndarray], ranges: int = 16) -> np.ndarray:
+    """The sorted distinct keys of several sorted lists, one range of keys at a time to save memory."""
+    longest = max(parts, key=len, default=np.zeros(0, np.uint64))
+    if not len(longest):
+        return longest
+    bounds = longest[len(longest) * np.arange(1, ranges) // ranges]
+    cuts = [np.concatenate([[0], np.searchsorted(part, bounds), [len(part)]]) for part in parts]
+    return np.concatenate([_distinct(np.concatenate([part[cut[i]:cut[i + 1]] for part, cut in zip(parts, cuts)]))[0] for i in range(ranges)])
 
 
 def ask_subtrees(groups: DataFrame, number: int) -> DataFrame:

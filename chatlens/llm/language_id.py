@@ -4,11 +4,13 @@ The script of a word narrows its languages to those that were seen in this
 script.  Each remaining language scores the word by its character n-grams.  The
 best sequence of languages over a text, where every change of language costs a
 penalty, labels spans of mixed-language texts; the text's language is the one
-with the most words.  ``und`` competes as a language of its own: it takes words in
-scripts that no learnt language uses, and runs of words whose n-grams are rarer
-in every learnt language than that language's own text has them.
+with the most words.  For dropping texts in other languages, an unknown language
+can compete, too: it takes words in scripts that no learnt language uses, and runs
+of words whose n-grams are rarer in every learnt language than that language's own
+text has them.
 
-NULL texts and texts without a letter are ``und`` with score 0.  Ties go to the
+NULL texts and texts without a letter are ``und`` with score 0; every other text
+gets the learnt language that suits it best.  Ties go to the
 language that sorts first.  Repeated rows get equal results.  Without any
 training text, every text is ``und``.  Extra columns are not carried.
 """
@@ -69,8 +71,8 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
     order = np.argsort(-counts, kind="stable")
     begin, ordered = first[:-1][order], counts[order]
     alive = np.searchsorted(-ordered, -np.arange(int(ordered[0]) if len(ordered) else 0), "left")
-    came = np.empty(scores.shape, np.int8)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    came = np.empty(scores.shape, np.int16)
+    own = np.arange(scores.shape[1], dtype=np.int16)
     state = np.zeros((len(counts), scores.shape[1]))
     for step, n in enumerate(alive):
         now = state[:n]
@@ -79,7 +81,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
         stay = now >= switched[:, None]
         came[begin[:n] + step] = np.where(stay, own, best[:, None])
         state[:n] = np.where(stay, now, switched[:, None]) + scores[begin[:n] + step]
-    path = np.empty(len(scores), np.int8)
+    path = np.empty(len(scores), np.int16)
     at = state.argmax(1)
     for step in range(len(alive) - 1, -1, -1):
         n = alive[step]
@@ -97,13 +99,13 @@ class LanguageModel:
     tables: np.ndarray
     in_script: np.ndarray
 
-    def spans(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Language number of every word (the last: unknown), and the number of words before each text."""
+    def spans(self, texts: list[bytes], unknown: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Language number of every word (the last: unknown, if allowed), and the number of words before each text."""
         batch = Texts(texts, WORDS)
         starts, ends, first = batch.words()
         scores = word_sums(batch, starts, ends, list(self.tables), GRAMS)[0] / len(GRAMS)
         script = word_scripts(batch, starts)
-        allowed = np.pad(self.in_script[script], ((0, 0), (0, 1)), constant_values=True)
+        allowed = np.pad(self.in_script[script], ((0, 0), (0, 1)), constant_values=unknown)
         # Signs that stand alone belong to the words around them.
         neutral = (script == SIGNS) & ~self.in_script[script].any(1)
         scores = np.where(neutral[:, None], 0.0, np.where(allowed, scores, -1e3))
@@ -147,14 +149,14 @@ def fit(sample: DataFrame) -> LanguageModel:
 SPANS = "array<struct<lang: string, words: int>>"
 
 
-def text_languages(model: LanguageModel, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def text_languages(model: LanguageModel, texts: list[bytes], others: bool) -> tuple[np.ndarray, ...]:
     """Per text: language number (the last: unknown) and share of words in it, share of words in any known one;
-    then every word's language and text, and the words before each text."""
+    then every word's language and text, and the words before each text.  Words can be in ``others`` than the known ones."""
     unknown, number = len(model.languages), len(texts)
     if unknown:
-        path, first = model.spans(texts)
+        path, first = model.spans(texts, others)
     else:
-        path, first = np.zeros(0, np.int8), np.zeros(number + 1, np.int64)
+        path, first = np.zeros(0, np.int16), np.zeros(number + 1, np.int64)
     counts = np.diff(first)
     owner = np.repeat(np.arange(number), counts)
     votes = np.bincount(owner * (unknown + 1) + path, minlength=number * (unknown + 1)).reshape(number, -1)
@@ -177,7 +179,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = pa.array([*model.languages, UNKNOWN])
         for batch in batches:
             for row, texts in text_slices(batch.column(1), 4 << 20):
-                best, share, _, path, owner, first = text_languages(model, texts)
+                best, share, _, path, owner, first = text_languages(model, texts, others=False)
                 new = np.flatnonzero(np.diff(owner * len(names) + path, prepend=-1))
                 spans = pa.StructArray.from_arrays(
                     [names.take(pa.array(path[new])), pa.array(np.diff(np.append(new, len(path))).astype(np.int32))],
@@ -198,7 +200,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(batch.schema.names.index("text"))
-            found = [text_languages(shared.value, texts)[2] for _, texts in text_slices(column, 4 << 20)]
+            found = [text_languages(shared.value, texts, others=True)[2] for _, texts in text_slices(column, 4 << 20)]
             keep = [(known > 0) & (known >= least_share) for known in found]
             yield batch.filter(pa.array(np.concatenate(keep or [np.zeros(0, bool)])))
 

@@ -31,8 +31,7 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
     Rows that repeat a doc_id and a text (but for white space) are one document, of which one row stays.
     """
-    ids = kept.select(F.col("doc_id").alias("kept_id"))
-    out = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    out = docs.alias("docs").join(kept.select("doc_id").alias("kept"), F.col("docs.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi")
     if docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
         return out
     squeezed = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", "")

@@ -172,7 +172,39 @@ def test_unknown_languages_are_dropped_and_mixed_texts_kept(spark):
              "talo ja puutarha olivat siellä sinä päivänä ja hän sanoi että sataa ennen iltaa"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert [r.doc_id for r in language_id.keep_identified(docs, model, 0.5).collect()] == [0]
-    assert [r.lang_pred for r in language_id.identify(docs, model).orderBy("doc_id").collect()][1:] == ["und"] * 3
+    assert {r.lang_pred for r in language_id.identify(docs, model).collect()} <= set(known)  # the best of the learnt ones
+
+
+def test_many_languages(spark):
+    """Made-up languages, each with words of its own."""
+    words = lambda k: " ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26)}q{chr(97 + (k * 7 + i) % 26)}" for i in range(8))
+    model = language_id.train([(words(k) + " ").encode() * 4 for k in range(200)], [f"l{k:03}" for k in range(200)])
+    docs = spark.createDataFrame([(k, words(k)) for k in range(200)], "doc_id bigint, text string")
+    assert all(r.lang_pred == f"l{r.doc_id:03}" for r in language_id.identify(docs, model).collect())
+
+
+def brute_force_path(scores, penalty):
+    """The best of all sequences of languages for one text."""
+    from itertools import product
+
+    worth = lambda path: sum(scores[i][k] for i, k in enumerate(path)) - penalty * sum(a != b for a, b in zip(path, path[1:]))
+    return max(product(range(len(scores[0])), repeat=len(scores)), key=worth)
+
+
+def test_paths_equal_brute_force():
+    draw = np.random.default_rng(4)
+    sizes = [5, 0, 1, 7, 3]
+    scores = draw.standard_normal((sum(sizes), 3)) * 3
+    first = np.cumsum([0, *sizes])
+    path = language_id.best_path(scores, first, 2.0)
+    for a, b in zip(first, first[1:]):
+        assert a == b or tuple(path[a:b]) == brute_force_path(scores[a:b], 2.0)
+
+
+def test_kept_documents_with_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (None, "c", "z")], "doc_id bigint, text string, kept_id string")
+    kept = spark.createDataFrame([(2,), (None,)], "doc_id bigint")
+    assert sorted(r.text for r in keep_documents(docs, kept).collect()) == ["b", "c"]
 
 
 def test_licences_by_ordered_sentences(spark, odd_docs):
