@@ -1,9 +1,10 @@
 """Language-model scores by context-tree weighting over bytes, beside a smoothed word baseline.
 
-A byte's contexts are the bytes before it: none, the last one, and so on to the
-last ``DEPTH``.  Every context met in training estimates the next byte from its
-own counts, and the estimates of all depths are mixed by how well they coded the
-training texts.  ASCII letters count without case.
+A byte is eight binary choices, from its highest bit on.  A choice's contexts are
+the bits of the byte so far and the bytes before it: none, the last one, and so on
+to the last ``DEPTH``.  Every context met in training estimates the next bit from
+its own counts as Krichevsky and Trofimov do, and the estimates of all depths are
+mixed by how well they coded the training texts.  ASCII letters count without case.
 
 The tree grows with the corpus and never leaves the cluster: texts are kept in
 groups of some megabytes, each group sends its distinct contexts with their
@@ -32,9 +33,9 @@ from pyspark.sql import functions as F
 from chatlens.llm.storage import stored
 from chatlens.llm.textbatch import Texts, mix, text_slices
 
-DEPTH = 7  # with the byte that follows, a context fills one 64-bit number
+DEPTH = 6
 TOP = 3
-PRIOR = 1 / 256  # what each byte value counts before it is seen
+REACH = 7  # context bytes that fill one 64-bit number with the byte that follows
 BLOCK_BYTES = 8 << 20
 GROUP_BYTES = 16 << 20
 SUBTREE_BYTES = 8 << 20
@@ -42,19 +43,24 @@ END = 0xFF  # no byte of UTF-8 text; it ends each text and stands before its fir
 NEXT = np.uint64(0xFF)
 
 
+def kept(depth: int) -> np.uint64:
+    """The part of a number that holds the last ``depth`` context bytes."""
+    return np.uint64((1 << 64) - (1 << 8 * (8 - depth)) & (1 << 64) - 1)
+
+
 def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of lower-cased texts, ends included: context and byte as one number; the first of each text.
 
     The latest context byte is the highest, so that sorted numbers follow the tree; the lowest is the byte itself.
     """
-    mark = bytes([END]) * (DEPTH + 1)
+    mark = bytes([END]) * (REACH + 1)
     data = np.frombuffer(mark + mark.join(t.lower() for t in texts) + mark, np.uint8)
-    keys = np.ndarray((len(data) - len(mark),), "<u8", data, strides=(1,)) & ~NEXT | data[len(mark):]
+    keys = np.ndarray((len(data) - len(mark),), "<u8", data, strides=(1,)) & kept(DEPTH) | data[len(mark):]
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + len(mark)
     scored = np.ones(len(keys), bool)
     for extra in range(1, len(mark)):
         scored[np.cumsum(sizes) - extra] = False
-    return keys[scored], np.cumsum(sizes - DEPTH) - (sizes - DEPTH)
+    return keys[scored], np.cumsum(sizes - REACH) - (sizes - REACH)
 
 
 def _starts(ordered: np.ndarray) -> np.ndarray:
@@ -71,33 +77,56 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(shift)
 
 
-def mix_levels(keys: np.ndarray, counts: np.ndarray, depths: range, below: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Mix the estimates of the given depths, deepest first.
+# Logarithms of gamma(n + 1/2) / gamma(1/2) and of gamma(n + 1), for the small counts that most contexts have.
+HALF = _log_gamma(np.arange(4096) + 0.5) - _log_gamma(np.array([0.5]))
+WHOLE = _log_gamma(np.arange(4096) + 1.0)
+
+
+def _log_counts(table: np.ndarray, shift: float, counts: np.ndarray) -> np.ndarray:
+    out, large = table[np.minimum(counts, len(table) - 1)], np.flatnonzero(counts >= len(table))
+    out[large] = _log_gamma(counts[large] + shift) - (_log_gamma(np.array([0.5])) if shift == 0.5 else 0)
+    return out
+
+
+def _changes(ordered: np.ndarray) -> np.ndarray:
+    """Where a sorted array has a value for the first time."""
+    return np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]
+
+
+def mix_levels(keys: np.ndarray, counts: np.ndarray, depths: range, below: list[np.ndarray] | None = None) -> tuple:
+    """Mix the estimates of the given depths, deepest first, for every bit of the next byte.
 
     ``keys`` are sorted and distinct, ``counts`` their occurrences in training;
-    ``below`` is the log weight of each of their contexts if deeper levels are
-    mixed already.  A key's probability is the first array returned plus the
-    second times its probability in the deeper levels.  Then come the keys,
-    counts and log weights of the last level.
+    ``below`` has, for each bit, the log weights of the contexts in ``keys`` if
+    deeper levels are mixed already.  The chance of a key's bit is its entry in the
+    first array returned plus that in the second times the bit's chance in the
+    deeper levels.  Then come the keys, counts and log weights of the last level.
     """
-    add, factor, at = np.zeros(len(keys)), np.ones(len(keys)), np.arange(len(keys))
+    add, factor, at = np.zeros((8, len(keys)), np.float32), np.ones((8, len(keys)), np.float32), np.arange(len(keys))
     for depth in depths:
-        inner = keys[_starts(keys & ~NEXT)]
-        kept = np.uint64((1 << 64) - (1 << 8 * (8 - depth)) & (1 << 64) - 1)
-        keys, up = np.unique(keys & (kept | NEXT), return_inverse=True)
-        counts, at = np.bincount(up, counts, len(keys)), up[at]
-        first = _starts(keys & kept)
-        total = np.add.reduceat(counts, first)
-        weight = np.add.reduceat(_log_gamma(counts + PRIOR) - _log_gamma(np.array([PRIOR])), first) - _log_gamma(total + 256 * PRIOR)
-        stop = np.ones(len(first))
-        if below is not None:
-            deeper = np.bincount(np.searchsorted(keys[first] & kept, inner & kept), below, len(first))
-            own, weight = weight, np.logaddexp(weight, deeper) - np.log(2)
-            stop = np.exp(own - np.log(2) - weight)
-        sizes = np.diff(np.append(first, len(keys)))
-        stop, chance = np.repeat(stop, sizes), (counts + PRIOR) / np.repeat(total + 256 * PRIOR, sizes)
-        add, factor = (stop * chance)[at] + (1 - stop)[at] * add, (1 - stop)[at] * factor
-        below = weight
+        inner = keys
+        keys, up = np.unique(keys & (kept(depth) | NEXT), return_inverse=True)
+        counts, at, weights = np.bincount(up, counts, len(keys)).astype(np.int64), up[at], []
+        for bit in range(8):
+            # Keys are sorted, so those that agree up to and with this bit stand together.
+            with_bit = _changes(keys >> np.uint64(7 - bit))
+            first = np.flatnonzero(with_bit)
+            context = _changes(keys[first] >> np.uint64(8 - bit))
+            start, of_bit, number = np.flatnonzero(context), np.cumsum(with_bit) - 1, np.cumsum(context) - 1
+            seen = np.add.reduceat(counts, first) if len(first) else counts
+            total = np.add.reduceat(seen, start) if len(start) else seen
+            weight = np.bincount(number, _log_counts(HALF, 0.5, seen), len(start)) - _log_counts(WHOLE, 1.0, total)
+            stop = np.ones(len(start))
+            if below is not None:
+                longer = np.flatnonzero(_changes(inner >> np.uint64(8 - bit)))
+                deeper = np.bincount(number[of_bit[up[longer]]], below[bit], len(start))
+                own, weight = weight, np.logaddexp(weight, deeper) - np.log(2)
+                stop = np.exp(own - np.log(2) - weight)
+            chance, place = stop[number] * (seen + 0.5) / (total[number] + 1), of_bit[at]
+            rest = (1 - stop)[number].astype(np.float32)[place]
+            add[bit], factor[bit] = chance[place] + rest * add[bit], factor[bit] * rest
+            weights.append(weight)
+        below = weights
     return add, factor, keys, counts, below
 
 
@@ -211,12 +240,12 @@ def solve_subtrees(asked: DataFrame) -> DataFrame:
         task = table["task"][0].as_py()
         parts = [np.cumsum(_unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in table["keys"]]
         keys = _merged(parts)
-        counts = np.zeros(len(keys))
+        counts = np.zeros(len(keys), np.int64)
         for some, times in zip(parts, table["counts"]):
             counts[np.searchsorted(keys, some)] += _unpack(times.as_py(), np.uint32)
-        chance, _, *root = mix_levels(keys, counts, range(DEPTH, TOP - 1, -1))
-        chance = chance.astype(np.float32)
-        answers = [_pack(chance[np.searchsorted(keys, some)]) for some in parts]
+        chance, _, top_keys, top_counts, weights = mix_levels(keys, counts, range(DEPTH, TOP - 1, -1))
+        chance, root = chance.astype(np.float16), (top_keys, top_counts, np.concatenate(weights))
+        answers = [_pack(chance[:, np.searchsorted(keys, some)].ravel()) for some in parts]
         none = [None] * len(parts)
         return pa.table({
             "part": pa.array([*table["part"].to_pylist(), None], pa.int64()), "task": pa.array([task] * (len(parts) + 1), pa.int32()),
@@ -229,13 +258,18 @@ def solve_subtrees(asked: DataFrame) -> DataFrame:
 
 def mix_top(roots: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of ``TOP`` context bytes, and what the levels above add to and leave of their subtree's probability."""
-    parts = [[_unpack(x.as_py(), kind) for x in roots[name]] for name, kind in (("keys", np.uint64), ("counts", float), ("weights", float))]
-    if not parts[0]:
-        return np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
-    inner = np.concatenate([keys[_starts(keys & ~NEXT)] & ~NEXT for keys in parts[0]])
-    keys, counts, weights = map(np.concatenate, parts)
+    keys, counts, weights = ([_unpack(x.as_py(), kind) for x in roots[name]] for name, kind in (
+        ("keys", np.uint64), ("counts", np.int64), ("weights", float)))
+    if not keys:
+        return np.zeros(0, np.uint64), np.zeros((8, 0)), np.zeros((8, 0))
+    below = []
+    for bit in range(8):
+        inner = [k[_changes(k >> np.uint64(8 - bit))] for k in keys]
+        own, weights = zip(*(np.split(w, [len(k)]) for w, k in zip(weights, inner)))
+        below.append(np.concatenate(own)[np.argsort(np.concatenate(inner))])
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
     order = np.argsort(keys)
-    add, factor, *_ = mix_levels(keys[order], counts[order], range(TOP - 1, -1, -1), weights[np.argsort(inner)])
+    add, factor, *_ = mix_levels(keys[order], counts[order], range(TOP - 1, -1, -1), below)
     return keys[order], add, factor
 
 
@@ -268,7 +302,7 @@ def score_by_contexts(docs: DataFrame) -> DataFrame:
     number = 1 + size // SUBTREE_BYTES
     tree = stored(solve_subtrees(ask_subtrees(groups, number)), "context-tree")
     shared = docs.sparkSession.sparkContext.broadcast(mix_top(tree.filter("part is null").select("keys", "counts", "weights").toArrow()))
-    root = np.uint64((1 << 64) - (1 << 8 * (8 - TOP))) | NEXT
+    root = kept(TOP) | NEXT
 
     def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
         doc_ids, held_out, sizes = (group[name].combine_chunks().flatten() for name in ("doc_ids", "held_out", "sizes"))
@@ -276,12 +310,14 @@ def score_by_contexts(docs: DataFrame) -> DataFrame:
         keys = _merged([_distinct(contexts(texts)[0])[0] for _, texts in _pieces(sizes, blob)])
         order, _ = _by_subtree(keys, number)
         costs = np.empty(len(keys), np.float32)
-        costs[order] = np.concatenate([_unpack(x.as_py(), np.float32) for x in answers.sort_by("task")["chances"]])
         top, add, factor = shared.value
-        for i in range(0, len(keys), 1 << 18):
-            some = slice(i, i + (1 << 18))
+        done = 0
+        for answer in answers.sort_by("task")["chances"]:
+            chance = _unpack(answer.as_py(), np.float16).reshape(8, -1).astype(np.float32)
+            some = order[done:done + chance.shape[1]]
             at = np.searchsorted(top, keys[some] & root)
-            costs[some] = np.log10(add[at] + factor[at] * costs[some])
+            costs[some] = np.log10(add[:, at] + factor[:, at] * chance).sum(axis=0)
+            done += len(some)
         scores = np.empty(len(sizes))
         for before, texts in _pieces(sizes, blob):
             own, first = contexts(texts)

@@ -251,8 +251,9 @@ def test_context_tree_is_a_distribution():
     keys, _ = context_tree.contexts([b"abab", b"abba"])
     every = np.unique((keys & ~context_tree.NEXT)[:, None] | np.arange(256, dtype=np.uint64))
     counts = np.bincount(np.searchsorted(every, keys), minlength=len(every))
-    chance, rest, *_ = context_tree.mix_levels(every, counts, range(context_tree.DEPTH, -1, -1))
-    assert chance.reshape(-1, 256).sum(1) == pytest.approx(1, abs=1e-9) and not rest.any()
+    bits, rest, *_ = context_tree.mix_levels(every, counts, range(context_tree.DEPTH, -1, -1))
+    chance = bits.astype(float).prod(axis=0)
+    assert chance.reshape(-1, 256).sum(1) == pytest.approx(1, abs=1e-6) and not rest.any()
 
 
 def test_context_tree_uses_long_contexts_of_any_script(spark):
@@ -264,6 +265,60 @@ def test_context_tree_uses_long_contexts_of_any_script(spark):
     keys = [context_tree.contexts([t.encode()])[0] for t in texts]
     every, at = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.bincount(at[:sum(map(len, keys[:20]))], minlength=len(every))
-    chance = dict(zip(every, context_tree.mix_levels(every, counts, range(context_tree.DEPTH, -1, -1))[0]))
-    assert {r.doc_id: r.score for r in rows} == pytest.approx({i: sum(log10(chance[k]) for k in own) for i, own in enumerate(keys)}, rel=1e-5)
+    bits = context_tree.mix_levels(every, counts, range(context_tree.DEPTH, -1, -1))[0]
+    chance = dict(zip(every, bits.astype(float).prod(axis=0)))
+    assert {r.doc_id: r.score for r in rows} == pytest.approx({i: sum(log10(chance[k]) for k in own) for i, own in enumerate(keys)}, rel=5e-4)
     assert all(r.bits_per_byte < 0.15 for r in rows)  # one free choice in eight bytes
+
+
+def plain_context_tree(texts, query):
+    """log10 probability of ``query`` after ``texts``, by one recursive tree of contexts for every run of leading bits."""
+    from functools import cache
+    from math import lgamma, log, pi
+
+    depth, end = context_tree.DEPTH, bytes([context_tree.END])
+    pad = lambda t: end * depth + t + end
+    seen = Counter()  # (context, leading bits) -> next bits
+    for text in map(pad, texts):
+        for i in range(depth, len(text)):
+            bits = f"{text[i]:08b}"
+            for d in range(depth + 1):
+                for k in range(8):
+                    seen[text[i - d:i], bits[:k], bits[k]] += 1
+    counts = lambda context, bits: (seen[context, bits, "0"], seen[context, bits, "1"])
+
+    def own(context, bits):
+        a, b = counts(context, bits)
+        return lgamma(a + 0.5) + lgamma(b + 0.5) - log(pi) - lgamma(a + b + 1)
+
+    longer = {}
+    for context, _, _ in list(seen):
+        longer.setdefault(context[1:], set()).add(context) if context else None
+
+    @cache
+    def weight(context, bits):
+        if len(context) == depth:
+            return own(context, bits)
+        deeper = sum(weight(c, bits) for c in longer.get(context, ()))
+        return np.logaddexp(own(context, bits), deeper) - log(2)
+
+    total = 0.0
+    for i in range(depth, len(pad(query))):
+        text, bits = pad(query), f"{pad(query)[i]:08b}"
+        for k in range(8):
+            chance = None
+            for d in range(depth, -1, -1):
+                context = text[i - d:i]
+                a, b = counts(context, bits[:k])
+                estimate = ((a, b)[int(bits[k])] + 0.5) / (a + b + 1)
+                stop = 1 if d == depth else np.exp(own(context, bits[:k]) - log(2) - weight(context, bits[:k]))
+                chance = stop * estimate + (1 - stop) * (chance or 0)
+            total += log10(chance)
+    return total
+
+
+def test_context_tree_equals_plain_version(spark):
+    texts = ["the cat sat on the mat", "the hat", "Ünlü the cat", "", "that cat sat"]
+    rows = context_tree.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), F.col("doc_id") == 4).collect()
+    texts = [t.encode().lower() for t in texts]
+    assert {r.doc_id: r.score for r in rows} == pytest.approx({i: plain_context_tree(texts[:4], t) for i, t in enumerate(texts)}, rel=5e-4)
