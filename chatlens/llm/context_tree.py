@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -233,27 +234,41 @@ def ask_subtrees(groups: DataFrame, number: int) -> DataFrame:
     return groups.select("part", "held_out", "sizes", "texts").mapInArrow(run, "part bigint, task int, keys binary, counts binary")
 
 
-def solve_subtrees(asked: DataFrame) -> DataFrame:
-    """Probabilities within the subtrees for every group, and the subtrees' roots in rows without a group."""
+def _subtree(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The keys each group asks one subtree task for; all keys and their training counts."""
+    parts = [np.cumsum(_unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in table["keys"]]
+    keys = _merged(parts)
+    counts = np.zeros(len(keys), np.int64)
+    for some, times in zip(parts, table["counts"]):
+        counts[np.searchsorted(keys, some)] += _unpack(times.as_py(), np.uint32)
+    return parts, keys, counts
+
+
+def subtree_roots(asked: DataFrame) -> DataFrame:
+    """The roots of all subtrees: their keys, counts and log weights."""
+
+    def solve(table: pa.Table) -> pa.Table:
+        _, keys, counts = _subtree(table)
+        *_, keys, counts, weights = mix_levels(keys, counts, range(DEPTH, TOP - 1, -1))
+        return pa.table({name: pa.array([_pack(x)], pa.binary()) for name, x in (
+            ("keys", keys), ("counts", counts), ("weights", np.concatenate(weights)))})
+
+    return asked.groupBy("task").applyInArrow(solve, "keys binary, counts binary, weights binary")
+
+
+def context_costs(asked: DataFrame, top: Broadcast) -> DataFrame:
+    """The log10 probability of every key that a group asked for, all depths mixed, one row per group and subtree task."""
 
     def solve(table: pa.Table) -> pa.Table:
-        task = table["task"][0].as_py()
-        parts = [np.cumsum(_unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in table["keys"]]
-        keys = _merged(parts)
-        counts = np.zeros(len(keys), np.int64)
-        for some, times in zip(parts, table["counts"]):
-            counts[np.searchsorted(keys, some)] += _unpack(times.as_py(), np.uint32)
-        chance, _, top_keys, top_counts, weights = mix_levels(keys, counts, range(DEPTH, TOP - 1, -1))
-        chance, root = chance.astype(np.float16), (top_keys, top_counts, np.concatenate(weights))
-        answers = [_pack(chance[:, np.searchsorted(keys, some)].ravel()) for some in parts]
-        none = [None] * len(parts)
-        return pa.table({
-            "part": pa.array([*table["part"].to_pylist(), None], pa.int64()), "task": pa.array([task] * (len(parts) + 1), pa.int32()),
-            "chances": pa.array([*answers, None], pa.binary()),
-            **{name: pa.array([*none, _pack(x)], pa.binary()) for name, x in zip(("keys", "counts", "weights"), root)}})
-
-    return asked.groupBy("task").applyInArrow(
-        solve, "part bigint, task int, chances binary, keys binary, counts binary, weights binary")
+        parts, keys, counts = _subtree(table)
+        chance = mix_levels(keys, counts, range(DEPTH, TOP - 1, -1))[0]
+        top_keys, add, factor = top.value
+        at = np.searchsorted(top_keys, keys & (kept(TOP) | NEXT))
+        costs = np.log10(add[:, at] + factor[:, at] * chance).sum(axis=0)
+        return pa.table({"part": table["part"], "task": table["task"],
+                         "costs": pa.array([_pack(costs[np.searchsorted(keys, some)]) for some in parts], pa.binary())})
+
+    return asked.groupBy("task").applyInArrow(solve, "part bigint, task int, costs binary")
 
 
 def mix_top(roots: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -300,9 +315,9 @@ def score_by_contexts(docs: DataFrame) -> DataFrame:
     groups = stored(text_groups(docs).withColumn("part", F.monotonically_increasing_id()), "text-groups")
     size = groups.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0] or 0
     number = 1 + size // SUBTREE_BYTES
-    tree = stored(solve_subtrees(ask_subtrees(groups, number)), "context-tree")
-    shared = docs.sparkSession.sparkContext.broadcast(mix_top(tree.filter("part is null").select("keys", "counts", "weights").toArrow()))
-    root = kept(TOP) | NEXT
+    asked = stored(ask_subtrees(groups, number), "contexts")
+    # The levels above the subtrees are mixed first, so that one number per context returns.
+    answers = context_costs(asked, docs.sparkSession.sparkContext.broadcast(mix_top(subtree_roots(asked).toArrow())))
 
     def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
         doc_ids, held_out, sizes = (group[name].combine_chunks().flatten() for name in ("doc_ids", "held_out", "sizes"))
@@ -310,16 +325,9 @@ def score_by_contexts(docs: DataFrame) -> DataFrame:
         keys = _merged([_distinct(contexts(texts)[0])[0] for _, texts in _pieces(sizes, blob)])
         order, _ = _by_subtree(keys, number)
         costs = np.empty(len(keys), np.float32)
-        top, add, factor = shared.value
-        done = 0
-        for answer in answers.sort_by("task")["chances"]:
-            chance = _unpack(answer.as_py(), np.float16).reshape(8, -1).astype(np.float32)
-            some = order[done:done + chance.shape[1]]
-            at = np.searchsorted(top, keys[some] & root)
-            costs[some] = np.log10(add[:, at] + factor[:, at] * chance).sum(axis=0)
-            done += len(some)
+        costs[order] = np.concatenate([_unpack(x.as_py(), np.float32) for x in answers.sort_by("task")["costs"]])
         scores = np.empty(len(sizes))
-        for before, texts in _pieces(sizes, blob):
+        for before, texts in _pieces(sizes, blob, 1 << 19):
             own, first = contexts(texts)
             order = np.argsort(own)
             value = np.empty(len(own), np.float32)
@@ -335,7 +343,7 @@ def score_by_contexts(docs: DataFrame) -> DataFrame:
                 [part.split()[0] for part in BLOCK_SCHEMA.split(", ")]))
         return pa.Table.from_batches(rows)
 
-    return groups.groupBy("part").cogroup(tree.filter("part is not null").select("part", "task", "chances").groupBy("part")).applyInArrow(
+    return groups.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         finish, BLOCK_SCHEMA)
 
 

@@ -267,7 +267,7 @@ def test_context_tree_uses_long_contexts_of_any_script(spark):
     counts = np.bincount(at[:sum(map(len, keys[:20]))], minlength=len(every))
     bits = context_tree.mix_levels(every, counts, range(context_tree.DEPTH, -1, -1))[0]
     chance = dict(zip(every, bits.astype(float).prod(axis=0)))
-    assert {r.doc_id: r.score for r in rows} == pytest.approx({i: sum(log10(chance[k]) for k in own) for i, own in enumerate(keys)}, rel=5e-4)
+    assert {r.doc_id: r.score for r in rows} == pytest.approx({i: sum(log10(chance[k]) for k in own) for i, own in enumerate(keys)}, rel=1e-5)
     assert all(r.bits_per_byte < 0.15 for r in rows)  # one free choice in eight bytes
 
 
@@ -321,4 +321,4 @@ def test_context_tree_equals_plain_version(spark):
     texts = ["the cat sat on the mat", "the hat", "Ünlü the cat", "", "that cat sat"]
     rows = context_tree.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), F.col("doc_id") == 4).collect()
     texts = [t.encode().lower() for t in texts]
-    assert {r.doc_id: r.score for r in rows} == pytest.approx({i: plain_context_tree(texts[:4], t) for i, t in enumerate(texts)}, rel=5e-4)
+    assert {r.doc_id: r.score for r in rows} == pytest.approx({i: plain_context_tree(texts[:4], t) for i, t in enumerate(texts)}, rel=1e-5)
