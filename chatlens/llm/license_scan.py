@@ -118,6 +118,12 @@ def _add_creative_commons() -> None:
 _add_gnu_licences()
 _add_creative_commons()
 
+for _notice, _name in NOTICES.items():
+    NAMES.setdefault(_notice, []).append(re.sub(r"[^a-z0-9]+", " ", _name.lower()))
+
+# Tags before a licence's name; they count as the opening of a notice.
+TAG = r"(?im)(?:SPDX-License-Identifier|^[^\p{L}\p{N}\n]*Licen[sc]e)[ \t]*:[ \t]*"
+
 # Sentence sequences that state a licence.  A rule is dropped where a later one of its licence family matches too.
 RULES = [
     ("MIT", "mit", ["mit-grant", "mit-keep"]),
@@ -137,14 +143,23 @@ def _literal_map(entries: dict[str, str]) -> Column:
 
 
 def sentence_ids(pieces: Column) -> Column:
-    """Identifiers of the known sentences among text pieces, in order."""
-    names = {f"under {name}": notice for notice, found in NAMES.items() for name in found}
-    names |= {re.sub(OPENING, "under ", s): i for s, i in SENTENCES.items() if re.match(OPENING, s)}
-    known, named = _literal_map({s: i for s, i in SENTENCES.items() if not re.match(OPENING, s)}), _literal_map(names)
+    """Identifiers of the known sentences among text pieces, in order.
+
+    What follows the opening of a notice has to begin with a licence's name, or with
+    several joined by "or" or "and".  A name with the word "license" is a heading.
+    """
+    names = {name: notice for notice, found in NAMES.items() for name in found}
+    names |= {re.sub(OPENING, "", s): i for s, i in SENTENCES.items() if re.match(OPENING, s)}
+    headings = {name: notice for name, notice in names.items() if "license" in name}
+    known = _literal_map(headings | {s: i for s, i in SENTENCES.items() if not re.match(OPENING, s)})
+    # Longer names first, so that none is taken for its own beginning.
+    name = f"({'|'.join(sorted(names, key=len, reverse=True))})(?= |$)"
+    listed = F.lit(f"(?:^under (?:either (?:of )?(?:the )?)?| (?:or|and) (?:the )?){name}")
     normal = F.transform(pieces, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
-    return F.filter(F.transform(normal, lambda s: F.when(
-        s.rlike(OPENING), F.try_element_at(named, F.regexp_replace(s, OPENING, "under "))).otherwise(F.try_element_at(known, s))),
-        lambda i: i.isNotNull())
+    found = F.transform(normal, lambda s: F.when(s.rlike(OPENING), F.transform(
+        F.regexp_extract_all(F.regexp_replace(s, OPENING, "under "), listed, 1), lambda n: F.try_element_at(_literal_map(names), n))).otherwise(
+        F.array(F.try_element_at(known, s))))
+    return F.filter(F.flatten(found), lambda i: i.isNotNull())
 
 
 def stated(*cuts: Column) -> Column:
@@ -168,7 +183,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     fill a line of their own are found without a full stop, too.  The text is cut in
     both ways: ``sentences`` come from the cut that finds more, ``licenses`` from both.
     """
-    hinted = F.when(F.col("text").rlike(HINT), F.col("text")).otherwise("")
+    hinted = F.when(F.col("text").rlike(HINT), F.regexp_replace("text", TAG, "Licensed under ")).otherwise("")
     by_sentence = sentence_ids(F.split(hinted, r"(?<=[.:;!?])\s+|\n\s*\n"))
     by_line = sentence_ids(F.split(hinted, r"\n|(?<=[.:;!?])\s+"))
     cuts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), by_sentence.alias("a"), by_line.alias("b"))
