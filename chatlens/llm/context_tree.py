@@ -159,7 +159,7 @@ def text_groups(docs: DataFrame) -> DataFrame:
         texts = [t for part in parts for t in part[2]]
         lists = [pa.concat_arrays([part[0] for part in parts]), pa.concat_arrays([part[1] for part in parts]),
                  pa.array(list(map(len, texts)), pa.int64())]
-        blob = pa.compress(b"".join(texts) or b" ", "zstd", asbytes=True)
+        blob = pa.Codec("zstd", compression_level=6).compress(b"".join(texts) or b" ", asbytes=True)
         return pa.RecordBatch.from_arrays(
             [*(pa.ListArray.from_arrays([0, len(x)], x) for x in lists), pa.array([blob])], ["doc_ids", "held_out", "sizes", "texts"])
 
@@ -264,7 +264,9 @@ def context_costs(asked: DataFrame, top: Broadcast) -> DataFrame:
         chance = mix_levels(keys, counts, range(DEPTH, TOP - 1, -1))[0]
         top_keys, add, factor = top.value
         at = np.searchsorted(top_keys, keys & (kept(TOP) | NEXT))
-        costs = np.log10(add[:, at] + factor[:, at] * chance).sum(axis=0)
+        costs = np.log10(add[:, at] + factor[:, at] * chance).sum(axis=0, dtype=np.float32)
+        # Rounded to 16 significant bits, which is finer than one in 50,000 and packs better.
+        costs = ((costs.view(np.uint32) + np.uint32(0x80)) & np.uint32(0xFFFFFF00)).view(np.float32)
         return pa.table({"part": table["part"], "task": table["task"],
                          "costs": pa.array([_pack(costs[np.searchsorted(keys, some)]) for some in parts], pa.binary())})
 
