@@ -217,8 +217,10 @@ def repeated_passages(found: DataFrame, blocks: DataFrame) -> DataFrame:
     texts = stored(cut_segments(blocks, wanted), "segment-texts")
     suffixes = texts.filter("text is not null").agg(F.sum("passages")).first()[0] or 0
     groups = F.pmod(F.xxhash64("anchor"), F.lit(1 + suffixes // GROUP_SUFFIXES)).alias("dealt")
-    compared = texts.filter("text is not null").select("anchor", "digest", "passages", "text", groups).groupBy("dealt").applyInArrow(
-        compare_segments, FOUND)
+    # The number of tasks is given, as few bytes of text take long to sort and would be put into too few tasks.
+    tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    compared = texts.filter("text is not null").select("anchor", "digest", "passages", "text", groups).repartition(
+        tasks, "dealt").groupBy("dealt").applyInArrow(compare_segments, FOUND)
 
     single = texts.filter("prints is not null").select("anchor", "digest", F.posexplode("prints").alias("first", "print"))
     again = single.groupBy("anchor", "print").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
@@ -239,7 +241,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     blocks = text_blocks(docs)
     found = stored(find_segments(blocks), "anchors")
-    ranges = repeated_passages(found, blocks).groupBy("anchor", "digest").agg(F.collect_list(F.struct("first", "end")).alias("ranges"))
+    # Stored, so that a segment with very many copies is a join key that Spark can split.
+    ranges = stored(repeated_passages(found, blocks).groupBy("anchor", "digest").agg(
+        F.collect_list(F.struct("first", "end")).alias("ranges")), "repeated-ranges")
     spans = found.join(ranges, ["anchor", "digest"]).select("block", "start", F.explode("ranges").alias("range")).select(
         "block", (F.col("start") + F.col("range.first")).alias("first"), (F.col("start") + F.col("range.end") + (PASSAGE - 1)).alias("end"))
 
