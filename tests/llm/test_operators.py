@@ -231,7 +231,12 @@ def test_licences_in_common_use_and_from_both_cuts(spark):
         ("This project is licensed under the ISC License.", ["ISC"]), ("Released under CC0 1.0 Universal.", ["CC0-1.0"]),
         ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
         ("This program is made available under the terms of the Eclipse Public License 2.0.", ["EPL-2.0"]),
-        ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.", ["CC-BY-NC-ND-3.0"])]
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.", ["CC-BY-NC-ND-3.0"]),
+        ("SPDX-License-Identifier: MIT", ["MIT"]), ("// SPDX-License-Identifier: GPL-2.0-only\nint main() {}", ["GPL-2.0-only"]),
+        ("MIT License\n\nCopyright 2020 A", ["MIT"]), ("# License: MIT\nx = 1", ["MIT"]),
+        ("This file is licensed under the MIT license, see LICENSE.", ["MIT"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("A mitigation was released under the bridge. The license: none.", [])]
     got = license_scan.scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")).orderBy("doc_id")
     assert [r.licenses for r in got.collect()] == [want for _, want in cases]
 
