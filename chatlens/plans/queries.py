@@ -446,9 +446,15 @@ def migration_reconciliation(spark, base):
 
 
 def create_chat_tables(spark, base):
-    """Create the namespace and both tables if missing, and describe them with the rows they hold."""
-    configure(spark)
+    """Create the namespace and both tables if missing, and describe them with the rows they hold.
+
+    A source table that this call has created is loaded with the export; an existing one is never written to.
+    """
+    export = _read(spark, base, "chat_messages")
+    existed = spark.catalog.tableExists("chat_system.chat_messages")
     described = create_tables(spark, "chat_system", scratch_path(spark, "chat_system"))
+    if not existed:
+        export.write.insertInto("chat_system.chat_messages")
     rows = [spark.table(f"chat_system.{t}").agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows"))
             for t in ("chat_messages", "chat_messages_bucketed")]
     return described.join(rows[0].unionAll(rows[1]), "table_name")
