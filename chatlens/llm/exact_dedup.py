@@ -69,16 +69,14 @@ def digests(docs: DataFrame) -> DataFrame:
         run, "doc_id bigint, n_chars bigint, digest binary")
 
 
-def suspects(rows: DataFrame) -> DataFrame:
-    """The rows (row_id, doc_id, digest) whose fingerprint some other row may share."""
-    total = rows.count()
+def with_suspects(rows: DataFrame) -> DataFrame:
+    """The rows (row_id, doc_id, n_chars, digest), with ``suspect``: whether another row may share their fingerprint."""
+    total, carried = rows.count(), rows.columns
     bits = min(62, total.bit_length() + SPARSE_BITS)
     parties = max(1, -(-total // SENDER_ROWS))
     span = -(-(1 << bits) // parties)
-    sent = rows.select(
-        F.pmod(F.xxhash64("row_id"), F.lit(parties)).alias("sender"), "doc_id",
-        F.shiftrightunsigned(F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("bigint"), 64 - bits)
-        .alias("fingerprint"))
+    sent = rows.withColumn("sender", F.pmod(F.xxhash64("row_id"), F.lit(parties))).withColumn(
+        "fingerprint", F.shiftrightunsigned(F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("bigint"), 64 - bits))
 
     def send(table: pa.Table) -> pa.Table:
         own = np.unique(table["fingerprint"].to_numpy())
@@ -95,38 +93,48 @@ def suspects(rows: DataFrame) -> DataFrame:
         return pa.table({"sender": table["sender"], "owner": table["owner"],
                          "shared": pa.array([np.packbits(x).tobytes() for x in shared], pa.binary())})
 
-    def pick(own: pa.Table, answers: pa.Table) -> pa.Table:
+    def mark(own: pa.Table, answers: pa.Table) -> pa.Table:
         values, place, times = np.unique(own["fingerprint"].to_numpy(), return_inverse=True, return_counts=True)
         shared = times > 1
         cuts = np.searchsorted(values, np.arange(parties + 1) * span)
         for owner, bitmap in zip(answers["owner"].to_pylist(), answers["shared"].to_pylist()):
             a, b = cuts[owner], cuts[owner + 1]
             shared[a:b] |= np.unpackbits(np.frombuffer(bitmap, np.uint8), count=b - a).astype(bool)
-        return own.select(["doc_id"]).filter(pa.array(shared[place]))
+        return own.select(carried).append_column("suspect", pa.array(shared[place]))
 
-    messages = sent.groupBy("sender").applyInArrow(send, "owner bigint, sender bigint, coded binary")
+    messages = sent.select("sender", "fingerprint").groupBy("sender").applyInArrow(send, "owner bigint, sender bigint, coded binary")
     answers = messages.groupBy("owner").applyInArrow(answer, "sender bigint, owner bigint, shared binary")
-    return sent.groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(pick, "doc_id bigint")
+    return sent.groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(
+        mark, "doc_id bigint, n_chars bigint, digest binary, row_id bigint, suspect boolean")
+
+
+def equal_texts(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Texts that several of the suspects' documents hold, compared byte by byte: their digest and the documents' number."""
+    squeezed = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", "")
+    return (
+        docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+        .join(suspects.select("doc_id").distinct(), F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
+        .groupBy(squeezed.alias("squeezed")).agg(F.count("*").alias("size")).filter("size > 1")
+        .select(F.unhex(F.sha2("squeezed", 256)).alias("digest"), "size"))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: the row of its group that stays, and the group's size.
 
     Of equal texts the one with the most code points stays, then the smallest
-    doc_id, then one of equal rows.  Columns: doc_id, keep_id, group_size, kept, text_sha256.
+    doc_id, then one of equal rows.  Rows that no other sender or row suspects
+    are alone and are neither grouped nor joined.  Columns: doc_id, keep_id,
+    group_size, kept, text_sha256.
     """
     rows = stored(digests(docs).withColumn("row_id", F.monotonically_increasing_id()), "text-digests")
-    squeezed = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", "")
-    verified = (
-        docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-        .join(suspects(rows).distinct(), F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
-        .groupBy(squeezed.alias("squeezed")).count().filter("count > 1")
-        .select(F.unhex(F.sha2("squeezed", 256)).alias("digest")))
-    groups = stored(rows.groupBy("digest").agg(
-        F.max(F.struct("n_chars", (-F.col("doc_id")).alias("id"), (-F.col("row_id")).alias("row"))).alias("best"),
-        F.count("*").alias("size")).filter("size > 1").join(verified, "digest", "left_semi"), "duplicate-groups")
+    marked = stored(with_suspects(rows), "suspects")
+    suspects = marked.filter("suspect")
+    best = suspects.groupBy("digest").agg(
+        F.max(F.struct("n_chars", (-F.col("doc_id")).alias("id"), (-F.col("row_id")).alias("row"))).alias("best"))
+    groups = stored(best.join(equal_texts(docs, suspects), "digest"), "duplicate-groups")
+    single = marked.filter("not suspect").withColumns({"best": F.lit(None).cast(groups.schema["best"].dataType), "size": F.lit(None).cast("bigint")})
     alone = F.col("size").isNull()
-    return rows.join(groups, "digest", "left").select(
+    return suspects.join(groups, "digest", "left").unionByName(single).select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(-F.col("best.id")).alias("keep_id"),
         F.coalesce("size", F.lit(1)).cast("bigint").alias("group_size"),
         (alone | (F.col("row_id") == -F.col("best.row"))).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))

@@ -136,7 +136,9 @@ def test_training_sequences_hold_their_tokens(spark, odd_docs):
     assert {r.doc_id: r.ids for r in rows} == {i: [*library.encode(t, add_special_tokens=False).ids, 1] for i, t, _, _ in ODD if i in (1, 5, 10)}
 
 
-def test_exact_duplicates(odd_docs, no_docs):
+@pytest.mark.parametrize("sender_rows", [3, 1 << 18])
+def test_exact_duplicates(odd_docs, no_docs, monkeypatch, sender_rows):
+    monkeypatch.setattr(exact_dedup, "SENDER_ROWS", sender_rows)
     rows = exact_dedup.exact_duplicates(odd_docs).collect()
     squeezed = Counter(re.sub(SPACE, "", t or "") for _, t, _, _ in ODD)
     sizes = {hashlib.sha256(t.encode()).hexdigest(): n for t, n in squeezed.items()}
