@@ -34,8 +34,8 @@ def same_partition(row, names: tuple[str, ...]) -> Column:
 
 def erase_from(table: ReplaceableTable, keys: DataFrame) -> int:
     """Rewrite the partitions that hold any of the keys without their rows; returns the number of rows erased."""
-    rows, key, parts = table.read(), list(SOURCE_KEY), table.partitions
-    marked = rows.select(*key, *parts).join(keys.withColumn("erased", F.lit(1)), key, "left")
+    rows, key, parts = table.read(), keys.columns, table.partitions
+    marked = rows.select(*dict.fromkeys([*key, *parts])).join(keys.withColumn("erased", F.lit(1)), key, "left")
     # One row per month at most.
     found = marked.groupBy(*parts).agg(F.count("*").alias("rows"), F.count("erased").alias("gone")).filter("gone > 0").collect()
     if not found:

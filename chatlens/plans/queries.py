@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.timefn import DEFAULT_AS_OF
-from chatlens.operators import approx, buckets, history, keys, labels, lifecycle, profile, search, text, topics
+from chatlens.operators import answers, approx, buckets, history, keys, labels, lifecycle, profile, search, text, topics, trends
 from chatlens.operators import classifier
 from chatlens.plans import archive as archive_jobs
-from chatlens.plans import compact, erase, nightly, restore
+from chatlens.plans import compact, cutover, erase, nightly, repair, restore
 from chatlens.plans import migrate as migrate_jobs
 from chatlens.plans.report import profile_report as build_profile_report
 from chatlens.plans.report import write_profile_report
@@ -303,6 +303,17 @@ def room_response_times(spark, base):
     return history.room_response_times(_read(spark, base, "bucketed_messages"))
 
 
+def agent_answer_times(spark, base):
+    """Per support agent and UTC day: answers given and the mean time customers waited for them."""
+    return answers.agent_answer_times(_read(spark, base, "chat_messages"), _read(spark, base, "chat_users"))
+
+
+def agent_mood_effect(spark, base):
+    """Per support agent: how often customers sound better or worse after the agent's answers."""
+    return answers.agent_mood_effect(_read(spark, base, "chat_messages"), _read(spark, base, "chat_users"),
+                                     _read(spark, base, "stopwords"), _read(spark, base, "sentiment_terms"))
+
+
 def late_message_report(spark, base):
     """Per event month: rows whose id was written long after, or before, the event time."""
     return history.late_message_report(_read(spark, base, "chat_messages"))
@@ -398,6 +409,13 @@ def erase_user_messages(spark, base):
     return stored.unionByName(rest.withColumn("tier", F.lit("source")), allowMissingColumns=True)
 
 
+def repair_moved_messages(spark, base):
+    """Leave every message of the target and the archive in one month only; returns both new tables."""
+    target, archive = _working_target(spark, base), _working_archive(spark, base)
+    repair.repair_moved_messages(spark, _read(spark, base, "chat_messages"), target, archive)
+    return archive_jobs.tiered_state(spark, target, archive)
+
+
 def nightly_maintenance(spark, base):
     """Migrate the export, archive cold rows, drop expired ones; returns both new tables."""
     target, archive = _working_target(spark, base), _working_archive(spark, base)
@@ -423,6 +441,14 @@ def migrate_insert_if_absent(spark, base):
     return read_bucketed(spark, target)
 
 
+def cut_over_live_chat(spark, base):
+    """Migrate the export, then fill the gaps from the live feed; returns the new target."""
+    target = _working_target(spark, base)
+    cutover.cut_over(spark, _read(spark, base, "chat_messages"), _feed(spark, base), target, scratch_path(spark, "cut_over"),
+                     as_of=DEFAULT_AS_OF)
+    return read_bucketed(spark, target)
+
+
 def validate_chat_export(spark, base):
     """Raw-export rows the keyed target cannot accept, with the reason."""
     return keys.validate_chat_export(_read(spark, base, "chat_messages"))
@@ -507,6 +533,16 @@ def top_terms(spark, base):
     return text.top_terms(_read(spark, base, "bucketed_messages"), _read(spark, base, "stopwords"))
 
 
+def trending_terms(spark, base):
+    """Per week, the 20 cleaned words of the target that rose most over the four weeks before."""
+    return trends.trending_terms(_read(spark, base, "bucketed_messages"), _read(spark, base, "stopwords"))
+
+
+def discover_compound_words(spark, base):
+    """Neighbouring words of the target that belong together but are not in the compound lexicon."""
+    return trends.discover_compound_words(_read(spark, base, "bucketed_messages"), _read(spark, base, "compound_words"))
+
+
 def lexicon_sentiment(spark, base):
     """Lexicon score, matches and label of every target row."""
     return text.lexicon_sentiment(_read(spark, base, "bucketed_messages"), _read(spark, base, "stopwords"),

@@ -679,6 +679,75 @@ SELECT *, row_number() OVER (ORDER BY score DESC, "timestamp" DESC, room_id, buc
 FROM scored QUALIFY rank <= 20
 """
 
+# Messages of agents and customers in their room's order, each with the role before it and the number of agent messages up to it.
+_LATEST = """SELECT * FROM chat_messages QUALIFY row_number() OVER (PARTITION BY room_id, message_id ORDER BY written_at DESC) = 1"""
+_TALK = f"""
+SELECT room_id, message_id, user_id, role, "timestamp" AS ts, row_number() OVER o AS place, lag(role) OVER o AS role_before,
+       lag(user_id) OVER o AS user_before, lag(message_id) OVER o AS id_before, count(*) FILTER (WHERE role = 'agent') OVER o AS agents
+FROM ({_LATEST}) JOIN ({_AUTHORS}) USING (user_id) WHERE role IN ('agent', 'customer') AND "timestamp" IS NOT NULL
+WINDOW o AS (PARTITION BY room_id ORDER BY "timestamp", role DESC, message_id ROWS UNBOUNDED PRECEDING)"""
+
+AGENT_ANSWER_TIMES_SQL = f"""
+WITH t AS ({_TALK}),
+asked AS (SELECT room_id, agents, min(ts) AS since FROM t WHERE role = 'customer' GROUP BY ALL)
+SELECT user_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*)::BIGINT AS answers,
+       sum(epoch_us(ts) - epoch_us(since)) / count(*) / 1e6 AS mean_answer_seconds
+FROM t JOIN asked ON asked.room_id = t.room_id AND asked.agents = t.agents - 1
+WHERE role = 'agent' AND role_before = 'customer' GROUP BY ALL
+"""
+
+AGENT_MOOD_EFFECT_SQL = f"""
+WITH t AS ({_TALK}),
+mood AS (SELECT room_id, message_id, CASE label WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 ELSE 0 END AS mood
+         FROM ({_scored(f"SELECT room_id, message_id, content FROM ({_LATEST})", "room_id, message_id")})),
+said AS (SELECT room_id, user_id, place, mood FROM t JOIN mood USING (room_id, message_id) WHERE role = 'customer'),
+a AS (SELECT t.room_id, t.user_id, t.user_before, t.place, mood AS before FROM t
+      JOIN mood ON mood.room_id = t.room_id AND mood.message_id = t.id_before WHERE role = 'agent' AND role_before = 'customer'),
+f AS (SELECT a.room_id, a.user_id, a.place, any_value(before) AS before, arg_min(mood, said.place) AS after
+      FROM a LEFT JOIN said ON said.room_id = a.room_id AND said.user_id = a.user_before AND said.place > a.place GROUP BY ALL)
+SELECT user_id, count(*)::BIGINT AS answers, count(after)::BIGINT AS followed,
+       count(*) FILTER (WHERE after > before)::BIGINT AS improved, count(*) FILTER (WHERE after < before)::BIGINT AS worsened
+FROM f GROUP BY user_id
+"""
+
+TRENDING_TERMS_SQL = f"""
+WITH t AS (SELECT CAST(date_trunc('week', timezone('UTC', "timestamp")) AS DATE) AS week_start,
+                  unnest(list_filter({_CLEAN_TOKENS}, lambda x: NOT regexp_full_match(x, '{_EMO}'))) AS term
+           FROM bucketed_messages, {_STOP}),
+cnts AS (SELECT week_start, term, count(*) AS cnt FROM t GROUP BY ALL),
+w AS (SELECT week_start, sum(cnt) AS n FROM cnts GROUP BY ALL),
+earlier AS (SELECT w.week_start, any_value(w.n)::DOUBLE AS n, sum(v.n)::DOUBLE AS m FROM w
+            JOIN w v ON v.week_start < w.week_start AND v.week_start >= w.week_start - 28 GROUP BY w.week_start),
+b AS (SELECT c.week_start, c.term, any_value(c.cnt)::BIGINT AS cnt, coalesce(sum(e.cnt), 0)::BIGINT AS b
+      FROM cnts c LEFT JOIN cnts e ON e.term = c.term AND e.week_start < c.week_start AND e.week_start >= c.week_start - 28 GROUP BY ALL),
+s AS (SELECT week_start, term, cnt, b AS earlier_cnt, round(2 * (cnt * ln(cnt * (n + m) / (n * (cnt + b)))
+             + CASE WHEN b = 0 THEN 0 ELSE b * ln(greatest(b, 1) * (n + m) / (m * (cnt + b))) END), 6) AS score
+      FROM b JOIN earlier USING (week_start) WHERE cnt / n > b / m)
+SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY score DESC, term COLLATE "C")::INT AS rank FROM s QUALIFY rank <= 20
+"""
+
+REPAIR_MOVED_MESSAGES_SQL = f"""
+WITH r AS (
+  SELECT 'live' AS tier, {_COLS}, NULL::INT AS year, NULL::INT AS month FROM bucketed_messages
+  UNION ALL SELECT 'archive', {_COLS}, year, month FROM cold_archive),
+src AS (SELECT room_id, message_id, {_MONTH} AS source_month FROM ({_LATEST})),
+choice AS (
+  SELECT room_id, message_id, bucket_id AS right_month FROM r LEFT JOIN src USING (room_id, message_id)
+  QUALIFY row_number() OVER (PARTITION BY room_id, message_id
+    ORDER BY coalesce(bucket_id = source_month, false) DESC, written_at DESC, bucket_id DESC) = 1)
+SELECT r.* FROM r JOIN choice USING (room_id, message_id) WHERE bucket_id = right_month
+"""
+
+CUT_OVER_LIVE_CHAT_SQL = f"""
+WITH moved AS ({MIGRATE_UPSERT_SQL})
+SELECT {_COLS} FROM moved
+UNION ALL
+SELECT {_COLS} FROM (
+  SELECT *, {_MONTH} AS bucket_id, arrived_at AS written_at FROM message_stream WHERE {_VALID} AND "timestamp" IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY room_id, message_id ORDER BY stream_offset) = 1)
+ANTI JOIN moved USING (room_id, message_id)
+"""
+
 REFERENCE_SQL = {
     "row_count": ROW_COUNT_SQL,
     "null_profile": NULL_PROFILE_SQL,
@@ -757,4 +826,9 @@ REFERENCE_SQL = {
     "nightly_maintenance": NIGHTLY_MAINTENANCE_SQL,
     "restore_archived_messages": RESTORE_ARCHIVED_MESSAGES_SQL,
     "erase_user_messages": ERASE_USER_MESSAGES_SQL,
+    "agent_answer_times": AGENT_ANSWER_TIMES_SQL,
+    "agent_mood_effect": AGENT_MOOD_EFFECT_SQL,
+    "trending_terms": TRENDING_TERMS_SQL,
+    "repair_moved_messages": REPAIR_MOVED_MESSAGES_SQL,
+    "cut_over_live_chat": CUT_OVER_LIVE_CHAT_SQL,
 }

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chatlens.operators.answers import author_roles
 from chatlens.sources.sinks import file_system, path_exists
 from chatlens.streaming.feed import FirstDeliveries, run_available
 from chatlens.streaming.jobs import DEFAULT_LATENESS_SECONDS, counted
@@ -30,11 +31,6 @@ def seconds(number: int) -> Column:
     return F.make_dt_interval(secs=F.lit(number))
 
 
-def author_roles(users: DataFrame) -> DataFrame:
-    """Authors who are agents or customers, whatever the case of their role and the spaces around it."""
-    return users.select("user_id", F.lower(F.trim("role")).alias("role")).filter(F.col("role").isin("agent", "customer"))
-
-
 def with_next_agent(rows: DataFrame) -> DataFrame:
     """Add ``answered_at``, the time of the room's first agent row from each row on (customers come first at equal times).
 
