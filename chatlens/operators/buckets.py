@@ -1,4 +1,4 @@
-"""Adaptive time bucketing: the coarsest bucket per room that bounds partition size."""
+"""Partition sizes: the coarsest time bucket per room that bounds them, and how rooms will grow."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.timefn import DAY_PATTERN, HOUR_PATTERN, MONTH_PATTERN
+from chatlens.operators.keys import dedupe_chat_export
+from chatlens.session import stored
 
 GRANULARITIES = (("month", MONTH_PATTERN), ("day", DAY_PATTERN), ("hour", HOUR_PATTERN))
 
@@ -65,3 +67,26 @@ def partition_size_report(df: DataFrame, max_rows: int = 100) -> DataFrame:
         (F.col("rows") / F.col("total_rows")).alias("table_share"),
         (F.col("rows") > max_rows).alias("over_limit"),
     )
+
+
+def forecast_room_growth(chat: DataFrame, month: str = "2026-12", history: int = 6) -> DataFrame:
+    """Messages expected per room in a calendar month (UTC), from the ``history`` months before it, and those it got.
+
+    Most rooms write so few messages a month that their own trend is chance.  The
+    trend is therefore a straight line through the months of all rooms, and a
+    room takes part in it by its share of these months.
+    """
+    start = F.lit(f"{month}-01").cast("date")
+    messages = dedupe_chat_export(chat.select("room_id", "message_id", "timestamp", "written_at"))
+    ahead = F.months_between(start, F.trunc("timestamp", "month")).cast("int").alias("ahead")
+    counts = stored(messages.filter(F.to_date("timestamp") < F.add_months(start, 1)).groupBy("room_id", ahead).agg(
+        F.count("*").alias("cnt")), "room_months")
+    recent = F.col("ahead").between(1, history)
+    # One row a month: the line's value at the month itself, or the mean where one month is no line.
+    level, total = counts.filter(recent).groupBy("ahead").agg(F.sum("cnt").alias("cnt")).agg(
+        F.coalesce(F.regr_intercept("cnt", "ahead"), F.avg("cnt")), F.sum("cnt")).first()
+    growth = max(level, 0.0) / total if total else 0.0
+    known = F.max("ahead") > 0
+    return counts.groupBy("room_id").agg(
+        known.alias("known"), (F.coalesce(F.sum(F.when(recent, F.col("cnt"))), F.lit(0)) * F.lit(growth)).alias("predicted"),
+        F.coalesce(F.sum(F.when(F.col("ahead") == 0, F.col("cnt"))), F.lit(0)).alias("actual")).filter("known").drop("known")

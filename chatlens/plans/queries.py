@@ -217,6 +217,11 @@ def partition_size_report(spark, base):
     return buckets.partition_size_report(_read(spark, base, "bucketed_messages"))
 
 
+def forecast_room_growth(spark, base):
+    """Messages expected per room in December 2026, from the six months before, and those it got."""
+    return buckets.forecast_room_growth(_read(spark, base, "chat_messages"))
+
+
 # Labels and the sentiment classifier.
 
 def consolidate_labels(spark, base):
