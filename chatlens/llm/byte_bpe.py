@@ -106,8 +106,9 @@ def _send(docs: DataFrame, rank_file: str) -> str:
 
 
 def encode(docs: DataFrame, rank_file: str, text: str = "text", out: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of the column ``text`` in place of that column."""
+    """``docs`` with the token ids of the column ``text`` in place of that column; a column named ``out`` is replaced."""
     name = _send(docs, rank_file)
+    docs = docs.drop(out) if out != text else docs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(name)
@@ -127,8 +128,9 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", out: str = "toke
 
 
 def decode(coded: DataFrame, rank_file: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
-    """``coded`` with the bytes that its token ids stand for in a further column."""
+    """``coded`` with the bytes that its token ids stand for in a further column; a column named ``out`` is replaced."""
     name = _send(coded, rank_file)
+    coded = coded.drop(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(name)

@@ -59,6 +59,9 @@ def test_byte_bpe_equals_library_and_round_trips(odd_docs, no_docs):
     assert Counter(bytes(r.decoded) for r in rows) == texts
     assert all(r.token_ids == library.encode_ordinary(bytes(r.decoded).decode()) for r in rows)
     assert byte_bpe.encode(no_docs, RANKS).count() == 0
+    named = byte_bpe.encode(odd_docs.selectExpr("doc_id", "text", "'old' AS token_ids", "'old' AS decoded"), RANKS)
+    assert {type(r.token_ids) for r in named.collect()} == {list}
+    assert Counter(bytes(r.decoded) for r in byte_bpe.decode(named, RANKS).collect()) == texts
 
 
 def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
