@@ -103,12 +103,14 @@ class LanguageModel:
         """Language number of every word (the last: unknown, if allowed), and the number of words before each text."""
         batch = Texts(texts, WORDS)
         starts, ends, first = batch.words()
-        scores = word_sums(batch, starts, ends, list(self.tables), GRAMS)[0] / len(GRAMS)
+        scores = word_sums(batch, starts, ends, list(self.tables), GRAMS)[0]
+        scores /= len(GRAMS)
         script = word_scripts(batch, starts)
         allowed = np.pad(self.in_script[script], ((0, 0), (0, 1)), constant_values=unknown)
         # Signs that stand alone belong to the words around them.
         neutral = (script == SIGNS) & ~self.in_script[script].any(1)
-        scores = np.where(neutral[:, None], 0.0, np.where(allowed, scores, -1e3))
+        scores[~allowed] = -1e3
+        scores[neutral] = 0.0
         return best_path(scores, first, SWITCH_PENALTY), first
 
 

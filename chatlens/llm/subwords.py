@@ -14,6 +14,7 @@ from chatlens.llm.textbatch import Texts, mix
 
 SIZES = (2, 3, 4, 5)
 BORDER = 0x20
+HASHED_BYTES = 1 << 17  # n-grams hashed at once, as hashing takes several times their memory
 
 
 def letter_map(digits: bool) -> np.ndarray:
@@ -42,7 +43,8 @@ def word_sums(texts: Texts, starts: np.ndarray, ends: np.ndarray, tables: list[n
         low, high = starts[first] - 1, ends[stop - 1] + 1
         begin = starts[first:stop] - 1 - low
         for size in sizes:
-            found = slots(eight[low:high], size, bits)
+            found = np.concatenate([slots(eight[at:min(at + HASHED_BYTES, high)], size, bits).astype(np.int32)
+                                    for at in range(low, high, HASHED_BYTES)])
             last = np.maximum(ends[first:stop] + 2 - size - low, begin)
             running = np.zeros(len(found) + 1)
             for k, table in enumerate(tables):

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 
@@ -34,15 +35,12 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive slices of a string column as (first row, UTF-8 texts); NULL counts as empty."""
-    start, size, texts = 0, 0, []
-    for row, value in enumerate(column.cast(pa.large_binary()).fill_null(b"").to_pylist()):
-        if texts and size + len(value) > limit:
-            yield start, texts
-            start, size, texts = row, 0, []
-        texts.append(value)
-        size += len(value)
-    if texts:
-        yield start, texts
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start, before = 0, 0
+    while start < len(ends):
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield start, column.slice(start, stop - start).cast(pa.large_binary()).fill_null(b"").to_pylist()
+        start, before = stop, int(ends[stop - 1])
 
 
 class Texts:
