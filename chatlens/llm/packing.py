@@ -124,7 +124,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch.column(0)
-            for first, texts in text_slices(batch.column(1), 6 << 20):
+            for first, texts in text_slices(batch.column(1), 4 << 20):
                 rows, blobs = [], []
                 for i, ids in enumerate(_tokenizer(name).encode([t.decode() for t in texts])):
                     ids += end

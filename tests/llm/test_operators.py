@@ -2,11 +2,14 @@
 
 import hashlib
 import os
+import random
 import re
+import tracemalloc
 from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ from chatlens.llm import (
     byte_bpe, context_tree, exact_dedup, language_id, license_scan, ngram_join, packing, quality_gam, quality_rules, toxicity)
 from chatlens.llm.components import connected_components
 from chatlens.llm.samples import keep_documents
+from chatlens.llm.textbatch import text_slices
+from chatlens.llm.word_bpe import WordBpe
 
 from .conftest import ODD
 
@@ -116,6 +121,16 @@ def test_models_on_odd_rows(spark, odd_docs, no_docs):
     assert toxicity.score(no_docs, toxic).count() == 0
 
 
+def test_word_ids_equal_library():
+    library, encoder, rng = Tokenizer.from_file(WORDS), WordBpe(WORDS), random.Random(5)
+    for signs in ("abstrevmld''  \n\t.,!?$_-0159ABSTÉéüßñŁ", "abst'  \n.,09ÉéЖд中—’"):
+        texts = ["".join(rng.choices(signs, k=rng.randint(0, 60))) for _ in range(500)]
+        got = [np.frombuffer(ids, "<i4").tolist() for ids in encoder.encode(texts)]
+        assert got == [library.encode(text, add_special_tokens=False).ids for text in texts]
+        if "Ж" not in signs:  # Latin text is encoded batch by batch and leaves no words in the worker's memory
+            assert not encoder.words.known
+
+
 def test_packing_is_complete_and_gapless(odd_docs, no_docs):
     library = Tokenizer.from_file(WORDS)
     rows = packing.pack_documents(odd_docs, WORDS, capacity=256, with_ids=True).collect()
@@ -180,6 +195,22 @@ def test_unknown_languages_are_dropped_and_mixed_texts_kept(spark):
     assert {r.lang_pred for r in language_id.identify(docs, model).collect()} <= set(known)  # the best of the learnt ones
 
 
+def test_memory_follows_the_slice():
+    column = pa.array(["the quick brown fox " * 2500] * 400 + [None, ""])
+    model = language_id.train([b"the quick brown fox", "der schnelle Fuchs läuft".encode()], ["en", "de"])
+    tracemalloc.start()
+    try:
+        slices = text_slices(column, 1 << 20)
+        _, texts = next(slices)
+        assert tracemalloc.get_traced_memory()[1] < 4 << 20  # not all 20 MB of the column
+        tracemalloc.reset_peak()
+        model.spans(texts, unknown=True)
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+    assert texts + [t for _, more in slices for t in more] == [(t or "").encode() for t in column.to_pylist()]
+
+
 def test_many_languages(spark):
     """Made-up languages, each with words of its own."""
     words = lambda k: " ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26)}q{chr(97 + (k * 7 + i) % 26)}" for i in range(8))
