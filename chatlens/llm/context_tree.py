@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.llm.storage import stored
@@ -40,6 +40,7 @@ REACH = 7  # context bytes that fill one 64-bit number with the byte that follow
 BLOCK_BYTES = 8 << 20
 GROUP_BYTES = 16 << 20
 SUBTREE_BYTES = 8 << 20
+WORD_BYTES = 32 << 20  # of text for each range of word hashes
 END = 0xFF  # no byte of UTF-8 text; it ends each text and stands before its first byte
 NEXT = np.uint64(0xFF)
 
@@ -133,7 +134,7 @@ def mix_levels(keys: np.ndarray, counts: np.ndarray, depths: range, below: list[
 
 def _pack(values: np.ndarray) -> bytes:
     """An array's bytes, compressed place by place."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
     return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
@@ -234,8 +235,8 @@ def ask_subtrees(groups: DataFrame, number: int) -> DataFrame:
     return groups.select("part", "held_out", "sizes", "texts").mapInArrow(run, "part bigint, task int, keys binary, counts binary")
 
 
-def _subtree(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The keys each group asks one subtree task for; all keys and their training counts."""
+def _counted(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The keys that each row asks for; all keys and their training counts."""
     parts = [np.cumsum(_unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in table["keys"]]
     keys = _merged(parts)
     counts = np.zeros(len(keys), np.int64)
@@ -248,7 +249,7 @@ def subtree_roots(asked: DataFrame) -> DataFrame:
     """The roots of all subtrees: their keys, counts and log weights."""
 
     def solve(table: pa.Table) -> pa.Table:
-        _, keys, counts = _subtree(table)
+        _, keys, counts = _counted(table)
         *_, keys, counts, weights = mix_levels(keys, counts, range(DEPTH, TOP - 1, -1))
         return pa.table({name: pa.array([_pack(x)], pa.binary()) for name, x in (
             ("keys", keys), ("counts", counts), ("weights", np.concatenate(weights)))})
@@ -260,7 +261,7 @@ def context_costs(asked: DataFrame, top: Broadcast) -> DataFrame:
     """The log10 probability of every key that a group asked for, all depths mixed, one row per group and subtree task."""
 
     def solve(table: pa.Table) -> pa.Table:
-        parts, keys, counts = _subtree(table)
+        parts, keys, counts = _counted(table)
         chance = mix_levels(keys, counts, range(DEPTH, TOP - 1, -1))[0]
         top_keys, add, factor = top.value
         at = np.searchsorted(top_keys, keys & (kept(TOP) | NEXT))
@@ -291,32 +292,38 @@ def mix_top(roots: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 BLOCK_SCHEMA = ("doc_ids array<bigint>, held_out array<boolean>, n_tokens array<bigint>, n_bytes array<bigint>, scores array<double>, "
-                "words array<bigint>, learnt array<bigint>, doc_words array<int>, word_at array<int>, times array<int>")
+                "words array<binary>, learnt array<binary>, doc_words array<int>, word_at binary, times binary")
 
 
-def word_block(doc_ids: pa.Array, held_out: pa.Array, texts: list[bytes], scores: np.ndarray) -> list:
+def word_block(doc_ids: pa.Array, held_out: pa.Array, texts: list[bytes], scores: np.ndarray, ranges: int) -> list:
     """One row of ``BLOCK_SCHEMA``: documents, their distinct words, and the words of each document.
 
-    ``words`` are 64-bit hashes, ``learnt`` their occurrences in training texts;
-    ``doc_words`` is the number of different words of each document, ``word_at``
-    and ``times`` name them.
+    ``words`` are sorted 64-bit hashes, ``learnt`` their occurrences in training
+    texts, both packed, with one entry for each of ``ranges`` equal ranges of
+    hashes.  ``doc_words`` is the number of different words of each document;
+    ``word_at`` (packed steps from one place among the words to the next) and
+    ``times`` (packed) name them.
     """
     low = Texts([t.lower() for t in texts])
     starts, ends, first = low.words()
-    words, at = np.unique(low.word_hashes(starts, ends).view(np.int64), return_inverse=True)
+    words, at = np.unique(low.word_hashes(starts, ends), return_inverse=True)
     held = held_out.to_numpy(zero_copy_only=False).astype(bool)
     counts = np.diff(first)
     owner = np.repeat(np.arange(len(texts)), counts)
     pair, times = np.unique(owner << 32 | at, return_counts=True)
-    return [doc_ids, held_out, counts + 1, low.ends - low.starts, scores, words, np.bincount(at[~held[owner]], minlength=len(words)),
-            np.bincount(pair >> 32, minlength=len(texts)).astype(np.int32), (pair & 0xFFFFFFFF).astype(np.int32), times.astype(np.int32)]
+    learnt = np.bincount(at[~held[owner]], minlength=len(words)).astype(np.uint32)
+    cuts = np.searchsorted(words, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
+    return [doc_ids, held_out, counts + 1, low.ends - low.starts, scores,
+            [_pack(np.diff(some, prepend=np.uint64(0))) for some in np.split(words, cuts)], [_pack(some) for some in np.split(learnt, cuts)],
+            np.bincount(pair >> 32, minlength=len(texts)).astype(np.int32),
+            _pack(np.diff((pair & 0xFFFFFFFF).astype(np.uint32), prepend=np.uint32(0))), _pack(times.astype(np.uint32))]
 
 
 def score_by_contexts(docs: DataFrame) -> DataFrame:
     """Documents (doc_id, text, held_out) in blocks of a few megabytes, with their log10 probabilities by the context tree."""
     groups = stored(text_groups(docs).withColumn("part", F.monotonically_increasing_id()), "text-groups")
     size = groups.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0] or 0
-    number = 1 + size // SUBTREE_BYTES
+    number, ranges = 1 + size // SUBTREE_BYTES, 1 + size // WORD_BYTES
     asked = stored(ask_subtrees(groups, number), "contexts")
     # The levels above the subtrees are mixed first, so that one number per context returns.
     answers = context_costs(asked, docs.sparkSession.sparkContext.broadcast(mix_top(subtree_roots(asked).toArrow())))
@@ -339,9 +346,10 @@ def score_by_contexts(docs: DataFrame) -> DataFrame:
         rows = []
         for before, texts in _pieces(sizes, blob, BLOCK_BYTES):
             some = slice(before, before + len(texts))
-            values = word_block(doc_ids[some], held_out[some], texts, scores[some])
+            values = word_block(doc_ids[some], held_out[some], texts, scores[some], ranges)
             rows.append(pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays([0, len(v)], v if isinstance(v, pa.Array) else pa.array(v)) for v in values],
+                [pa.array([v]) if isinstance(v, bytes) else pa.ListArray.from_arrays([0, len(v)], v if isinstance(v, pa.Array) else pa.array(v))
+                 for v in values],
                 [part.split()[0] for part in BLOCK_SCHEMA.split(", ")]))
         return pa.Table.from_batches(rows)
 
@@ -349,6 +357,19 @@ def score_by_contexts(docs: DataFrame) -> DataFrame:
         finish, BLOCK_SCHEMA)
 
 
+def count_words(asked: DataFrame) -> DataFrame:
+    """Training counts of the words that each block asks a range for, and how many words of the range were learnt, told once."""
+
+    def solve(table: pa.Table) -> pa.Table:
+        parts, words, counts = _counted(table)
+        known = np.zeros(len(parts), np.int64)
+        known[0] = np.count_nonzero(counts)
+        return pa.table({"block": table["block"], "range": table["range"], "known": known,
+                         "counts": pa.array([_pack(counts[np.searchsorted(words, some)]) for some in parts], pa.binary())})
+
+    return asked.groupBy("range").applyInArrow(solve, "block bigint, range int, known bigint, counts binary")
+
+
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every text by models learnt from the rows that are not ``held_out``.
 
@@ -359,25 +380,20 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
     handled = stored(score_by_contexts(docs).withColumn("block", F.monotonically_increasing_id()), "scoring-blocks")
 
-    # Each block has one row per distinct word, so the commonest word has as many rows as there are blocks.
-    same_word = Window.partitionBy("word")
-    asked = handled.select("block", F.posexplode(F.arrays_zip("words", "learnt")).alias("at", "entry")).select(
-        "block", "at", F.col("entry.words").alias("word"), F.col("entry.learnt").alias("learnt"))
-    answers = stored(asked.select(
-        "block", "at", F.sum("learnt").over(same_word).alias("n"),
-        (F.row_number().over(same_word.orderBy("block")) == 1).alias("first")), "word-counts")
+    asked = handled.select("block", F.posexplode(F.arrays_zip("words", "learnt")).alias("range", "entry")).select(
+        "block", "range", F.col("entry.words").alias("keys"), F.col("entry.learnt").alias("counts"))
+    answers = stored(count_words(asked), "word-counts")
 
-    vocabulary = answers.filter("first and n > 0").count()
+    vocabulary = answers.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
     texts, tokens = handled.select(F.explode(F.arrays_zip("held_out", "n_tokens")).alias("d")).filter("not d.held_out").agg(
         F.count("*"), F.coalesce(F.sum("d.n_tokens"), F.lit(0))).first()
     unit = np.log10(tokens + vocabulary + bool(texts) + 1)
 
     def finish(block: pa.Table, counts: pa.Table) -> pa.Table:
         get = lambda name: block[name].combine_chunks().flatten()
-        found = np.zeros(len(get("words")), np.int64)
-        found[counts["at"].to_numpy()] = counts["n"].to_numpy()
-        found = found[get("word_at").to_numpy()]
-        times, sizes = get("times").to_numpy(), get("doc_words").to_numpy()
+        found = np.concatenate([_unpack(x.as_py(), np.int64) for x in counts.sort_by("range")["counts"]])
+        found = found[np.cumsum(_unpack(block["word_at"][0].as_py(), np.uint32), dtype=np.uint32)]
+        times, sizes = _unpack(block["times"][0].as_py(), np.uint32), get("doc_words").to_numpy()
         owner = np.repeat(np.arange(len(sizes)), sizes)
         n_tokens = get("n_tokens").to_numpy()
         known = np.bincount(owner, times * (found > 0), len(sizes)).astype(np.int64) + bool(texts)
@@ -386,6 +402,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                          "train_tokens": np.full(len(sizes), tokens), "base_score": base, "score": get("scores"),
                          "bits_per_byte": -get("scores").to_numpy() / np.log10(2) / (get("n_bytes").to_numpy() + 1)})
 
-    return handled.drop("learnt").groupBy("block").cogroup(answers.select("block", "at", "n").groupBy("block")).applyInArrow(
+    # The words themselves have been asked for and stay behind: they hardly compress.
+    return handled.drop("words", "learnt").groupBy("block").cogroup(answers.drop("known").groupBy("block")).applyInArrow(
         finish, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                 "base_score double, score double, bits_per_byte double")

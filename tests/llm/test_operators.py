@@ -288,6 +288,20 @@ def test_scores_equal_brute_force(odd_docs, no_docs):
     assert context_tree.score_documents(no_docs, F.lit(False)).count() == 0
 
 
+@pytest.mark.parametrize("word_bytes", [context_tree.WORD_BYTES, 4])  # with 4, words are counted in nine ranges
+def test_words_stay_behind_when_their_counts_return(spark, capsys, monkeypatch, word_bytes):
+    monkeypatch.setattr(context_tree, "WORD_BYTES", word_bytes)
+    texts = ["one two two three", "", " \n", "three Two four"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    scored = context_tree.score_documents(docs, F.col("doc_id") == 3)
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"\bword_at#", plan) and not re.search(r"\bwords#", plan)
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in scored.orderBy("doc_id").collect()] == [(5, 5, 7), (1, 1, 7), (1, 1, 7), (4, 3, 7)]
+    blank = spark.createDataFrame([(1, ""), (2, None)], "doc_id bigint, text string")
+    assert [(r.n_tokens, r.n_known) for r in context_tree.score_documents(blank, F.lit(False)).collect()] == [(1, 1)] * 2
+
+
 def test_context_tree_is_a_distribution():
     keys, _ = context_tree.contexts([b"abab", b"abba"])
     every = np.unique((keys & ~context_tree.NEXT)[:, None] | np.arange(256, dtype=np.uint64))
