@@ -128,8 +128,11 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without passages that also start elsewhere, as counts and a digest."""
+    """What is left of every document without passages that also start elsewhere, as counts and a digest.
+
+    ``shares_passage`` also tells of passages of words that are too short to be removed.
+    """
     rest = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return rest.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
-                       F.sha2("kept", 256).alias("kept_sha256"))
+                       F.sha2("kept", 256).alias("kept_sha256"), F.col("shared").alias("shares_passage"))

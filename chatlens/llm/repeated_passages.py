@@ -12,6 +12,11 @@ strings have equal anchors.  So texts first exchange only the anchors and digest
 of their segments.  A segment that occurs twice as a whole is settled by that.
 What is left to the suffix arrays are different segments with a common anchor,
 once each; they are dealt out by anchor.
+
+Passages shorter than that stay in the text, but a document is marked if another
+one has ``SHARED_WORDS`` words of it in a row.  For that, texts exchange the smallest
+fingerprint of ``RUN_WORDS`` words in every such row of words (winnowing): every
+passage of ``SHARED_WORDS`` words is found, and none below ``RUN_WORDS`` counts.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.llm.storage import stored
-from chatlens.llm.textbatch import mix, text_slices
+from chatlens.llm.textbatch import Texts, mix, text_slices
 
 PASSAGE = 400
 GRAM = 128
@@ -33,9 +38,14 @@ BATCH_SUFFIXES = 1 << 14
 GROUP_SUFFIXES = 1 << 17
 # Segments of one anchor that one task compares; the strings of an anchor with more are dealt out one by one.
 ANCHOR_SEGMENTS = 1000
+SHARED_WORDS = 50
+RUN_WORDS = 40
+# Bytes of text whose fingerprints of words one task compares.
+RANGE_BYTES = 64 << 20
 
 _PLACE = np.uint64((1 << 31) - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
@@ -70,17 +80,21 @@ def fingerprints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return gram, mix(mix(prints[:len(prints) - rest]) * _ODD + prints[rest:])
 
 
+def smallest_within(values: np.ndarray, span: int) -> np.ndarray:
+    """The smallest of the ``span`` values from each place on."""
+    reach = 1
+    while 2 * reach <= span:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    return np.minimum(values[:len(values) - (span - reach)], values[span - reach:])
+
+
 def segments(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Start, number of passages, anchor and digest of every segment of some texts laid end to end."""
     if len(data) < PASSAGE:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     gram, passage = fingerprints(data)
-    smallest, reach = gram & ~_PLACE | np.arange(len(gram), dtype=np.uint64), 1
-    span = PASSAGE - GRAM + 1
-    while 2 * reach <= span:
-        smallest = np.minimum(smallest[:-reach], smallest[reach:])
-        reach *= 2
-    smallest = np.minimum(smallest[:len(passage)], smallest[span - reach:])
+    smallest = smallest_within(gram & ~_PLACE | np.arange(len(gram), dtype=np.uint64), PASSAGE - GRAM + 1)
     place = (smallest & _PLACE).astype(np.int64)
     ends = np.cumsum(sizes)
     inside = np.zeros(len(data) + 1, np.int64)
@@ -228,11 +242,83 @@ def repeated_passages(found: DataFrame, blocks: DataFrame) -> DataFrame:
     return whole.unionByName(compared).unionByName(crowded)
 
 
+def word_prints(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The winnowed fingerprints of words of some texts, and the text of each; texts below ``SHARED_WORDS`` words have none."""
+    joined = Texts(texts)
+    starts, ends, first = joined.words()
+    if len(starts) < SHARED_WORDS:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    sums = np.append(np.uint64(0), np.cumsum(joined.word_hashes(starts, ends) * np.cumprod(np.full(len(starts), _ODD))))
+    runs = sums[RUN_WORDS:] - sums[:-RUN_WORDS]
+    prints = smallest_within(mix(runs * np.cumprod(np.full(len(runs), _INVERSE))), SHARED_WORDS - RUN_WORDS + 1)
+    owners = np.repeat(np.arange(len(texts)), np.diff(first))
+    inside = owners[:len(prints)] == owners[SHARED_WORDS - 1:]
+    prints, owners = mix(prints[inside]), owners[:len(prints)][inside]  # mixed again, as smallest values are not spread evenly
+    new = np.append(True, (np.diff(prints) != 0) | (np.diff(owners) != 0))[:len(prints)]
+    return prints[new], owners[new]
+
+
+def match_prints(prints: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every different fingerprint in order, its first owner, and all owners of one that another owner has; owners ascend."""
+    order = np.argsort(prints, kind="stable")
+    prints, owners = prints[order], owners[order]
+    first = np.flatnonzero(np.append(True, prints[1:] != prints[:-1])[:len(prints)])
+    sizes = np.diff(np.append(first, len(prints)))
+    several = owners[first] != owners[first + sizes - 1]
+    return prints[first], owners[first], np.unique(owners[np.repeat(several, sizes)])
+
+
+def find_word_prints(blocks: DataFrame, ranges: int) -> DataFrame:
+    """Per block and range of fingerprints: one of each with a document that has it, and documents known to share some."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, sizes, blob in zip(*(batch.column(i) for i in range(3))):
+                sizes = sizes.values.to_numpy()
+                data, ends, found = _block_text(sizes, blob.as_py()), np.cumsum(sizes), []
+                for rows, _, _ in _parts(sizes):
+                    prints, owners = word_prints([data[end - size:end] for end, size in zip(ends[rows].tolist(), sizes[rows].tolist())])
+                    found.append((prints, owners + rows.start))
+                prints, owners, known = match_prints(*map(np.concatenate, zip(*found)))
+                dealt = ((prints >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+                first = np.flatnonzero(np.append(True, np.diff(dealt) != 0)[:len(dealt)])
+                if len(first):
+                    borders = pa.array(np.append(first, len(prints)), pa.int32())
+                    yield pa.RecordBatch.from_pydict({
+                        "range": dealt[first], "block": np.full(len(first), block.as_py()),
+                        "prints": pa.ListArray.from_arrays(borders, pa.array(prints.view(np.int64))),
+                        "documents": pa.ListArray.from_arrays(borders, pa.array(owners.astype(np.int32))),
+                        "known": pa.array([known] + [[]] * (len(first) - 1), pa.list_(pa.int32()))})
+
+    return blocks.select("block", "sizes", "texts").mapInArrow(
+        run, "range int, block bigint, prints array<bigint>, documents array<int>, known array<int>")
+
+
+def sharing_documents(blocks: DataFrame) -> DataFrame:
+    """Places within each block of the documents that share a passage of words with another one; places may repeat."""
+
+    def owners(lists: pa.ChunkedArray) -> np.ndarray:
+        lists = lists.combine_chunks()
+        return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()) << 32 | lists.flatten().to_numpy()
+
+    def compare(table: pa.Table) -> pa.Table:
+        prints = table["prints"].combine_chunks().flatten().to_numpy()
+        shared = np.union1d(match_prints(prints, owners(table["documents"]))[2], owners(table["known"]))
+        borders = np.searchsorted(shared, np.arange(len(table) + 1) << 32)
+        places = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array((shared & 0xFFFFFFFF).astype(np.int32)))
+        return pa.table({"block": table["block"], "sharing": places}).filter(pa.array(np.diff(borders) > 0))
+
+    size = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda total, one: total + one))).first()[0] or 0
+    return find_word_prints(blocks, 1 + size // RANGE_BYTES).groupBy("range").applyInArrow(compare, "block bigint, sharing array<int>")
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Every document without the bytes of passages that also start elsewhere in the corpus, itself included.
 
     Columns: doc_id, n_bytes (before), spans (start and end of every removed run of
-    bytes) and kept (the bytes that remain, which may cut a character in two).
+    bytes), kept (the bytes that remain, which may cut a character in two) and shared
+    (whether another document has a passage of at least ``SHARED_WORDS`` words of it,
+    removed or not; one of ``RUN_WORDS`` words or more may count, too).
 
     Passages never cross documents, and overlapping ones count.  A NULL text counts
     as empty.  Repeated rows are copies of each other, so long ones lose all their
@@ -247,20 +333,25 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     spans = found.join(ranges, ["anchor", "digest"]).select("block", "start", F.explode("ranges").alias("range")).select(
         "block", (F.col("start") + F.col("range.first")).alias("first"), (F.col("start") + F.col("range.end") + (PASSAGE - 1)).alias("end"))
 
-    def remove(block: pa.Table, spans: pa.Table) -> pa.Table:
+    # Empty lists, as long runs of NULL lists take quadratic time to hand to Python.
+    marks = spans.withColumn("sharing", F.array().cast("array<int>")).unionByName(sharing_documents(blocks), allowMissingColumns=True)
+
+    def remove(block: pa.Table, marks: pa.Table) -> pa.Table:
         ids, sizes = (block[name].combine_chunks().flatten() for name in ("doc_ids", "sizes"))
         sizes = sizes.to_numpy()
         data = np.frombuffer(_block_text(sizes, block["texts"][0].as_py()), np.uint8)
         depth = np.zeros(len(data) + 1, np.int32)
-        np.add.at(depth, spans["first"].to_numpy(), 1)
-        np.add.at(depth, spans["end"].to_numpy(), -1)
+        np.add.at(depth, marks["first"].drop_null().to_numpy(), 1)
+        np.add.at(depth, marks["end"].drop_null().to_numpy(), -1)
+        shared = np.zeros(len(sizes), bool)
+        shared[marks["sharing"].combine_chunks().flatten().to_numpy()] = True
         gone, removed, kept = np.cumsum(depth[:-1]) > 0, [], []
         for end, size in zip(np.cumsum(sizes), sizes):
             own = gone[end - size:end]
             removed.append([{"start": a, "end": b} for a, b in _ranges(own).tolist()])
             kept.append(data[end - size:end][~own].tobytes())
         return pa.table({"doc_id": ids, "n_bytes": sizes, "spans": pa.array(removed, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
-                         "kept": pa.array(kept, pa.binary())})
+                         "kept": pa.array(kept, pa.binary()), "shared": shared})
 
-    return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
-        remove, "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
+    return blocks.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(
+        remove, "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary, shared boolean")

@@ -56,6 +56,23 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def test_documents_that_share_fifty_words_are_marked(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 3000)  # so that some share within a block and some across blocks
+    monkeypatch.setattr(repeated_passages, "RANGE_BYTES", 5000)
+    draw = random.Random(5)
+    words = lambda n: ["".join(draw.choice("abcdefgh\u00e9") for _ in range(draw.randrange(3, 7))) for _ in range(n)]  # made up for the test
+    fifty, short, own, texts = words(50), words(39), words(60), []
+    for i in range(60):
+        passage = {0: fifty, 1: short, 2: own + words(3) + own if i == 2 else words(55)}[i % 3]
+        texts.append(" ".join(words(draw.randrange(60)) + passage[:25]) + draw.choice([" ", "\n", " \t "]) + " ".join(passage[25:] + words(draw.randrange(60))))
+    texts += [" ".join(fifty), " ".join(fifty[1:40]), None, "", " "]
+    assert len(" ".join(fifty).encode()) < PASSAGE
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: (r.shared, len(r.spans)) for r in remove_repeated_passages(docs).collect()}
+    assert {i for i, (shared, _) in got.items() if shared} == {*range(0, 60, 3), 60}
+    assert not any(spans for _, spans in got.values())
+
+
 def test_levels_grow_geometrically():
     draw = np.random.default_rng(1)
     family, added = SuffixFamily(), []
